@@ -13,7 +13,9 @@ from profilecast.rules import REPORT_DATE
 from profilecast.sources.tables import Source, Tables, open_tables
 
 
-def course_learner_counts(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def course_learner_counts(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Count the users, test accounts aside, who have each course in progress or completed."""
     memberships = """inline(
         transform(array_except(in_progress, completed), name -> (name, true, false))
@@ -61,7 +63,9 @@ def course_progression(
     )
 
 
-def daily_active_learners(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def daily_active_learners(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Count the users with a running course on each day up to ``as_of``, in all and per line."""
     spans = running_spans(open_tables(spark, source), as_of).selectExpr(
         "explode(array('learners', business_line)) AS scope", "external_id", "first_day", "last_day"

@@ -67,7 +67,9 @@ def reengagement_audience(
     )
 
 
-def signup_cohort_conversion(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def signup_cohort_conversion(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Follow monthly signup cohorts, by signup business, to applications and courses."""
     tables = open_tables(spark, source)
     profiles = partial_profiles(
@@ -91,21 +93,22 @@ def signup_cohort_conversion(spark: SparkSession, source: Source, as_of: date =
     )
 
 
-def funnel_stage_distribution(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def funnel_stage_distribution(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Count the users who stand at each admissions stage, and the median days they have waited.
 
     The exact median keeps one counter per distinct number of days, not one value per user.
     """
     tables = open_tables(spark, source)
+    wait = F.datediff(day(as_of), F.expr("date(stage.updated_at)"))
+    line_total = F.sum("n_users").over(Window.partitionBy("business_line"))
     return (
         stages.latest_stages(tables)
         .where(stages.is_usable(F.col("stage")))
         .join(real_users(tables), F.expr("external_id = _id"), "left_semi")
         .groupBy("business_line", F.expr("stage.name AS stage_name"))
-        .agg(
-            F.expr("count(*) AS n_users"),
-            F.median(F.datediff(day(as_of), F.expr("date(stage.updated_at)"))).alias("median_wait_days"),
-        )
-        .withColumn("share", F.col("n_users") / F.sum("n_users").over(Window.partitionBy("business_line")))
+        .agg(F.expr("count(*) AS n_users"), F.median(wait).alias("median_wait_days"))
+        .withColumn("share", F.col("n_users") / line_total)
         .select("business_line", "stage_name", "n_users", "share", "median_wait_days")
     )

@@ -63,11 +63,13 @@ def approx_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(USER_ID_COLUMNS), 2)]
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_table, right_table, a, b)"
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (left_table, right_table, a, b)")
+        sketches.selectExpr(stacked)
         .withColumn("union_users", F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS)))
-        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("a", "b")))
-        .selectExpr("left_table", "right_table", "union_users", "least(shared, union_users) AS shared_users")
+        .withColumn("shared_users", F.least(shared, "union_users"))
+        .drop("a", "b")
     )
 
 
@@ -81,7 +83,8 @@ def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
         .where("event_type IS NOT NULL AND event_time IS NOT NULL")
         .groupBy("source_table", "event_type")
         .agg(F.expr("count(*) AS n_rows"), F.expr(quantiles))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds")
+        .selectExpr("*", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds")
+        .drop("q")
     )
 
 
@@ -92,6 +95,7 @@ def approx_heavy_users(spark: SparkSession, source: Source, min_share: float = 0
     by at most a tenth of the share. ``is_test`` is null for an id without an account.
     """
     tables = open_tables(spark, source)
+    # A sketch that tracks k items miscounts by at most 2.7 / k of all rows.
     listed, tracked = math.ceil(2 / min_share), math.ceil(27 / min_share)
     heavy = (
         tables.events()

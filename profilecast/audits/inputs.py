@@ -16,7 +16,8 @@ def source_orphans(spark: SparkSession, source: Source) -> DataFrame:
     Accounts are counted as one more source in the same aggregation, so there is no join.
     """
     tables = open_tables(spark, source)
-    ids = union_tagged({name: tables.user_ids(name) for name in [*USER_ID_COLUMNS, "users"]}, "name")
+    names = [*USER_ID_COLUMNS, "users"]
+    ids = union_tagged({name: tables.user_ids(name) for name in names}, "name")
     per_id = ids.groupBy("user_id").agg(
         F.expr("bool_or(name = 'users') AS has_account"),
         *(F.expr(f"count_if(name = '{name}') AS {name}") for name in USER_ID_COLUMNS),
@@ -74,7 +75,11 @@ def event_property_inventory(spark: SparkSession, source: Source) -> DataFrame:
         .events()
         .where("event_type IS NOT NULL AND event_properties IS NOT NULL")
         .groupBy(*kind, json_outline(F.col("event_properties")).alias("outline"))
-        .agg(*map(F.expr, ["count(*) AS n", "min(received_at) AS first", "max(received_at) AS last"]))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(received_at) AS first"),
+            F.expr("max(received_at) AS last"),
+        )
     )
     members = F.when(is_json(F.col("outline")), F.from_json("outline", "MAP<STRING, STRING>"))
     json_type = """CASE left(nvl(members[property], 'null'), 1)

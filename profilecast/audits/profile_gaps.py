@@ -47,7 +47,9 @@ def signup_business_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def override_candidates(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def override_candidates(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Find enrolled kdt users who lose a running course as their sources disagree on its start.
 
     The closest pair of a mart day and an application day is adjacent once a user's distinct days
@@ -74,7 +76,7 @@ def override_candidates(spark: SparkSession, source: Source, as_of: date = REPOR
     return (
         gaps.join(names, "external_id")
         .join(courses.listed_users(tables), "external_id", "left")
-        .selectExpr("external_id", "min_gap_days", "n_courses", "nvl(is_listed, false) AS is_listed")
+        .selectExpr("external_id", "min_gap_days", "n_courses", "is_listed IS TRUE AS is_listed")
     )
 
 

@@ -10,7 +10,12 @@ from profilecast.sources.csv_files import open_files
 from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
 from profilecast.sources.tables import Source, open_tables
 from profilecast.uploads.queries import upload_cells
-from profilecast.uploads.records import ATTRIBUTES, attribute_records, by_identifier, valid_attributes
+from profilecast.uploads.records import (
+    ATTRIBUTES,
+    attribute_records,
+    by_identifier,
+    valid_attributes,
+)
 
 
 def csv_header_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -50,14 +50,12 @@ def pack_batches(records: DataFrame, batch_size: int) -> DataFrame:
 def with_records(batches: DataFrame) -> DataFrame:
     """Add the array ``records``, cut from each body byte for byte."""
     starts = f"""aggregate(
-        record_bytes, array({len(BODY_START) + 1}),
+        slice(record_bytes, 1, size(record_bytes) - 1),
+        array({len(BODY_START) + 1}),
         (starts, size) -> array_append(starts, element_at(starts, -1) + size + 1)
     )"""
-    cut = "transform(record_bytes, (size, i) -> string(substring(_text.bytes, _text.starts[i], size)))"
-    return batches.withColumn(
-        "records",
-        F.expr(f"transform(array(struct(binary(body) AS bytes, {starts} AS starts)), _text -> {cut})[0]"),
-    )
+    cut = "(start, size) -> string(substring(binary(body), start, size))"
+    return batches.withColumn("records", F.expr(f"zip_with({starts}, record_bytes, {cut})"))
 
 
 def unpack_batches(batches: DataFrame) -> DataFrame:

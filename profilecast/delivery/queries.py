@@ -120,7 +120,9 @@ def _records(spark: SparkSession, source: Source) -> DataFrame:
     return records.select(F.lit("upload_rows").alias("file_key"), "row_no", "record")
 
 
-def _filled_outbox(spark: SparkSession, source: Source, policy: DeliveryPolicy = UNTHROTTLED) -> Outbox:
+def _filled_outbox(
+    spark: SparkSession, source: Source, policy: DeliveryPolicy = UNTHROTTLED
+) -> Outbox:
     outbox = Outbox(Folder.scratch(spark, "delivery"))
     outbox.fill(_records(spark, source), policy)
     return outbox

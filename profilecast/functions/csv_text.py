@@ -2,14 +2,14 @@
 
 The dialect is RFC 4180 with LF or CRLF, relaxed as spreadsheets relax it: a quote inside an
 unquoted cell is literal, and text after a closing quote joins the cell. ``from_csv`` cannot
-serve, since it takes one record and a fixed schema. All repetitions below are possessive, so
+serve, since it takes one record and a fixed schema. All repeated groups below are possessive, so
 matching takes linear time and no stack on text of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_CELL = r'(?:"(?:[^"]+|"")*+"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE_END = r"(?=\r?\n|\z)"
 _RECORD = rf"{_CELL}(?:,{_CELL})*+{_LINE_END}"
 _BEFORE_RECORD = r"(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\z)"
@@ -38,11 +38,12 @@ def starts_with_record(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """Cut one record into its cells, which are still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    """Return the values of the cells of one record."""
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return F.transform(cells, _unquote)
 
 
-def unquote(cell: Column) -> Column:
-    """Return the value of a cell: without its enclosing quotes, and with doubled ones single."""
+def _unquote(cell: Column) -> Column:
+    """Remove the quotes that enclose a cell, and make doubled ones single."""
     value = F.regexp_replace(cell, r'(?s)\A"|"("|.*+)', "$1")
     return F.when(cell.startswith('"'), value).otherwise(cell)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from profilecast.functions.json_text import compact_json, is_json, json_string
 from profilecast.functions.text import strip_space
 
-# A compact array of strings without escapes, as most cells are. It needs no parsing.
-_PLAIN_ITEM = r'"[^"\\\x00-\x1f]*+"'
+# An array of strings that is already compact JSON, as most cells are. It needs no parsing.
+_PLAIN_ITEM = r'"(?:[^"\\\x00-\x1f]+|\\["\\bfnrt])*+"'
 _PLAIN_LIST = rf"\A\[(?:{_PLAIN_ITEM}(?:,{_PLAIN_ITEM})*+)?\]\z"
 
 

@@ -12,7 +12,9 @@ from profilecast.sources.tables import Source, open_tables
 _MIN_PHONE_DIGITS = 8
 
 
-def duplicate_account_clusters(spark: SparkSession, source: Source, max_holders: int = 10) -> DataFrame:
+def duplicate_account_clusters(
+    spark: SparkSession, source: Source, max_holders: int = 10
+) -> DataFrame:
     """Group the accounts that are linked by an email or a phone, directly or in chains.
 
     A value held by more than ``max_holders`` accounts is a placeholder, and links nobody. Every
@@ -26,7 +28,8 @@ def duplicate_account_clusters(spark: SparkSession, source: Source, max_holders:
         .where(F.col("holders").between(2, max_holders))
     )
     links = lookup(keys, shared, "key", "inner")
-    members = connected_components(links, "external_id", "first_holder").toDF("external_id", "cluster_id")
+    components = connected_components(links, "external_id", "first_holder")
+    members = components.toDF("external_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
     clustered = accounts.join(members, "external_id", "left").selectExpr(
         "external_id", "coalesce(cluster_id, external_id) AS cluster_id"

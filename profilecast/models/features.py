@@ -1,8 +1,9 @@
 """Per-user counts, from which all the models learn."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilecast.operators.relational import union_all, union_tagged
@@ -14,6 +15,12 @@ BUSINESSES = ("hh", "kdt", "sc")
 # About a quarter of the users, by the last digit of their id. No model trains on them.
 HELD_OUT = "right(external_id, 1) IN ('0', '1', '2', '3') AS held_out"
 
+# Events per business, for rows that ``with_site`` has been applied to.
+SITE_VIEWS = {f"views_{business}": f"site = '{business}'" for business in BUSINESSES}
+
+# What a model learns is rounded, so that the order in which tasks add up leaves no trace in it.
+DECIMALS = 4
+
 
 def tally(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     """Return ``user_id`` and, for each named SQL condition, 1 where a row meets it."""
@@ -33,15 +40,20 @@ def with_counts(users: DataFrame, *tallies: DataFrame) -> tuple[DataFrame, list[
 
 def with_site(events: DataFrame) -> DataFrame:
     """Add ``site``, the first segment of the ``path`` property, which names a business."""
-    return events.selectExpr(
-        "*", "split_part(get_json_object(event_properties, '$.path'), '/', 2) AS site"
-    )
+    path = "from_json(event_properties, 'path STRING').path"
+    return events.selectExpr("*", f"split_part({path}, '/', 2) AS site")
 
 
-def distinct_applications(tables: Tables, lines: tuple[str, ...] = tuple(APPLICANT_TABLES)) -> DataFrame:
+def distinct_applications(tables: Tables, lines: Iterable[str] = APPLICANT_TABLES) -> DataFrame:
     """Return ``(business_line, user_id, _id)`` once per application, however often it is stored."""
     rows = {
         line: tables[APPLICANT_TABLES[line]].selectExpr("user.onlineUserId AS user_id", "_id")
         for line in lines
     }
     return union_tagged(rows, "business_line").distinct()
+
+
+def log_vector(names: Sequence[str]) -> Column:
+    """Return ``ln(1 + count)`` of the named counts as an MLlib vector."""
+    logs = ", ".join(f"log1p({name})" for name in names)
+    return array_to_vector(F.expr(f"array({logs})"))

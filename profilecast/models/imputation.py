@@ -14,7 +14,9 @@ from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, Tables, open_tables
 
 
-def business_imputation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def business_imputation(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Predict every user's signup business from the sites they browse and where they apply.
 
     The accuracy on the held-out users is logged, and stored as ``evaluation`` in ``output_dir``.
@@ -28,11 +30,12 @@ def business_imputation(spark: SparkSession, source: Source, output_dir: str | N
         f"array_position({labels}, known_business) - 1 AS label", *names
     )
     model = CountClassifier.fit(examples, names, len(BUSINESSES))
+    likeliest = "array_position(probabilities, array_max(probabilities)) - 1"
     predictions = model.with_probabilities(users).selectExpr(
         "external_id",
         "known_business",
         "held_out",
-        f"{labels}[array_position(probabilities, array_max(probabilities)) - 1] AS predicted_business",
+        f"{labels}[{likeliest}] AS predicted_business",
         "array_max(probabilities) AS confidence",
     )
     store_report(folder, "evaluation", held_out_accuracy(predictions))
@@ -44,9 +47,14 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return (
         predictions.where("held_out AND known_business IS NOT NULL")
         .groupBy("known_business")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(predicted_business = known_business) AS hits"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(predicted_business = known_business) AS hits"),
+        )
         .selectExpr(
-            "nvl(sum(n), 0) AS n_users", "sum(hits) / sum(n) AS accuracy", "max(n) / sum(n) AS majority_share"
+            "nvl(sum(n), 0) AS n_users",
+            "sum(hits) / sum(n) AS accuracy",
+            "max(n) / sum(n) AS majority_share",
         )
     )
 
@@ -60,10 +68,10 @@ def _labelled_counts(tables: Tables) -> tuple[DataFrame, list[str]]:
         .selectExpr("*", features.HELD_OUT)
     )
     # Anything about a signup would give the label away, and the users in need have none.
-    browsing = features.with_site(tables.events().where("NOT contains(lower(event_type), 'signup')"))
+    browsing = tables.events().where("NOT contains(lower(event_type), 'signup')")
     return features.with_counts(
         users,
-        features.tally(browsing, {f"views_{name}": f"site = '{name}'" for name in BUSINESSES}),
+        features.tally(features.with_site(browsing), features.SITE_VIEWS),
         features.tally(
             features.distinct_applications(tables),
             {f"applications_{line}": f"business_line = '{line}'" for line in APPLICANT_TABLES},

@@ -7,12 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Coefficients are rounded, so that the order in which tasks add up gradients leaves no trace.
-_DECIMALS = 4
+from profilecast.models.features import DECIMALS, log_vector
 
 
 @dataclass(frozen=True)
@@ -34,14 +32,13 @@ class CountClassifier:
         prior = examples.sparkSession.range(n_classes, numPartitions=1).selectExpr(
             "id AS label", *(f"0L AS {name}" for name in features), "1L AS count"
         )
-        point = array_to_vector(F.expr(f"array({', '.join(f'log1p({name})' for name in features)})"))
-        model = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=0.01, tol=1e-4
-        ).fit(observed.unionByName(prior).withColumn("features", point))
+        points = observed.unionByName(prior).withColumn("features", log_vector(features))
+        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.01)
+        model = learner.setTol(1e-4).fit(points)
         return cls(
             features,
-            model.interceptVector.toArray().round(_DECIMALS),
-            model.coefficientMatrix.toArray().round(_DECIMALS),
+            model.interceptVector.toArray().round(DECIMALS),
+            model.coefficientMatrix.toArray().round(DECIMALS),
         )
 
     def with_probabilities(self, users: DataFrame) -> DataFrame:
@@ -59,5 +56,6 @@ class CountClassifier:
         )
 
     def _logit(self, label: int) -> str:
-        terms = (f"{weight}D * log1p({name})" for name, weight in zip(self.features, self.weights[label]))
+        weighted = zip(self.features, self.weights[label])
+        terms = (f"{weight}D * log1p({name})" for name, weight in weighted)
         return " + ".join([f"{self.intercepts[label]}D", *terms])

@@ -15,7 +15,9 @@ from profilecast.sources.tables import Source, Tables, open_tables
 _CURVE_DECIMALS = 4
 
 
-def enrolment_propensity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def enrolment_propensity(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Score every kdt applicant from browsing, consent, card checks and number of applications.
 
     The area under the ROC curve on the held-out users is logged, and stored as ``evaluation`` in
@@ -62,8 +64,7 @@ def _labelled_counts(tables: Tables) -> tuple[DataFrame, list[str]]:
         .fillna({"enrolled": False})
         .selectExpr("*", features.HELD_OUT)
     )
-    browsing = {f"views_{name}": f"site = '{name}'" for name in features.BUSINESSES}
-    browsing["apply_clicks"] = "event_type = 'apply_clicked'"
+    browsing = {**features.SITE_VIEWS, "apply_clicks": "event_type = 'apply_clicked'"}
     column, value = rules.CARD_EVIDENCE["card_status"]
     checks = {"cards_shown": f"{column} = '{value}'", "cards_not_shown": f"{column} != '{value}'"}
     users, names = features.with_counts(

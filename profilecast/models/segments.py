@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +13,15 @@ from profilecast.models.reports import store_report
 from profilecast.profiles.build import real_users
 from profilecast.profiles.courses import completed, enrolments, in_progress
 from profilecast.rules import REPORT_DATE
+from profilecast.session import run_together
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, Tables, open_tables
 
+# k-means finds only a local optimum, so the best of several starts is kept.
+_SEEDS = (1, 2, 3)
+# MLlib draws its starts per partition, so a fixed layout makes them repeatable.
+_POINT_PARTITIONS = 8
+
 
 def audience_segments(
     spark: SparkSession,
@@ -24,10 +30,20 @@ def audience_segments(
     n_segments: int = 5,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Give every user, test accounts aside, a segment; 0 is the least engaged."""
+    """Put every user but test accounts into a segment, numbered from the least engaged.
+
+    A user's point is ``ln(1 + count)`` of the three counts. The learned centres and the size of
+    each segment are logged, and stored as ``segments`` in ``output_dir``.
+    """
     folder = Folder.at(spark, output_dir, "segments")
     users, names = _engagement_counts(open_tables(spark, source), as_of)
-    return folder.replace("features", users)
+    users = folder.replace("features", users)
+
+    centres = _learn_centres(users, names, n_segments)
+    segmented = users.withColumn("segment", _nearest(centres, names))
+    sizes = segmented.groupBy("segment").agg(F.expr("count(*) AS n_users"))
+    store_report(folder, "segments", sizes.withColumn("centre", F.get(F.lit(centres), "segment")))
+    return segmented
 
 
 def _engagement_counts(tables: Tables, as_of: date) -> tuple[DataFrame, list[str]]:
@@ -40,3 +56,34 @@ def _engagement_counts(tables: Tables, as_of: date) -> tuple[DataFrame, list[str
         features.tally(features.distinct_applications(tables), {"n_applications": "true"}),
         features.tally(courses, {"n_courses": "course IS NOT NULL"}),
     )
+
+
+def _learn_centres(users: DataFrame, names: Sequence[str], k: int) -> list[list[float]]:
+    """Cluster the distinct points, each weighted by its users. They are far fewer than users."""
+    if users.isEmpty():
+        return [[0.0] * len(names)]
+    points = (
+        users.groupBy(*names)
+        .count()
+        .repartition(_POINT_PARTITIONS, *names)
+        .sortWithinPartitions(*names)
+        .withColumn("features", features.log_vector(names))
+        .persist()
+    )
+    try:
+        points.count()
+        starts = [KMeans(k=k, seed=seed, weightCol="count", tol=0.01) for seed in _SEEDS]
+        models = run_together(users.sparkSession, [partial(start.fit, points) for start in starts])
+    finally:
+        points.unpersist()
+    best = min(models, key=lambda model: round(model.summary.trainingCost, features.DECIMALS))
+    centres = (centre.round(features.DECIMALS).tolist() for centre in best.clusterCenters())
+    return sorted(centres, key=sum)
+
+
+def _nearest(centres: list[list[float]], names: Sequence[str]) -> Column:
+    candidates = []
+    for segment, centre in enumerate(centres):
+        distance = " + ".join(f"pow(log1p({name}) - {at}D, 2)" for name, at in zip(names, centre))
+        candidates.append(f"struct({distance} AS distance, {segment} AS segment)")
+    return F.expr(f"array_min(array({', '.join(candidates)})).segment")

@@ -92,4 +92,5 @@ def _stars(links: pa.Table) -> list[pa.RecordBatch]:
         apart = root[first] != root[second]
         first, second = root[first[apart]], root[second[apart]]
     leaves = own[root != own]
-    return pa.table([nodes.take(leaves), nodes.take(root[leaves])], schema=links.schema).to_batches()
+    stars = pa.table([nodes.take(leaves), nodes.take(root[leaves])], schema=links.schema)
+    return stars.to_batches()

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A 64-bit key is cut into 24 bits of section, 24 bits of block and 16 bits within the block.
-_BLOCK_BITS = 16
-_SECTION_BITS = 24
+# A 64-bit key is cut into 25 bits of section, 25 bits of block and 14 bits within the block.
+_BLOCK_BITS = 14
+_SECTION_BITS = 25
 
 
 def with_rank(rows: DataFrame, key: str, within: Sequence[str], name: str = "rank") -> DataFrame:
@@ -28,12 +28,13 @@ def with_rank(rows: DataFrame, key: str, within: Sequence[str], name: str = "ran
         .agg(F.sum("count").alias("count"))
         .select(*section, _rows_before(within, "_section").alias("_base"))
     )
-    offsets = blocks.join(sections, section).select(
+    # Every key has a partner. The joins are outer so that only their small side can be broadcast.
+    offsets = blocks.join(sections, section, "left").select(
         *block, (F.col("_base") + _rows_before(section, "_block")).alias("_offset")
     )
     return (
         keyed.withColumn("_place", F.row_number().over(Window.partitionBy(block).orderBy(key)))
-        .join(offsets, block)
+        .join(offsets, block, "left")
         .select(*rows.columns, F.expr("_offset + _place - 1").alias(name))
     )
 

@@ -15,8 +15,11 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int, seed
     """
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
-    hashed = rows.withColumns({"_stratum": F.struct(stratum), "_draw": F.xxhash64(F.lit(seed), key)})
-    hashed = hashed.withColumn("_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS))
+    hashed = (
+        rows.withColumn("_stratum", F.struct(stratum))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), key))
+        .withColumn("_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS))
+    )
     bucket = ["_stratum", "_bucket"]
 
     whole = Window.partitionBy("_stratum")

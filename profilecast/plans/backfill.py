@@ -5,6 +5,8 @@ where the last one stopped. A new upload therefore needs a new folder.
 """
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.operators.relational import union_all
+from profilecast.session import run_together
 from profilecast.sources.contact_csv import read_contact_csv
 from profilecast.sources.csv_files import file_cells
 from profilecast.sources.storage import Folder
@@ -34,12 +37,15 @@ def backfill_csv(
     The whole source is converted and stored before the first request, so one that cannot be read
     raises and sends nothing.
     """
+    resumed = folder.is_complete("converted")
     cells = read_contact_csv(folder.spark, uri, order_column)
-    converted = store_conversion(cells.select(F.lit(uri).alias("file_key"), "*"), folder)
+    converted, counts = store_conversion(cells.select(F.lit(uri).alias("file_key"), "*"), folder)
+    if resumed and not converted.where(F.col("file_key") != uri).isEmpty():
+        raise FileExistsError(f"{folder.root} holds the upload of another source than {uri}")
     outbox = Outbox(folder)
     outbox.fill(converted.where("rejected IS NULL"), policy)
     outbox.send(endpoint, policy)
-    return folder.replace("summary", _summary(conversion_counts(converted), outbox.counts()))
+    return folder.replace("summary", _summary(counts, outbox.counts()))
 
 
 def backfill_files(
@@ -50,8 +56,8 @@ def backfill_files(
     Each file is read by its own header and batched by itself. An unreadable one sends nothing,
     has its ``problem`` in the summary, and does not affect the others.
     """
-    converted = store_conversion(file_cells(files, keep_empty_files=True), folder)
-    per_file = folder.write_once("files", conversion_counts(converted, "file_key", "problem"))
+    cells = file_cells(files, keep_empty_files=True)
+    converted, per_file = store_conversion(cells, folder, count_by=["file_key", "problem"])
     (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
 
     outbox = Outbox(folder)
@@ -62,15 +68,24 @@ def backfill_files(
     return folder.replace("summary", summary.selectExpr("*", _VERDICT))
 
 
-def store_conversion(cells: DataFrame, folder: Folder) -> DataFrame:
-    """Convert cells once, store the result, and write ``rejects`` and ``phone_warnings``."""
+def store_conversion(
+    cells: DataFrame, folder: Folder, count_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Convert cells once, and write ``rejects``, ``phone_warnings`` and ``row_counts`` from that.
+
+    Returns the stored conversion, and the counts of rows read, converted and rejected.
+    """
     converted = folder.write_once("converted", convert(cells))
     position = [name for name in ("file_key", "row_no") if name in converted.columns]
     rejects = converted.where("rejected IS NOT NULL").select(*position, "rejected.*")
-    folder.write_once("rejects", rejects.withColumn("reason", F.lit(NO_IDENTIFIER)))
-    warnings = converted.where("warning IS NOT NULL").select(*position, "warning.*")
-    folder.write_once("phone_warnings", warnings)
-    return converted
+    reports = {
+        "rejects": rejects.withColumn("reason", F.lit(NO_IDENTIFIER)),
+        "phone_warnings": converted.where("warning IS NOT NULL").select(*position, "warning.*"),
+        "row_counts": conversion_counts(converted, *count_by),
+    }
+    writes = [partial(folder.write_once, name, rows) for name, rows in reports.items()]
+    *_, counts = run_together(folder.spark, writes)
+    return converted, counts
 
 
 def _summary(*counts: DataFrame) -> DataFrame:

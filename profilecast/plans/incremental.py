@@ -31,9 +31,11 @@ def split_at(tables: Tables, cutoff: date) -> tuple[Tables, Tables]:
 
     Rows without a time, and all rows of undated tables, count as having been there before.
     """
-    times, start = {name: F.col(time) for name, time in ARRIVAL_TIMES.items()}, midnight(cutoff)
-    before = {name: tables[name].where(time.isNull() | (time < start)) for name, time in times.items()}
-    since = {name: tables[name].where(time >= start) for name, time in times.items()}
+    before, since = {}, {}
+    for name, time in ARRIVAL_TIMES.items():
+        is_new = F.col(time) >= midnight(cutoff)
+        before[name] = tables[name].where(F.isnull(time) | ~is_new)
+        since[name] = tables[name].where(is_new)
     return tables.replace(**before), Tables(since.__getitem__)
 
 
@@ -64,21 +66,19 @@ class ProfileStore:
         stored = self._table.read()
         version = self._table.latest_version() + 1
         touched = _touched_users(arrivals, self._store_signups(arrivals, version))
+        signups = _only(touched, self._signups(), "user_id")
+        fresh = build_profiles(_narrowed(tables, touched), self.as_of, signups)
 
-        def only_touched(rows: DataFrame, user_id: str) -> DataFrame:
-            return rows.join(touched, F.expr(f"{user_id} = touched_id"), "left_semi")
-
-        user_ids = {**USER_ID_COLUMNS, "users": "_id"}
-        narrowed = Tables(
-            lambda name: only_touched(tables[name], user_ids[name]) if name in user_ids else tables[name]
-        )
-        fresh = build_profiles(narrowed, self.as_of, only_touched(self._signups(), "user_id"))
         profile = f"struct({', '.join(PROFILE_COLUMNS)})"
-        old = only_touched(stored, "external_id").selectExpr("external_id", "inserted_in", f"{profile} AS old")
+        old = stored.selectExpr("external_id", "inserted_in", f"{profile} AS old")
         changed = (
-            fresh.join(old, "external_id", "left")
+            fresh.join(_only(touched, old, "external_id"), "external_id", "left")
             .where(f"old IS DISTINCT FROM {profile}")
-            .selectExpr(*PROFILE_COLUMNS, f"nvl(inserted_in, {version}) AS inserted_in", f"{version} AS changed_in")
+            .selectExpr(
+                *PROFILE_COLUMNS,
+                f"nvl(inserted_in, {version}) AS inserted_in",
+                f"{version} AS changed_in",
+            )
         )
         self._table.upsert(changed, version)
 
@@ -106,6 +106,21 @@ class ProfileStore:
 
 def _touched_users(arrivals: Tables, new_signups: DataFrame) -> DataFrame:
     """Stored, so that Spark knows its size and filters each source by broadcast if it is small."""
-    ids = [new_signups.select("user_id"), arrivals["users"].select("_id")]
-    ids += [arrivals[table].select(USER_ID_COLUMNS[table]) for table in APPLICANT_TABLES.values()]
-    return materialize(union_all(rows.toDF("touched_id") for rows in ids).distinct(), "touched")
+    ids = [arrivals.user_ids(name) for name in ("users", *APPLICANT_TABLES.values())]
+    touched = union_all([new_signups.select("user_id"), *ids]).distinct()
+    return materialize(touched.toDF("touched_id"), "touched")
+
+
+def _narrowed(tables: Tables, touched: DataFrame) -> Tables:
+    """Return the tables with only the rows of touched users."""
+    id_columns = {**USER_ID_COLUMNS, "users": "_id"}
+
+    def narrow(name: str) -> DataFrame:
+        rows = tables[name]
+        return _only(touched, rows, id_columns[name]) if name in id_columns else rows
+
+    return Tables(narrow)
+
+
+def _only(touched: DataFrame, rows: DataFrame, user_id: str) -> DataFrame:
+    return rows.join(touched, F.expr(f"{user_id} = touched_id"), "left_semi")

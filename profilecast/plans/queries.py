@@ -20,7 +20,10 @@ from profilecast.sources.tables import Source, open_tables
 
 
 def csv_backfill_by_file(
-    spark: SparkSession, source: Source, batch_size: int = 100, endpoint: Endpoint = rehearsal.FAILING
+    spark: SparkSession,
+    source: Source,
+    batch_size: int = 100,
+    endpoint: Endpoint = rehearsal.FAILING,
 ) -> DataFrame:
     """Upload every waiting CSV, and give a verdict per file."""
     files = open_tables(spark, source)["upload_files"]
@@ -39,7 +42,10 @@ def csv_backfill_by_file(
 
 
 def profile_refresh_and_delivery(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, endpoint: Endpoint = rehearsal.FLAKY
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    endpoint: Endpoint = rehearsal.FLAKY,
 ) -> DataFrame:
     """Rebuild, export and upload the profiles, and return the records that were accepted."""
     warehouse, upload = Folder.scratch(spark, "warehouse"), Folder.scratch(spark, "upload")
@@ -50,7 +56,10 @@ def profile_refresh_and_delivery(
 
 
 def profile_upsert(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, since: date = PREVIOUS_REPORT_DATE
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    since: date = PREVIOUS_REPORT_DATE,
 ) -> DataFrame:
     """Store the profiles of the rows before ``since``, then merge the later rows into them."""
     tables = open_tables(spark, source)
@@ -62,7 +71,10 @@ def profile_upsert(
 
 
 def profile_attribute_changes(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, since: date = PREVIOUS_REPORT_DATE
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    since: date = PREVIOUS_REPORT_DATE,
 ) -> DataFrame:
     """List the attributes that changed after the upload of ``since``, and so need sending."""
     tables = open_tables(spark, source)

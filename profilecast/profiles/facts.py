@@ -55,7 +55,9 @@ def application_facts(tables: Tables) -> DataFrame:
 
 def stage_facts(tables: Tables) -> DataFrame:
     """The lines applied to, as in ``application_facts``, and the newest stage in each."""
-    stages = [f"if(business_line = '{line}', stage, NULL) AS {line}_stage" for line in APPLICANT_TABLES]
+    stages = [
+        f"if(business_line = '{line}', stage, NULL) AS {line}_stage" for line in APPLICANT_TABLES
+    ]
     return applications(tables).selectExpr("external_id", *_applied_flags(), *stages)
 
 

@@ -70,7 +70,9 @@ def latest_stage_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return _latest_stage(open_tables(spark, source), "hh")
 
 
-def course_list_history(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def course_list_history(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Give each user's in-progress course lists with the dates that they were valid for."""
     tables = open_tables(spark, source)
     return build.lists_as_json(history.in_progress_history(tables, as_of))

@@ -38,4 +38,7 @@ def _business(events: DataFrame, rule: SignupRule) -> Column:
         return F.lit(rule.business)
     bag_type = events.schema["event_properties"].dataType
     value = property_text(F.col("event_properties"), bag_type, rule.from_property)
-    return F.get(F.array_remove(F.array(value), rule.ignore), 0) if rule.ignore is not None else value
+    if rule.ignore is None:
+        return value
+    # Inside a conditional, nullif would read the property twice.
+    return F.get(F.array_remove(F.array(value), rule.ignore), 0)

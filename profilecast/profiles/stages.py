@@ -20,11 +20,9 @@ def applications(tables: Tables, lines: Iterable[str] = APPLICANT_TABLES) -> Dat
     to the greatest stage id. Unlike a ranking window, a maximum also works on streams.
     """
     readers = {"kdt": _kdt_stages, "hh": _hh_stages}
-    return (
-        union_tagged({line: readers[line](tables) for line in lines}, "business_line")
-        .where("external_id IS NOT NULL")
-        .selectExpr("business_line", "external_id", "struct(updated_at, id, name, is_known) AS stage")
-    )
+    rows = union_tagged({line: readers[line](tables) for line in lines}, "business_line")
+    stage = "struct(updated_at, id, name, is_known) AS stage"
+    return rows.where("external_id IS NOT NULL").selectExpr("business_line", "external_id", stage)
 
 
 def latest_stages(tables: Tables, lines: Iterable[str] = APPLICANT_TABLES) -> DataFrame:

@@ -1,10 +1,20 @@
-"""Spark session settings that suit these jobs. No result depends on them."""
+"""Setting up a Spark session, and keeping it busy."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def session_builder(app_name: str = "profilecast") -> SparkSession.Builder:
-    """Return a builder that leaves the master and the resources to ``spark-submit``."""
+    """Return a builder with settings that suit these jobs. No result depends on them.
+
+    The master and the resources are left to ``spark-submit``.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -14,3 +24,10 @@ def session_builder(app_name: str = "profilecast") -> SparkSession.Builder:
         # Recording the Python call site of every column costs more than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

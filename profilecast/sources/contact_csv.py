@@ -6,12 +6,14 @@ Readers return *cells*: ``row_no`` and the known columns, all text, with missing
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from profilecast.functions import csv_text
+from profilecast.sources.csv_ranges import UnreadableCsv, read_records
 from profilecast.sources.schemas import PROFILE_COLUMNS
-from profilecast.sources.storage import replacing_writer
+from profilecast.sources.storage import mean_file_bytes, path_exists, replacing_writer
 
 # Cells that spreadsheets and data tools write for "no value". They are matched exactly.
 MISSING_WORDS = (
@@ -36,9 +38,8 @@ MISSING_WORDS = (
     "null",
 )
 
-
-class UnreadableCsv(ValueError):
-    """The source exists but is not a CSV that can be trusted."""
+# Above this mean size, even the files of an export are too large for one task each.
+_WHOLE_FILE_BYTES = 512 * 2**20
 
 
 def object_uri(bucket: str, key: str, scheme: str = "s3a") -> str:
@@ -95,42 +96,78 @@ def read_contact_csv(
     uri: str,
     order_column: str | None = None,
     missing: Sequence[str] = MISSING_WORDS,
+    in_ranges: bool | None = None,
 ) -> DataFrame:
     """Read the cells of a CSV file or folder, finding columns by their exact header name.
 
     ``row_no`` is taken from ``order_column``, which must hold a different integer in every row.
-    Without one it is the position in the file, from 1; in a folder it is then unique and rises
-    within each file.
+    Without one it is unique and rises through each file.
+
+    A finished export of Spark's is sound and already cut into parts, so it is read one task per
+    file. Anything else is read ``in_ranges``: by many tasks per file, with the line number as
+    ``row_no``, and checked for unclosed quotes and records that are wider than the header.
 
-    Raises if the source is absent or has no header, and when a file with another header is read.
+    A source that is absent, has no header or fails a check raises, at the latest on the first
+    action. So does a folder whose files have different headers.
     """
-    header, line_ending = _read_header(spark, uri)
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in _distinct(header)]))
-    rows = reader.csv(
-        uri,
-        header=True,
-        enforceSchema=_distinct(header) != header,
-        multiLine=True,
-        escape='"',
-        lineSep=line_ending,
-    ).toDF(*(f"cell{place}" for place in range(len(header))))
+    header_text, line_ending = _read_header(spark, uri)
+    header = next(csv.reader([header_text]))
+    if order_column is not None and order_column not in header:
+        raise UnreadableCsv(f"{uri} has no column {order_column!r}")
+    if in_ranges is None:
+        is_export = path_exists(spark, f"{uri}/_SUCCESS")
+        in_ranges = not is_export or mean_file_bytes(spark, uri) > _WHOLE_FILE_BYTES
 
-    if order_column is None:
-        row_no = "monotonically_increasing_id() + 1"
-    elif order_column in header:
-        row_no = f"bigint(cell{header.index(order_column)})"
+    if in_ranges:
+        rows = _read_in_ranges(spark, uri, header_text, len(header))
     else:
-        raise UnreadableCsv(f"{uri} has no column {order_column!r}")
+        rows = _read_whole_files(spark, uri, header, line_ending)
+    rows = rows.toDF("row_no", *(f"cell{place}" for place in range(len(header))))
+    row_no = f"bigint(cell{header.index(order_column)})" if order_column else "row_no"
     named = [f"cell{header.index(name)} AS {name}" for name in PROFILE_COLUMNS if name in header]
     return known_cells(rows.selectExpr(f"{row_no} AS row_no", *named), missing)
 
 
-def _read_header(spark: SparkSession, uri: str) -> tuple[list[str], str]:
-    """Return the header and the line ending, which Spark must be told to leave cells intact."""
-    line = spark.read.text(uri, lineSep="\n").where(r"value NOT IN ('', '\r')").first()
-    if line is None:
+def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
+    """Return the header line and its ending."""
+    lines = spark.read.text(uri, lineSep="\n")
+    first = lines.where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r')").first()
+    if first is None:
         raise UnreadableCsv(f"{uri} has no header")
-    return next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n"
+    return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
+
+
+def _read_whole_files(
+    spark: SparkSession, uri: str, header: list[str], line_ending: str
+) -> DataFrame:
+    """Spark must be told the line ending, or it rewrites the line breaks inside cells."""
+    names = _distinct(header)
+    rows = spark.read.csv(
+        uri,
+        StructType([StructField(name, StringType()) for name in names]),
+        header=True,
+        enforceSchema=names != header,
+        multiLine=True,
+        escape='"',
+        lineSep=line_ending,
+    )
+    return rows.selectExpr("monotonically_increasing_id() + 1", "*")
+
+
+def _read_in_ranges(spark: SparkSession, uri: str, header_text: str, width: int) -> DataFrame:
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"%s has {problem} in line %d", "file", "line_no"))
+
+    record, is_header = F.col("record"), F.col("is_header")
+    is_data = F.when(is_header & (record != header_text), fail("another header"))
+    checked = F.when(F.size("cells") > width, fail("more cells than the header"))
+    return (
+        read_records(spark, uri)
+        .where(is_data.otherwise(~is_header))
+        .withColumn("cells", csv_text.split_cells(record))
+        .withColumn("cells", checked.otherwise(F.col("cells")))
+        .selectExpr("line_no", *(f"get(cells, {place})" for place in range(width)))
+    )
 
 
 def _distinct(header: list[str]) -> list[str]:

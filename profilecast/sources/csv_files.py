@@ -24,16 +24,15 @@ def open_files(files: DataFrame) -> DataFrame:
     ``header`` holds the column names and ``records`` the text of each data record.
     """
     content, last = F.col("content"), F.expr("try_element_at(lines, -1)")
-    header = F.transform(csv_text.split_cells(csv_text.first_record(content)), csv_text.unquote)
+    last_cells = csv_text.split_cells(csv_text.first_record(last))
     problem = (
         F.when(~F.is_valid_utf8(content), "not UTF-8")
         .when(last.isNull(), "no header")
         .when(~csv_text.starts_with_record(last), "a quoted cell never closes")
-        .when(F.size(csv_text.split_cells(csv_text.first_record(last))) > F.size("header"),
-              "a record has more cells than the header")
+        .when(F.size(last_cells) > F.size("header"), "a record has more cells than the header")
     )
     return (
-        files.withColumn("header", header)
+        files.withColumn("header", csv_text.split_cells(csv_text.first_record(content)))
         .withColumn("lines", csv_text.split_records(content, F.size("header")))
         .withColumn("problem", problem)
         .selectExpr(
@@ -63,6 +62,6 @@ def file_cells(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
         .selectExpr(*kept, f"array({places}) AS places", "records")
         .selectExpr(*kept, "places", f"{explode}(records) AS (position, record)")
         .repartition("file_key", F.expr(f"position div {_RECORDS_PER_SLICE}"))
-        .withColumn("cells", F.transform(csv_text.split_cells(F.col("record")), csv_text.unquote))
+        .withColumn("cells", csv_text.split_cells(F.col("record")))
         .selectExpr(*kept, "position + 1L AS row_no", *named)
     )

@@ -80,7 +80,8 @@ class KeyedTable:
             rows.selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _order")
             for age, rows in enumerate(change_sets)
         )
-        return numbered.groupBy(*self.keys).agg(F.expr("max_by(_row, _order) AS _row")).select("_row.*")
+        newest = numbered.groupBy(*self.keys).agg(F.expr("max_by(_row, _order) AS _row"))
+        return newest.select("_row.*")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         """Only the keys of ``newer`` are joined, so few changes leave ``older`` unshuffled."""

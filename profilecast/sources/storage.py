@@ -89,6 +89,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """Return the mean size of the files at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Return the names directly below ``path``, or none if it does not exist."""
     file_system, location = _locate(spark, path)

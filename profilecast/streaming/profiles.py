@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from profilecast.profiles import facts, stages
-from profilecast.profiles.build import with_profile_columns
+from profilecast.profiles.build import lists_as_json, with_profile_columns
 from profilecast.profiles.signups import signup_events
 from profilecast.streaming.base import UpsertJob
 
@@ -25,13 +25,13 @@ class ProfileSummaries(UpsertJob):
             facts.application_facts(self.streams).drop("last_applied_at"),
             facts.card_facts(self.streams).where("shows_card"),
         )
-        return with_profile_columns(merged).selectExpr(
-            "external_id", "business", "to_json(applied_business) AS applied_business", "has_card"
-        ).join(self._accounts(), "external_id")
+        summaries = with_profile_columns(merged).join(self._accounts(), "external_id")
+        columns = ["external_id", "business", "applied_business", "has_card"]
+        return lists_as_json(summaries.select(columns))
 
     def _writer(self) -> DataStreamWriter:
         blank = self._accounts().selectExpr(
-            "external_id", "string(NULL) AS business", "'[]' AS applied_business", "false AS has_card"
+            "*", "string(NULL) AS business", "'[]' AS applied_business", "false AS has_card"
         )
         self.table.upsert(blank, version=0)
         return super()._writer()

@@ -18,8 +18,12 @@ class SignupAttribution(StreamJob):
         return self.folder.read("user_business", schema)
 
     def _writer(self) -> DataStreamWriter:
-        signups = signup_events(self.streams).select("source_table", "event_id", "user_id", "business")
-        return signups.writeStream.format("parquet").option("path", self.folder.path("user_business"))
+        return (
+            signup_events(self.streams)
+            .select("source_table", "event_id", "user_id", "business")
+            .writeStream.format("parquet")
+            .option("path", self.folder.path("user_business"))
+        )
 
 
 class DailySignups(UpsertJob):
@@ -73,17 +77,17 @@ class SignupToApplication(UpsertJob):
     def _changed_rows(self, updates: DataFrame, batch_id: int) -> DataFrame:
         arrived = self.folder.replace(f"moments/batch={batch_id}", updates.distinct())
         moments = self.folder.read("moments", arrived.schema)
+        signups = moments.where("business_line IS NULL")
         first_signups = (
-            moments.where("business_line IS NULL")
+            lookup(signups, arrived.select("user_id").distinct(), "user_id", "left_semi")
             .groupBy("user_id")
             .agg(F.expr("min(at) AS signup_at"))
-            .join(arrived.select("user_id").distinct(), "user_id", "left_semi")
         )
         # Signup rows take part in the join so that a user without applications keeps a row.
         return (
             lookup(moments, first_signups, "user_id", "inner")
             .where(f"at BETWEEN signup_at AND signup_at + INTERVAL {self.window_days} DAYS")
             .groupBy("user_id", "signup_at")
-            .agg(F.expr("min((at, business_line)) FILTER (WHERE business_line IS NOT NULL) AS first"))
+            .agg(F.expr("min(nvl2(business_line, (at, business_line), NULL)) AS first"))
             .selectExpr("user_id", "signup_at", "first.at AS activity_at", "first.business_line")
         )

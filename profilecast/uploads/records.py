@@ -4,9 +4,8 @@ The conversion is one projection without a shuffle, and no cell can make it fail
 that is set aside is one that names no contact.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import cache
-from itertools import groupby
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -102,7 +101,7 @@ def by_identifier(attributes: DataFrame) -> DataFrame:
     """Repeat each row for each identifier that it has, named by ``id_kind`` and ``identifier``."""
     kinds = ["external_id", "email"]
     others = [name for name in attributes.columns if name not in kinds]
-    return attributes.unpivot(others, kinds, "id_kind", "identifier").where("identifier IS NOT NULL")
+    return attributes.unpivot(others, kinds, "id_kind", "identifier").dropna(subset="identifier")
 
 
 def has_identifier() -> Column:
@@ -119,25 +118,18 @@ def phone_warning() -> Column:
     return F.when(~is_e164(F.col("phone")), details)
 
 
-@cache
 def record_json() -> Column:
     """Write attribute values as a compact JSON object in which nulls have no member.
 
     A list may be an array of anything or a bare string, which no Spark type writes faithfully.
-    Its JSON text is therefore spliced between the members that ``to_json`` writes.
+    The lists are therefore spliced in as text, in place of a marker member. No value can imitate
+    the marker, since quotes in values are escaped.
     """
-    members = []
-    for is_list, names in groupby(ATTRIBUTES, key=LIST_COLUMNS.__contains__):
-        if is_list:
-            members.extend(F.concat(F.lit(f'"{name}":'), name) for name in names)
-        else:
-            members.append(_scalar_members(names))
-    present = F.array_remove(F.array(*members), "")
-    return F.concat(F.lit("{"), F.array_join(present, ","), F.lit("}"))
-
-
-def _scalar_members(names: Iterable[str]) -> Column:
-    return F.btrim(F.to_json(F.struct(*names), {"ignoreNullFields": "true"}), F.lit("{}"))
+    fields = list(SCALAR_ATTRIBUTES)
+    fields.insert(ATTRIBUTES.index(LIST_COLUMNS[0]), "0 AS lists")
+    marked = f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
+    lists = ", ".join(f"""',"{name}":' || {name}""" for name in LIST_COLUMNS)
+    return F.expr(f"""replace({marked}, ',"lists":0', concat_ws('', {lists}))""")
 
 
 @cache
