@@ -95,19 +95,19 @@ def approx_heavy_users(spark: SparkSession, source: Source, min_share: float = 0
     by at most a tenth of the share. ``is_test`` is null for an id without an account.
     """
     tables = open_tables(spark, source)
-    # A sketch that tracks k items miscounts by at most 2.7 / k of all rows.
-    listed, tracked = math.ceil(2 / min_share), math.ceil(27 / min_share)
+    ids = tables.events().select("user_id").dropna()
+    # A sketch that tracks k items miscounts by at most 2.7 / k of the rows that it has seen.
+    k = math.ceil(27 / min_share)
     heavy = (
-        tables.events()
-        .where("user_id IS NOT NULL")
-        .selectExpr("user_id", _MERGE_GROUP)
+        ids.selectExpr("user_id", _MERGE_GROUP)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS top"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(top, {tracked}) AS top", "sum(n) AS n")
-        .selectExpr(f"inline(approx_top_k_estimate(top, {listed})) AS (user_id, est_rows)", "n")
-        .where(F.col("est_rows") >= F.col("n") * (0.75 * min_share))
+        .agg(F.expr(f"approx_top_k(user_id, {k}, {k}) AS top"))
+        .selectExpr("inline(top) AS (user_id, est_rows)")
+        .groupBy("user_id")
+        .agg(F.expr("sum(est_rows) AS est_rows"))
+        .where(F.col("est_rows") >= ids.selectExpr(f"count(*) * {0.75 * min_share}D").scalar())
     )
-    # At most `listed` ids are left, so the accounts are filtered in place and never shuffled.
+    # Fewer than 2 / min_share ids are left, so the accounts are filtered without a shuffle.
     accounts = tables["users"].selectExpr("_id AS user_id", "nvl(is_test, false) AS is_test")
     flagged = accounts.join(F.broadcast(heavy), "user_id", "left_semi")
-    return heavy.join(flagged, "user_id", "left").select("user_id", "est_rows", "is_test")
+    return heavy.join(flagged, "user_id", "left")

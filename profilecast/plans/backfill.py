@@ -43,7 +43,7 @@ def backfill_csv(
     if resumed and not converted.where(F.col("file_key") != uri).isEmpty():
         raise FileExistsError(f"{folder.root} holds the upload of another source than {uri}")
     outbox = Outbox(folder)
-    outbox.fill(converted.where("rejected IS NULL"), policy)
+    outbox.fill(converted.where("is_valid"), policy)
     outbox.send(endpoint, policy)
     return folder.replace("summary", _summary(counts, outbox.counts()))
 
@@ -61,8 +61,8 @@ def backfill_files(
     (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
 
     outbox = Outbox(folder)
-    records = converted.where("row_no IS NOT NULL AND rejected IS NULL")
-    outbox.fill(records, policy, file_groups=math.ceil((n_batches or 1) / policy.wave_batches))
+    n_waves = math.ceil((n_batches or 1) / policy.wave_batches)
+    outbox.fill(converted.where("is_valid"), policy, file_groups=n_waves)
     outbox.send(endpoint, policy)
     summary = per_file.join(outbox.counts("file_key"), "file_key", "left").fillna(0)
     return folder.replace("summary", summary.selectExpr("*", _VERDICT))
@@ -77,7 +77,7 @@ def store_conversion(
     """
     converted = folder.write_once("converted", convert(cells))
     position = [name for name in ("file_key", "row_no") if name in converted.columns]
-    rejects = converted.where("rejected IS NOT NULL").select(*position, "rejected.*")
+    rejects = converted.where("NOT is_valid").select(*position, "rejected.*")
     reports = {
         "rejects": rejects.withColumn("reason", F.lit(NO_IDENTIFIER)),
         "phone_warnings": converted.where("warning IS NOT NULL").select(*position, "warning.*"),

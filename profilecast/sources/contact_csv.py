@@ -140,7 +140,6 @@ def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
 def _read_whole_files(
     spark: SparkSession, uri: str, header: list[str], line_ending: str
 ) -> DataFrame:
-    """Spark must be told the line ending, or it rewrites the line breaks inside cells."""
     names = _distinct(header)
     rows = spark.read.csv(
         uri,
@@ -149,6 +148,8 @@ def _read_whole_files(
         enforceSchema=names != header,
         multiLine=True,
         escape='"',
+        # Without these two, Spark drops NUL characters and rewrites line breaks in quoted cells.
+        charToEscapeQuoteEscaping='"',
         lineSep=line_ending,
     )
     return rows.selectExpr("monotonically_increasing_id() + 1", "*")

@@ -73,14 +73,17 @@ def rejected_rows(cells: DataFrame) -> DataFrame:
 def convert(cells: DataFrame) -> DataFrame:
     """Convert every row in one pass, keeping all that an upload sends or reports.
 
-    Beside the columns that are not cells, a valid row has its ``record`` and perhaps a phone
-    ``warning``. Any other row has its cells in the struct ``rejected``.
+    Beside the columns that are not cells, a row that ``is_valid`` has its ``record`` and perhaps
+    a phone ``warning``, and one that is not has its cells in the struct ``rejected``. A row
+    without a ``row_no`` only stands for an empty file, and has none of these.
     """
     others = [name for name in cells.columns if name not in PROFILE_COLUMNS]
-    marked = cells.withColumn("rejected", F.when(~has_identifier(), F.struct(*PROFILE_COLUMNS)))
-    valid = F.isnull("rejected")
+    valid = F.col("is_valid")
+    judged = cells.withColumn("is_valid", F.when(F.isnotnull("row_no"), has_identifier()))
+    marked = judged.withColumn("rejected", F.when(~valid, F.struct(*PROFILE_COLUMNS)))
     return with_attributes(marked).select(
         *others,
+        valid,
         F.when(valid, record_json()).alias("record"),
         F.when(valid, phone_warning()).alias("warning"),
         "rejected",
@@ -90,9 +93,9 @@ def convert(cells: DataFrame) -> DataFrame:
 def conversion_counts(converted: DataFrame, *by: str) -> DataFrame:
     """Count the rows that ``convert`` read, converted, rejected and warned about."""
     return converted.groupBy(*by).agg(
-        F.expr("count(row_no) AS rows_read"),
-        F.expr("count(row_no) - count(rejected) AS rows_valid"),
-        F.expr("count(rejected) AS rows_rejected"),
+        F.expr("count(is_valid) AS rows_read"),
+        F.expr("count_if(is_valid) AS rows_valid"),
+        F.expr("count_if(NOT is_valid) AS rows_rejected"),
         F.expr("count(warning) AS phone_warnings"),
     )
 
