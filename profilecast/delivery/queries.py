@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilecast.delivery import rehearsal
-from profilecast.delivery.batching import BATCH_KEY, number_batches, pack_batches, unpack_batches
+from profilecast.delivery.batching import number_batches, pack_batches, unpack_batches
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.isolation import isolate_refusals
 from profilecast.delivery.outbox import Outbox
@@ -80,9 +80,11 @@ def backfill_resume(
 
     run(max_waves=1)
     resumed = run(max_waves=None)
-    first_rows = resumed.batches().selectExpr(*BATCH_KEY, "row_nos[0] AS first_row_no")
-    return first_rows.join(resumed.outcomes(), list(BATCH_KEY)).select(
-        "batch_no", "n_records", "first_row_no", "attempts", "delivered"
+    first_rows = resumed.batches().selectExpr("batch_no", "row_nos[0] AS first_row_no")
+    return (
+        first_rows.join(resumed.ledger(), "batch_no")
+        .groupBy("batch_no", "n_records", "first_row_no")
+        .agg(F.expr("max(attempt) AS attempts"), F.expr("bool_or(ok) AS delivered"))
     )
 
 
@@ -92,9 +94,8 @@ def throttled_delivery(spark: SparkSession, source: Source, senders: int = 8) ->
     The senders pace themselves as in production, but on a clock that skips the pauses.
     ``sent_after_seconds`` counts from the start of the request's wave.
     """
-    policy = DeliveryPolicy(senders=senders, wave_batches=UNTHROTTLED.wave_batches)
-    outbox = _filled_outbox(spark, source, policy)
-    outbox.send(rehearsal.HEALTHY, policy, clock=rehearsal.SkippingClock)
+    outbox = replace(_filled_outbox(spark, source), clock=rehearsal.SkippingClock)
+    outbox.send(rehearsal.HEALTHY, DeliveryPolicy(senders=senders))
     return outbox.ledger().selectExpr(
         "batch_no",
         "n_records",
@@ -120,11 +121,9 @@ def _records(spark: SparkSession, source: Source) -> DataFrame:
     return records.select(F.lit("upload_rows").alias("file_key"), "row_no", "record")
 
 
-def _filled_outbox(
-    spark: SparkSession, source: Source, policy: DeliveryPolicy = UNTHROTTLED
-) -> Outbox:
+def _filled_outbox(spark: SparkSession, source: Source) -> Outbox:
     outbox = Outbox(Folder.scratch(spark, "delivery"))
-    outbox.fill(_records(spark, source), policy)
+    outbox.fill(_records(spark, source), UNTHROTTLED)
     return outbox
 
 

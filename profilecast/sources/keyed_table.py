@@ -56,7 +56,7 @@ class KeyedTable:
 
     @property
     def _files(self) -> Folder:
-        return Folder(self.folder.spark, self.folder.path(self.name))
+        return self.folder.child(self.name)
 
     def _live_parts(self) -> list[str]:
         """Return the newest complete snapshot and the complete change sets after it."""

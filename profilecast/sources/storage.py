@@ -36,6 +36,14 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}/{self.partition}".rstrip("/")
 
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
+
+    def partitions(self, column: str) -> list[str]:
+        """Return the names ``<column>=<number>`` in this folder, in the order of their numbers."""
+        names = [name for name in list_names(self.spark, self.root) if name.startswith(column)]
+        return sorted(names, key=lambda name: int(name.removeprefix(f"{column}=")))
+
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
@@ -64,6 +72,9 @@ class Folder:
         replacing_writer(rows, path).save(path, format=file_format, partitionBy=partition_by)
         return self.read(name, rows.schema, file_format)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        _writer(rows, "append").parquet(self.path(name))
+
     def write_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless an earlier run completed the table, and return what is stored."""
         return self.read(name, rows.schema) if self.is_complete(name) else self.replace(name, rows)
@@ -79,9 +90,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     for name in list_names(rows.sparkSession, path):
         if not (name.startswith(("part-", "_", ".")) or "=" in name):
             raise FileExistsError(f"{path} holds {name!r}, so it is not a table to replace")
-    return rows.write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-    )
+    return _writer(rows, "overwrite")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,6 +113,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """Return a writer that leaves the ``_SUCCESS`` marker even where the cluster turns it off."""
+    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -85,6 +85,24 @@ def test_a_crashed_run_resumes_without_repeating_stored_attempts(folder, records
     assert Outbox(folder).ledger().count() == 8
 
 
+def test_outcomes_of_a_half_committed_wave_are_not_repeated(outbox, spy):
+    outbox.send(rehearsal.HEALTHY, replace(IN_ORDER, senders=3), max_waves=1)
+    (marker,) = Path(outbox.folder.path("ledger")).rglob("_SUCCESS")
+    marker.unlink()
+    next(marker.parent.glob("part-*")).unlink()
+
+    assert outbox.send(spy.on(), IN_ORDER)
+    assert len(spy.attempts) == 1
+    assert sorted(row.batch_no for row in outbox.ledger().collect()) == [1, 2, 3]
+
+
+def test_waves_are_sent_in_file_order(folder, records, spy):
+    policy = replace(IN_ORDER, batch_size=11, wave_batches=1, attempts=1)
+    Outbox(folder).fill(records, policy)
+    Outbox(folder).send(spy.on(), policy)
+    assert [int(record["external_id"]) for record in spy.records] == list(range(120))
+
+
 def test_a_run_can_stop_after_some_waves(outbox, spy):
     assert not outbox.send(spy.on(rehearsal.FLAKY), IN_ORDER, max_waves=1)
     assert len(spy.attempts) == 3

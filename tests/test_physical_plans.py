@@ -46,7 +46,7 @@ def test_nothing_is_forced_into_one_task_a_broadcast_or_python(spark, sample_dir
 def test_batching_gathers_only_the_totals_of_key_sections(spark, sample_dir, plan_of):
     plan = plan_of(assign_batches(spark, sample_dir))
     (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert "HashAggregate(keys=[_section" in gathered
+    assert re.search(r"HashAggregate\(keys=\[.*_section#\w+\], functions=\[sum", gathered)
     assert not re.search("Cartesian|Broadcast|EvalPython|InArrow", plan)
 
 
