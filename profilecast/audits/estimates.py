@@ -14,7 +14,7 @@ from profilecast.sources.tables import Source, open_tables
 # Sketch sizes, and the errors that follow from them.
 _HLL_BITS = 14  # 0.8% standard error
 _THETA_BITS = 15  # 0.6% standard error
-_QUANTILE_ACCURACY = 2000  # 0.05% of the ranks
+_KLL_SIZE = 4000  # 0.07% of the ranks, at 99% confidence
 
 # Sketches of the input tasks are merged in this many groups first, so that no task merges all.
 _MERGE_GROUPS = 512
@@ -76,15 +76,21 @@ def approx_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
 def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how late events of each type arrive, to choose how long a rebuild should wait."""
     delay = "double(CAST(received_at - event_time AS DECIMAL(20, 6)))"
-    quantiles = f"approx_percentile({delay}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"
+    quantiles = [
+        f"kll_sketch_get_quantile_double(delays, {percent / 100}D) AS p{percent}_seconds"
+        for percent in (50, 90, 99)
+    ]
+    kind = ["source_table", "event_type"]
     return (
         open_tables(spark, source)
         .events()
         .where("event_type IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy("source_table", "event_type")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(quantiles))
-        .selectExpr("*", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds")
-        .drop("q")
+        .selectExpr(*kind, f"{delay} AS delay", _MERGE_GROUP)
+        .groupBy(*kind, "merge_group")
+        .agg(F.expr("count(*) AS n"), F.expr(f"kll_sketch_agg_double(delay, {_KLL_SIZE}) AS part"))
+        .groupBy(*kind)
+        .agg(F.expr("sum(n) AS n_rows"), F.expr("kll_merge_agg_double(part) AS delays"))
+        .selectExpr(*kind, "n_rows", *quantiles)
     )
 
 

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilecast.operators.relational import union_all
+from profilecast.functions.times import midnight
+from profilecast.operators.relational import union_all, union_tagged
 from profilecast.profiles import courses, stages
 from profilecast.profiles.build import partial_profiles
 from profilecast.profiles.facts import application_facts, signup_facts
 from profilecast.profiles.signups import signup_events
-from profilecast.rules import REPORT_DATE
+from profilecast.rules import KDT_MART_COMPLETED, REPORT_DATE
 from profilecast.sources.tables import Source, open_tables
 
 
@@ -80,6 +81,34 @@ def override_candidates(
     )
 
 
+def enrolment_date_audit(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Count the accepted mart rows by what their dates make of them.
+
+    Rows that are ``undated``, or that start or end exactly ``at_midnight`` of ``as_of``, appear in
+    neither course list. ``n_reversed`` counts those that end before they start.
+    """
+    tables, now = open_tables(spark, source), midnight(as_of)
+    marts = {
+        "kdt": courses.kdt_mart_rows(tables).where(F.col("status").isin(*KDT_MART_COMPLETED)),
+        "hh": courses.paid_hh_rows(tables),
+    }
+    start, end = F.col("round_start_date"), F.col("round_end_date")
+    timing = (
+        F.when(courses.completed(as_of).dates, "completed")
+        .when(courses.in_progress(as_of).dates, "in_progress")
+        .when(start.isNull() | end.isNull(), "undated")
+        .when((start == now) | (end == now), "at_midnight")
+        .otherwise("upcoming")
+    )
+    return (
+        union_tagged(marts, "business_line")
+        .groupBy("business_line", timing.alias("timing"))
+        .agg(F.expr("count(*) AS n_rows"), F.count_if(end < start).alias("n_reversed"))
+    )
+
+
 def empty_stage_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each empty funnel stage, and tell whether another application had a usable one."""
     usable = stages.is_usable(F.col("stage"))

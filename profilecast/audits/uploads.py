@@ -1,11 +1,15 @@
 """Audits of an upload, to be read before anything is sent."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilecast.functions.phones import normalize_phone
 from profilecast.functions.text import clean_identifier
+from profilecast.functions.times import day
 from profilecast.profiles.build import account_fields
+from profilecast.rules import REPORT_DATE
 from profilecast.sources.csv_files import open_files
 from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
 from profilecast.sources.tables import Source, open_tables
@@ -17,6 +21,8 @@ from profilecast.uploads.records import (
     valid_attributes,
 )
 
+_EARLIEST_BIRTH = date(1900, 1, 1)
+
 
 def csv_header_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check each waiting CSV: can it be read, and which columns are absent, unknown or repeated."""
@@ -67,6 +73,21 @@ def attribute_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def birth_date_warnings(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """List the birth dates that would be sent although they cannot be right, and say why."""
+    dob = F.col("dob")
+    born = dob.try_cast("date")
+    problem = (
+        F.when(~dob.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), "malformed")
+        .when(dob.isNotNull() & born.isNull(), "no_such_day")
+        .when(~born.between(day(_EARLIEST_BIRTH), day(as_of)), "implausible")
+    )
+    attributes = valid_attributes(upload_cells(spark, source))
+    return attributes.select("row_no", "dob", problem.alias("problem")).dropna()
+
+
 def duplicate_identifiers(spark: SparkSession, source: Source) -> DataFrame:
     """Find ids and emails that would be sent more than once, and whether the copies conflict.
 

@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Replace the user_business and profile tables, and optionally export the profiles."""
-    tables = Tables.from_parquet(spark, args.tables)
+    tables = Tables.from_parquet(spark, args.tables).with_overrides(args.overrides)
     profiles = rebuild_profiles(tables, args.as_of, Folder(spark, args.warehouse))
     if args.export:
         write_contact_csv(profiles, args.export)
@@ -69,8 +69,8 @@ def upload_files(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the profiles, export them and upload the export."""
-    tables, warehouse = Tables.from_parquet(spark, args.tables), Folder(spark, args.warehouse)
-    state = _state(spark, args)
+    tables = Tables.from_parquet(spark, args.tables).with_overrides(args.overrides)
+    warehouse, state = Folder(spark, args.warehouse), _state(spark, args)
     return _print_verdict(
         refresh_and_deliver(tables, args.as_of, warehouse, args.endpoint, state, args.policy)
     )
@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--tables", required=True, help="folder of the input tables")
     building.add_argument("--warehouse", required=True, help="folder for the output tables")
     building.add_argument("--as-of", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    building.add_argument("--overrides", nargs="*", help="user ids, in place of override_users")
 
     sending = argparse.ArgumentParser(add_help=False)
     target = sending.add_mutually_exclusive_group(required=True)

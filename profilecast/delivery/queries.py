@@ -18,7 +18,7 @@ from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source
 from profilecast.uploads.queries import upload_cells
-from profilecast.uploads.records import attribute_records
+from profilecast.uploads.records import attribute_records, rejected_rows
 
 
 def assign_batches(
@@ -49,6 +49,19 @@ def delivery_summary(
     return _delivered_outbox(spark, source, endpoint).counts()
 
 
+def upload_row_outcomes(
+    spark: SparkSession, source: Source, endpoint: Endpoint = rehearsal.FAILING
+) -> DataFrame:
+    """Tell of every row whether it was rejected, delivered, recovered by the retry or lost."""
+    outcome = """CASE WHEN NOT delivered THEN 'failed'
+        WHEN attempts > 1 THEN 'recovered' ELSE 'delivered' END AS outcome"""
+    sent = _delivered_outbox(spark, source, endpoint).outcomes()
+    rejected = rejected_rows(upload_cells(spark, source))
+    return sent.selectExpr("explode(row_nos) AS row_no", "batch_no", outcome).unionByName(
+        rejected.selectExpr("row_no", "NULL AS batch_no", "'rejected' AS outcome")
+    )
+
+
 def dead_letters(
     spark: SparkSession, source: Source, endpoint: Endpoint = rehearsal.FAILING
 ) -> DataFrame:
@@ -79,12 +92,9 @@ def backfill_resume(
         return outbox
 
     run(max_waves=1)
-    resumed = run(max_waves=None)
-    first_rows = resumed.batches().selectExpr("batch_no", "row_nos[0] AS first_row_no")
-    return (
-        first_rows.join(resumed.ledger(), "batch_no")
-        .groupBy("batch_no", "n_records", "first_row_no")
-        .agg(F.expr("max(attempt) AS attempts"), F.expr("bool_or(ok) AS delivered"))
+    outcomes = run(max_waves=None).outcomes()
+    return outcomes.selectExpr(
+        "batch_no", "n_records", "row_nos[0] AS first_row_no", "attempts", "delivered"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from profilecast.functions.text import ascii_lower, strip_space
 from profilecast.operators.components import connected_components
 from profilecast.operators.relational import lookup
-from profilecast.profiles.build import account_fields
+from profilecast.profiles.build import account_fields, real_users
 from profilecast.sources.tables import Source, open_tables
 
 _MIN_PHONE_DIGITS = 8
@@ -39,6 +39,23 @@ def duplicate_account_clusters(
     )
 
 
+def deduplicated_audience(spark: SparkSession, source: Source) -> DataFrame:
+    """Choose one account to message per person: the consenting one that logged in last.
+
+    A person who has opted out on any of their accounts is left out. Test accounts have no say.
+    """
+    accounts = real_users(open_tables(spark, source)).withColumnRenamed("_id", "external_id")
+    latest = "max((last_login_at, external_id)) FILTER (WHERE marketing) AS latest"
+    return (
+        duplicate_account_clusters(spark, source)
+        .join(accounts, "external_id")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(F.expr(latest), F.expr("bool_and(marketing) AS consents"))
+        .where("consents")
+        .select("latest.external_id", "cluster_id", "cluster_size")
+    )
+
+
 def _contact_keys(accounts: DataFrame) -> DataFrame:
     """Return ``(external_id, key)``. Only email keys hold an ``@``, so the kinds never clash."""
     email, digits = ascii_lower(strip_space("email")), F.regexp_replace("phone", "[^0-9]++", "")

@@ -13,7 +13,7 @@ from profilecast.plans.backfill import backfill_files
 from profilecast.plans.incremental import ProfileStore, split_at
 from profilecast.plans.refresh import refresh_and_deliver
 from profilecast.profiles.build import activity_facts, lists_as_json, partial_profiles
-from profilecast.profiles.history import attribute_changes
+from profilecast.profiles.history import attribute_changes, change_records
 from profilecast.rules import PREVIOUS_REPORT_DATE, REPORT_DATE
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, open_tables
@@ -83,3 +83,14 @@ def profile_attribute_changes(
         old=partial_profiles(earlier["users"], *activity_facts(earlier, since)),
         new=partial_profiles(tables["users"], *activity_facts(tables, as_of)),
     )
+
+
+def profile_change_records(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    since: date = PREVIOUS_REPORT_DATE,
+) -> DataFrame:
+    """Write the smallest records that bring the users uploaded on ``since`` up to date."""
+    changes = profile_attribute_changes(spark, source, as_of, since)
+    return change_records(changes.where("NOT is_new_user"))

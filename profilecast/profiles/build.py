@@ -96,7 +96,7 @@ def build_profiles(tables: Tables, as_of: date, signups: DataFrame | None = None
     """Return the full profile of every account, test users included, with lists as arrays.
 
     ``as_of`` decides only which courses are in progress or completed. The override list is the
-    table ``override_users``; pass another with ``tables.replace``.
+    table ``override_users``; pass another with ``tables.with_overrides``.
     """
     facts = [*activity_facts(tables, as_of, signups), card_facts(tables).where("shows_card")]
     return partial_profiles(tables["users"], *facts).select(*PROFILE_COLUMNS)

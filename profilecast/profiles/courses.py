@@ -20,8 +20,6 @@ from profilecast.operators.intervals import merge_intervals
 from profilecast.operators.relational import union_tagged
 from profilecast.sources.tables import Tables
 
-_HH_COURSE = "product_title || ' ' || round_title AS course"
-
 
 @dataclass(frozen=True)
 class Phase:
@@ -80,6 +78,17 @@ def kdt_application_rows(tables: Tables) -> DataFrame:
     )
 
 
+def paid_hh_rows(tables: Tables) -> DataFrame:
+    """Return the paid hh mart rows that have a user, with ``external_id`` and ``course``."""
+    course = "product_title || ' ' || round_title AS course"
+    return (
+        tables["hh_mart"]
+        .where("online_user_id IS NOT NULL")
+        .where(F.col("funnel_status") == rules.HH_PAID)
+        .selectExpr("online_user_id AS external_id", course, "*")
+    )
+
+
 def listed_users(tables: Tables) -> DataFrame:
     """Return the override list as ``(external_id, is_listed)``, each user once."""
     listed = tables["override_users"].selectExpr("user_id AS external_id", "true AS is_listed")
@@ -101,7 +110,7 @@ def enrolments(tables: Tables, *phases: Phase) -> DataFrame:
     key = ["external_id", "phase", "start_day"]
     kdt = _with_course_names(dated.select(key).distinct(), named, key).drop("start_day")
 
-    hh = _by_phase(_paid_hh_rows(tables), {phase.name: phase.dates for phase in phases})
+    hh = _by_phase(paid_hh_rows(tables), {phase.name: phase.dates for phase in phases})
     return kdt.unionByName(hh.select(kdt.columns))
 
 
@@ -118,19 +127,10 @@ def running_spans(tables: Tables, until: date) -> DataFrame:
     key = ["external_id", "start_day"]
     kdt = _with_course_names(merge_intervals(dated, key), named, key).drop("start_day")
 
-    hh = _with_running_days(_paid_hh_rows(tables), until).select(kdt.columns)
+    hh = _with_running_days(paid_hh_rows(tables), until).select(kdt.columns)
     return union_tagged({"kdt": kdt, "hh": hh}, "business_line")
 
 
-def _paid_hh_rows(tables: Tables) -> DataFrame:
-    return (
-        tables["hh_mart"]
-        .where("online_user_id IS NOT NULL")
-        .where(F.col("funnel_status") == rules.HH_PAID)
-        .selectExpr("online_user_id AS external_id", _HH_COURSE, "*")
-    )
-
-
 def _by_phase(rows: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     """Repeat each row for every phase whose filter it passes."""
     names = F.array(*(F.when(passes, name) for name, passes in filters.items()))

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilecast.functions.json_text import json_string
 from profilecast.operators.intervals import values_over_time
 from profilecast.profiles.build import lists_as_json
 from profilecast.profiles.courses import running_spans
+from profilecast.sources.schemas import LIST_COLUMNS
 from profilecast.sources.tables import Tables
 
 # The attributes that follow from a user's activity, and so change without an account edit.
@@ -56,3 +58,20 @@ def attribute_changes(
         )
         .where("old_value IS DISTINCT FROM new_value")
     )
+
+
+def change_records(changes: DataFrame) -> DataFrame:
+    """Turn attribute changes into one JSON ``record`` per user that holds only those attributes.
+
+    An attribute that has lost its value is sent as null, so that the service unsets it.
+    """
+    name, value = F.col("attribute"), F.col("new_value")
+    value_json = (
+        F.when(value.isNull(), "null")
+        .when(name.isin(*LIST_COLUMNS), value)
+        .otherwise(json_string(value))
+    )
+    member = F.format_string(',"%s":%s', name, value_json)
+    members = F.array_join(F.sort_array(F.collect_list(member)), "")
+    record = F.format_string('{"external_id":%s%s}', json_string(F.col("external_id")), members)
+    return changes.groupBy("external_id").agg(record.alias("record"))

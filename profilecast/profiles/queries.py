@@ -1,5 +1,6 @@
 """Profile jobs and their parts, as ready-made queries."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,14 @@ def signup_attribution(spark: SparkSession, source: Source) -> DataFrame:
     return build.rebuild_user_business(tables, Folder.scratch(spark, "warehouse"))
 
 
-def user_profile(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def user_profile(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    override_ids: Sequence[str] | None = None,
+) -> DataFrame:
     """Rebuild and return the profile of every user."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).with_overrides(override_ids)
     profiles = build.rebuild_profiles(tables, as_of, Folder.scratch(spark, "warehouse"))
     return build.lists_as_json(profiles)
 

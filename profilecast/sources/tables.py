@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilecast.operators.relational import union_tagged
 from profilecast.sources.schemas import EVENT_LOGS, SCHEMAS, USER_ID_COLUMNS
@@ -44,9 +45,16 @@ class Tables:
         )
 
     def replace(self, **frames: DataFrame) -> Tables:
-        """Return these tables with some swapped, such as ``override_users=my_list``."""
+        """Return these tables with the named ones swapped for other DataFrames."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
+    def with_overrides(self, user_ids: Sequence[str] | None) -> Tables:
+        """Return these tables with ``user_ids`` as the override list; None keeps the stored one."""
+        if user_ids is None:
+            return self
+        listed = F.explode(F.lit(list(user_ids)).cast("ARRAY<STRING>")).alias("user_id")
+        return self.replace(override_users=self["users"].sparkSession.range(1).select(listed))
+
     def events(self) -> DataFrame:
         """Return the rows of all event logs, with the log's name in ``source_table``."""
         return union_tagged({log: self[log] for log in EVENT_LOGS}, "source_table")

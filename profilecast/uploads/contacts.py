@@ -18,11 +18,18 @@ def merge_load(cells: DataFrame, folder: Folder, load_no: int) -> None:
     load beats the stored value. Loads take rising numbers; one that is stored is not applied twice.
     """
     table = _contact_table(folder)
-    loaded = _latest_values(valid_attributes(cells))
+    records = valid_attributes(cells).selectExpr(
+        "nvl2(external_id, 'external_id', 'email') AS id_kind",
+        "coalesce(external_id, email) AS identifier",
+        "*",
+    )
+    loaded = _latest_values(records)
     if table.latest_version() is not None:
+        # Narrowing first lets a small load filter the stored table without shuffling it.
+        stored = table.read().join(records.select(_CONTACT).distinct(), _CONTACT, "left_semi")
         loaded = (
             loaded.alias("new")
-            .join(table.read().alias("old"), _CONTACT, "left")
+            .join(stored.alias("old"), _CONTACT, "left")
             .selectExpr(
                 *_CONTACT,
                 *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in ATTRIBUTES),
@@ -46,9 +53,9 @@ def _contact_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, "contacts", _CONTACT)
 
 
-def _latest_values(attributes: DataFrame) -> DataFrame:
-    latest = [f"max_by({name}, nvl2({name}, row_no, NULL)) AS {name}" for name in ATTRIBUTES]
-    return attributes.groupBy(
-        F.expr("nvl2(external_id, 'external_id', 'email') AS id_kind"),
-        F.expr("coalesce(external_id, email) AS identifier"),
-    ).agg(*map(F.expr, [*latest, "count(*) AS n_records", "max(row_no) AS last_row_no"]))
+def _latest_values(records: DataFrame) -> DataFrame:
+    return records.groupBy(_CONTACT).agg(
+        *(F.expr(f"max_by({name}, nvl2({name}, row_no, NULL)) AS {name}") for name in ATTRIBUTES),
+        F.expr("count(*) AS n_records"),
+        F.expr("max(row_no) AS last_row_no"),
+    )

@@ -6,7 +6,7 @@ from profilecast.audiences import learners, reach
 from profilecast.audits import inputs, profile_gaps, statuses
 from profilecast.audits import uploads as upload_audits
 from profilecast.delivery import queries as delivery
-from profilecast.identity.accounts import duplicate_account_clusters
+from profilecast.identity.accounts import deduplicated_audience, duplicate_account_clusters
 from profilecast.identity.uploads import upload_identity_resolution
 from profilecast.portable_sql import portable_sql
 from profilecast.profiles import queries as profiles
@@ -37,6 +37,7 @@ QUERIES = [
     delivery.batch_payloads,
     delivery.delivery_ledger,
     delivery.delivery_summary,
+    delivery.upload_row_outcomes,
     delivery.dead_letters,
     delivery.dead_letter_replay,
     delivery.backfill_resume,
@@ -48,11 +49,14 @@ QUERIES = [
     profile_gaps.business_fallback_coverage,
     profile_gaps.signup_business_conflicts,
     profile_gaps.override_candidates,
+    profile_gaps.enrolment_date_audit,
     profile_gaps.empty_stage_reasons,
     upload_audits.attribute_coverage,
+    upload_audits.birth_date_warnings,
     upload_audits.duplicate_identifiers,
     upload_audits.upload_reconciliation,
     duplicate_account_clusters,
+    deduplicated_audience,
     upload_identity_resolution,
     learners.course_learner_counts,
     learners.course_progression,

@@ -6,14 +6,18 @@ from datetime import date, datetime
 import pytest
 
 from profilecast.plans.incremental import ProfileStore, split_at
-from profilecast.plans.queries import profile_attribute_changes, profile_upsert
+from profilecast.plans.queries import (
+    profile_attribute_changes,
+    profile_change_records,
+    profile_upsert,
+)
 from profilecast.portable_sql import portable_sql
 from profilecast.profiles.build import build_profiles, lists_as_json, rebuild_profiles
 from profilecast.profiles.history import ACTIVITY_ATTRIBUTES
 from profilecast.profiles.signups import signup_events
 from profilecast.rules import SignupRule
 from profilecast.sources.contact_csv import MISSING_WORDS
-from profilecast.sources.schemas import PROFILE_COLUMNS
+from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
 from profilecast.sources.tables import Tables
 from profilecast.uploads.queries import profile_attributes_direct
 from tests.support.datasets import write_tables
@@ -103,10 +107,10 @@ def test_the_worked_case(tables, folder):
     assert {name: [row[name] for row in profiles] for name in expected} == expected
 
 
-def test_the_override_list_is_a_parameter(tables):
-    unlisted = tables.replace(override_users=tables["override_users"].limit(0))
-    profile = build_profiles(unlisted, AS_OF).where("external_id = 'u2'").first()
-    assert profile.in_progress_business == []
+@pytest.mark.parametrize(("listed", "courses"), [([], []), (["u2", "u2", "u9"], ["Data"])])
+def test_the_override_list_is_a_parameter(tables, listed, courses):
+    profiles = build_profiles(tables.with_overrides(listed), AS_OF)
+    assert profiles.where("external_id = 'u2'").first().in_progress_business == courses
 
 
 def test_signup_rules_are_a_parameter(tables):
@@ -161,3 +165,17 @@ def test_attribute_changes_are_the_differences_between_two_builds(spark, data_di
         if name in ACTIVITY_ATTRIBUTES and before != after
     ]
     assert bag(profile_attribute_changes(spark, data_dir).collect()) == bag(expected)
+
+
+def test_change_records_hold_exactly_what_changed(spark, data_dir):
+    def attributes(row):
+        texts = dict(zip(PROFILE_COLUMNS, row))
+        return texts | {name: json.loads(texts[name]) for name in LIST_COLUMNS}
+
+    new, expected = profiles_by_sql(data_dir), {}
+    for user, row in profiles_by_sql(data_dir, "2025-10-01", arrived_before="2025-10-01").items():
+        before, after = attributes(row), attributes(new[user])
+        if changed := {name: value for name, value in after.items() if value != before[name]}:
+            expected[user] = {"external_id": user, **changed}
+    records = profile_change_records(spark, data_dir).collect()
+    assert {user: json.loads(record) for user, record in records} == expected
