@@ -98,7 +98,7 @@ def approx_heavy_users(spark: SparkSession, source: Source, min_share: float = 0
     """Find the ids that hold ``min_share`` of all events, and whether they are test accounts.
 
     No id with that share is missed and none with less than half of it is listed. Counts are off
-    by at most a tenth of the share. ``is_test`` is null for an id without an account.
+    by at most a fifth of the share. ``is_test`` is null for an id without an account.
     """
     tables = open_tables(spark, source)
     ids = tables.events().select("user_id").dropna()

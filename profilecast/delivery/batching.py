@@ -1,5 +1,7 @@
 """Cutting records into numbered batches, and packing those into request bodies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,17 @@ def number_batches(records: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
-def pack_batches(records: DataFrame, batch_size: int) -> DataFrame:
-    """Pack ``(file_key, row_no, record)`` rows into one row per batch, with its request body."""
+def pack_batches(numbered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Pack the rows of ``number_batches`` into one row per batch, with its request body.
+
+    ``keep`` names further columns, which must be the same throughout a batch.
+    """
     return (
-        number_batches(records.select("file_key", "row_no", "record"), batch_size)
-        .groupBy(*BATCH_KEY)
+        numbered.groupBy(*BATCH_KEY, *keep)
         .agg(F.expr("sort_array(collect_list(struct(row_no, record))) AS members"))
         .selectExpr(
             *BATCH_KEY,
+            *keep,
             "bigint(size(members)) AS n_records",
             f"'{BODY_START}' || array_join(members.record, ',') || '{BODY_END}' AS body",
             "members.row_no AS row_nos",

@@ -4,6 +4,7 @@ They use the real batching, sending and bookkeeping, but by default a stand-in e
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.isolation import isolate_refusals
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
+from profilecast.delivery.sending import Clock
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source
 from profilecast.uploads.queries import upload_cells
@@ -98,20 +100,26 @@ def backfill_resume(
     )
 
 
-def throttled_delivery(spark: SparkSession, source: Source, senders: int = 8) -> DataFrame:
+def throttled_delivery(
+    spark: SparkSession,
+    source: Source,
+    senders: int = 8,
+    endpoint: Endpoint = rehearsal.HEALTHY,
+    clock: Callable[[], Clock] = rehearsal.SkippingClock,
+) -> DataFrame:
     """Deliver from several senders at the overall rate of one, and return when each request left.
 
-    The senders pace themselves as in production, but on a clock that skips the pauses.
-    ``sent_after_seconds`` counts from the start of the request's wave.
+    The senders pace themselves as in production, but the default clock skips the pauses and
+    starts at zero in each wave. Pass ``Clock`` to wait them out.
     """
-    outbox = replace(_filled_outbox(spark, source), clock=rehearsal.SkippingClock)
-    outbox.send(rehearsal.HEALTHY, DeliveryPolicy(senders=senders))
+    outbox = replace(_filled_outbox(spark, source), clock=clock)
+    outbox.send(endpoint, DeliveryPolicy(senders=senders))
     return outbox.ledger().selectExpr(
         "batch_no",
         "n_records",
         "wave",
         "sender",
-        "unix_micros(sent_at) / 1e6 AS sent_after_seconds",
+        "unix_micros(sent_at) / 1e6 AS sent_at_seconds",
         "status",
         "ok",
     )
@@ -121,7 +129,7 @@ def isolate_refused_records(
     spark: SparkSession, source: Source, endpoint: Endpoint = rehearsal.refuse_invalid_phones
 ) -> DataFrame:
     """Halve refused batches until one bad record no longer blocks the good ones around it."""
-    batches = pack_batches(_records(spark, source), UNTHROTTLED.batch_size)
+    batches = pack_batches(number_batches(_records(spark, source), UNTHROTTLED.batch_size))
     folder = Folder.scratch(spark, "isolation")
     return isolate_refusals(batches, endpoint, UNTHROTTLED, folder).drop("file_key")
 

@@ -12,10 +12,13 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER_TAIL = r"(?:\.[0-9]+)?+(?:[eE][+-]?[0-9]+)?+(?![\w.+-])"
 
-# Strict tokens in a possible order. Only whether the brackets pair up is left open.
-_LEAF = rf"{_STRING}|-?[0-9]++{_NUMBER_TAIL}|true|false|null|(?=[\]}}])"
-_ITEM = rf"{_SPACE}(?:[\[{{]{_SPACE})*+(?:{_LEAF}){_SPACE}(?:[\]}}]{_SPACE})*+"
-_TOKENS = rf"\A(?>{_ITEM})(?:[,:](?!{_SPACE}[\]}}]){_ITEM})*+\z"
+# Braces are written as codes, since unpaired ones break the printing of Spark's generated code.
+_OPEN, _CLOSE = r"[\[\x7b]", r"[\]\x7d]"
+
+# Strict tokens in a possible order. How they nest is left to the parser.
+_LEAF = rf"{_STRING}|-?[0-9]++{_NUMBER_TAIL}|true|false|null|(?={_CLOSE})"
+_ITEM = rf"{_SPACE}(?:{_OPEN}{_SPACE})*+(?:{_LEAF}){_SPACE}(?:{_CLOSE}{_SPACE})*+"
+_TOKENS = rf"\A(?>{_ITEM})(?:[,:](?!{_SPACE}{_CLOSE}){_ITEM})*+\z"
 
 
 def is_json(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Engagement segments, by k-means on each user's events, applications and courses."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -14,13 +15,12 @@ from profilecast.profiles.build import real_users
 from profilecast.profiles.courses import completed, enrolments, in_progress
 from profilecast.rules import REPORT_DATE
 from profilecast.session import run_together
-from profilecast.sources.storage import Folder
+from profilecast.sources.storage import Folder, materialize
 from profilecast.sources.tables import Source, Tables, open_tables
 
-# k-means finds only a local optimum, so the best of several starts is kept.
-_SEEDS = (1, 2, 3)
-# MLlib draws its starts per partition, so a fixed layout makes them repeatable.
-_POINT_PARTITIONS = 8
+# k-means finds only a local optimum, so the better of two starts is kept.
+_SEEDS = (1, 2)
+_POINTS_PER_TASK = 100_000
 
 
 def audience_segments(
@@ -60,22 +60,18 @@ def _engagement_counts(tables: Tables, as_of: date) -> tuple[DataFrame, list[str
 
 def _learn_centres(users: DataFrame, names: Sequence[str], k: int) -> list[list[float]]:
     """Cluster the distinct points, each weighted by its users. They are far fewer than users."""
-    if users.isEmpty():
+    distinct = materialize(users.groupBy(*names).count(), "points")
+    n_points = distinct.count()
+    if not n_points:
         return [[0.0] * len(names)]
+    # MLlib draws its starts per partition, so the layout must follow from the points alone.
     points = (
-        users.groupBy(*names)
-        .count()
-        .repartition(_POINT_PARTITIONS, *names)
+        distinct.repartition(math.ceil(n_points / _POINTS_PER_TASK), *names)
         .sortWithinPartitions(*names)
         .withColumn("features", features.log_vector(names))
-        .persist()
     )
-    try:
-        points.count()
-        starts = [KMeans(k=k, seed=seed, weightCol="count", tol=0.01) for seed in _SEEDS]
-        models = run_together(users.sparkSession, [partial(start.fit, points) for start in starts])
-    finally:
-        points.unpersist()
+    starts = [KMeans(k=k, seed=seed, weightCol="count", maxIter=100) for seed in _SEEDS]
+    models = run_together(users.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: round(model.summary.trainingCost, features.DECIMALS))
     centres = (centre.round(features.DECIMALS).tolist() for centre in best.clusterCenters())
     return sorted(centres, key=sum)

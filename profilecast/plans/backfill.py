@@ -37,11 +37,15 @@ def backfill_csv(
     The whole source is converted and stored before the first request, so one that cannot be read
     raises and sends nothing.
     """
-    resumed = folder.is_complete("converted")
-    cells = read_contact_csv(folder.spark, uri, order_column)
-    converted, counts = store_conversion(cells.select(F.lit(uri).alias("file_key"), "*"), folder)
-    if resumed and not converted.where(F.col("file_key") != uri).isEmpty():
-        raise FileExistsError(f"{folder.root} holds the upload of another source than {uri}")
+    if folder.is_complete("converted"):
+        converted = folder.read("converted")
+        if not converted.where(F.col("file_key") != uri).isEmpty():
+            raise FileExistsError(f"{folder.root} holds the upload of another source than {uri}")
+    else:
+        cells = read_contact_csv(folder.spark, uri, order_column)
+        converted = folder.replace("converted", convert(cells.withColumn("file_key", F.lit(uri))))
+    counts = report_conversion(converted, folder)
+
     outbox = Outbox(folder)
     outbox.fill(converted.where("is_valid"), policy)
     outbox.send(endpoint, policy)
@@ -56,8 +60,8 @@ def backfill_files(
     Each file is read by its own header and batched by itself. An unreadable one sends nothing,
     has its ``problem`` in the summary, and does not affect the others.
     """
-    cells = file_cells(files, keep_empty_files=True)
-    converted, per_file = store_conversion(cells, folder, count_by=["file_key", "problem"])
+    converted = folder.write_once("converted", convert(file_cells(files)))
+    per_file = report_conversion(converted, folder, count_by=["file_key", "problem"])
     (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
 
     outbox = Outbox(folder)
@@ -68,14 +72,10 @@ def backfill_files(
     return folder.replace("summary", summary.selectExpr("*", _VERDICT))
 
 
-def store_conversion(
-    cells: DataFrame, folder: Folder, count_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Convert cells once, and write ``rejects``, ``phone_warnings`` and ``row_counts`` from that.
-
-    Returns the stored conversion, and the counts of rows read, converted and rejected.
-    """
-    converted = folder.write_once("converted", convert(cells))
+def report_conversion(
+    converted: DataFrame, folder: Folder, count_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``rejects``, ``phone_warnings`` and ``row_counts``, and return the last."""
     position = [name for name in ("file_key", "row_no") if name in converted.columns]
     rejects = converted.where("NOT is_valid").select(*position, "rejected.*")
     reports = {
@@ -85,7 +85,7 @@ def store_conversion(
     }
     writes = [partial(folder.write_once, name, rows) for name, rows in reports.items()]
     *_, counts = run_together(folder.spark, writes)
-    return converted, counts
+    return counts
 
 
 def _summary(*counts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping the profile table current by merging arrivals, in place of rebuilding it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from profilecast.profiles.build import build_profiles
 from profilecast.profiles.facts import merge_facts, signup_facts
 from profilecast.profiles.signups import signup_events
 from profilecast.sources.keyed_table import KeyedTable
-from profilecast.sources.schemas import APPLICANT_TABLES, PROFILE_COLUMNS, USER_ID_COLUMNS
+from profilecast.sources.schemas import EVENT_LOGS, PROFILE_COLUMNS, USER_ID_COLUMNS
 from profilecast.sources.storage import Folder, materialize
 from profilecast.sources.tables import Tables
 
@@ -26,7 +27,7 @@ ARRIVAL_TIMES = {
 }
 
 
-def split_at(tables: Tables, cutoff: date) -> tuple[Tables, Tables]:
+def split_at(tables: Tables, cutoff: date) -> tuple[Tables, dict[str, DataFrame]]:
     """Return the tables as they stood at 00:00 of ``cutoff``, and the rows that arrived since.
 
     Rows without a time, and all rows of undated tables, count as having been there before.
@@ -36,7 +37,7 @@ def split_at(tables: Tables, cutoff: date) -> tuple[Tables, Tables]:
         is_new = F.col(time) >= midnight(cutoff)
         before[name] = tables[name].where(F.isnull(time) | ~is_new)
         since[name] = tables[name].where(is_new)
-    return tables.replace(**before), Tables(since.__getitem__)
+    return tables.replace(**before), since
 
 
 @dataclass(frozen=True)
@@ -57,15 +58,19 @@ class ProfileStore:
             profiles = build_profiles(tables, self.as_of, self._signups())
             self._table.upsert(profiles.selectExpr("*", "0 AS inserted_in", "0 AS changed_in"), 0)
 
-    def merge(self, arrivals: Tables, tables: Tables) -> None:
+    def merge(self, arrivals: Mapping[str, DataFrame], tables: Tables) -> None:
         """Rebuild the users that ``arrivals`` touch, and store those whose profile changed.
 
-        ``arrivals`` holds the new accounts, events and applications, and ``tables`` all sources
+        ``arrivals`` holds the new rows of the accounts and of any source, and ``tables`` all inputs
         with those rows included. Merging the same arrivals again changes no profile.
         """
         stored = self._table.read()
         version = self._table.latest_version() + 1
-        touched = _touched_users(arrivals, self._store_signups(arrivals, version))
+        new = Tables(lambda name: arrivals[name] if name in arrivals else tables[name].limit(0))
+        touched = _touched_users(
+            self._store_signups(new, version).select("user_id"),
+            *(new.user_ids(name) for name in arrivals if name not in EVENT_LOGS),
+        )
         signups = _only(touched, self._signups(), "user_id")
         fresh = build_profiles(_narrowed(tables, touched), self.as_of, signups)
 
@@ -104,11 +109,9 @@ class ProfileStore:
         return self.folder.read("user_business", "user_id STRING, business STRING")
 
 
-def _touched_users(arrivals: Tables, new_signups: DataFrame) -> DataFrame:
+def _touched_users(*user_ids: DataFrame) -> DataFrame:
     """Stored, so that Spark knows its size and filters each source by broadcast if it is small."""
-    ids = [arrivals.user_ids(name) for name in ("users", *APPLICANT_TABLES.values())]
-    touched = union_all([new_signups.select("user_id"), *ids]).distinct()
-    return materialize(touched.toDF("touched_id"), "touched")
+    return materialize(union_all(user_ids).distinct().toDF("touched_id"), "touched")
 
 
 def _narrowed(tables: Tables, touched: DataFrame) -> Tables:

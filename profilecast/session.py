@@ -17,10 +17,14 @@ def session_builder(app_name: str = "profilecast") -> SparkSession.Builder:
     """
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # A speculative copy of a sending task would post its batches a second time.
         .config("spark.speculation", "false")
+        # Waves and micro-batches repeat the same plans, whose code outgrows the default cache.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of every column costs more than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from profilecast.functions import csv_text
 from profilecast.sources.csv_ranges import UnreadableCsv, read_records
@@ -49,13 +49,8 @@ def object_uri(bucket: str, key: str, scheme: str = "s3a") -> str:
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Write every column as it appears in a CSV: arrays as JSON, the rest as plain text."""
-    return rows.selectExpr(
-        *(
-            f"{'to_json' if isinstance(field.dataType, ArrayType) else 'string'}(`{field.name}`)"
-            f" AS `{field.name}`"
-            for field in rows.schema
-        )
-    )
+    writers = {name: "to_json" if "array" in kind else "string" for name, kind in rows.dtypes}
+    return rows.selectExpr(*(f"{write}(`{name}`) AS `{name}`" for name, write in writers.items()))
 
 
 def known_cells(rows: DataFrame, missing: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -105,7 +100,7 @@ def read_contact_csv(
 
     A finished export of Spark's is sound and already cut into parts, so it is read one task per
     file. Anything else is read ``in_ranges``: by many tasks per file, with the line number as
-    ``row_no``, and checked for unclosed quotes and records that are wider than the header.
+    ``row_no``, and checked for its encoding, unclosed quotes and records wider than the header.
 
     A source that is absent, has no header or fails a check raises, at the latest on the first
     action. So does a folder whose files have different headers.
@@ -123,9 +118,12 @@ def read_contact_csv(
     else:
         rows = _read_whole_files(spark, uri, header, line_ending)
     rows = rows.toDF("row_no", *(f"cell{place}" for place in range(len(header))))
-    row_no = f"bigint(cell{header.index(order_column)})" if order_column else "row_no"
+    if order_column is not None:
+        given = F.col(f"cell{header.index(order_column)}").try_cast("bigint")
+        absent = F.raise_error(f"{order_column} must hold an integer in every row")
+        rows = rows.withColumn("row_no", F.coalesce(given, absent))
     named = [f"cell{header.index(name)} AS {name}" for name in PROFILE_COLUMNS if name in header]
-    return known_cells(rows.selectExpr(f"{row_no} AS row_no", *named), missing)
+    return known_cells(rows.selectExpr("row_no", *named), missing)
 
 
 def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
@@ -160,11 +158,15 @@ def _read_in_ranges(spark: SparkSession, uri: str, header_text: str, width: int)
         return F.raise_error(F.format_string(f"%s has {problem} in line %d", "file", "line_no"))
 
     record, is_header = F.col("record"), F.col("is_header")
-    is_data = F.when(is_header & (record != header_text), fail("another header"))
+    is_data = (
+        F.when(~F.is_valid_utf8(record), fail("text that is not UTF-8"))
+        .when(is_header & (record != header_text), fail("another header"))
+        .otherwise(~is_header)
+    )
     checked = F.when(F.size("cells") > width, fail("more cells than the header"))
     return (
         read_records(spark, uri)
-        .where(is_data.otherwise(~is_header))
+        .where(is_data)
         .withColumn("cells", csv_text.split_cells(record))
         .withColumn("cells", checked.otherwise(F.col("cells")))
         .selectExpr("line_no", *(f"get(cells, {place})" for place in range(width)))

@@ -11,9 +11,14 @@ from profilecast.sources.schemas import PROFILE_COLUMNS
 _RECORDS_PER_SLICE = 1024
 
 
-def load_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Load every file below a folder or bucket prefix as one ``(file_key, content)`` row."""
-    files = spark.read.load(uri, format="binaryFile", recursiveFileLookup=True)
+def load_files(spark: SparkSession, uri: str, as_stream: bool = False) -> DataFrame:
+    """Load, or watch for, the files below a folder or bucket prefix as ``(file_key, content)``.
+
+    Spark passes over files of no bytes.
+    """
+    reader = spark.readStream if as_stream else spark.read
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = reader.load(uri, format="binaryFile", schema=schema, recursiveFileLookup=True)
     return files.selectExpr("path AS file_key", "string(content) AS content")
 
 
@@ -44,24 +49,22 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_cells(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Return ``file_key``, ``row_no`` from 1 and the known cells of every data record.
+def file_cells(files: DataFrame) -> DataFrame:
+    """Return ``file_key``, ``problem``, ``row_no`` from 1 and the known cells of every record.
 
-    With ``keep_empty_files`` there is also the column ``problem``, and a file that is unreadable
-    or only a header has one row whose ``row_no`` is null.
+    A file that is unreadable or only a header has one row, whose ``row_no`` is null.
 
     Only the cutting into records happens where a file lies. The records are then spread, so that
     one big file does not hold up the rest of the work.
     """
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    kept = ["file_key", "problem"] if keep_empty_files else ["file_key"]
+    file = ["file_key", "problem"]
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in PROFILE_COLUMNS)
     named = [f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(PROFILE_COLUMNS)]
     return known_cells(
         open_files(files)
-        .selectExpr(*kept, f"array({places}) AS places", "records")
-        .selectExpr(*kept, "places", f"{explode}(records) AS (position, record)")
+        .selectExpr(*file, f"array({places}) AS places", "records")
+        .selectExpr(*file, "places", "posexplode_outer(records) AS (position, record)")
         .repartition("file_key", F.expr(f"position div {_RECORDS_PER_SLICE}"))
         .withColumn("cells", csv_text.split_cells(F.col("record")))
-        .selectExpr(*kept, "position + 1L AS row_no", *named)
+        .selectExpr(*file, "position + 1L AS row_no", *named)
     )

@@ -69,7 +69,7 @@ class KeyedTable:
         return parts
 
     def _resolve(self, parts: list[str]) -> DataFrame:
-        snapshot = self.folder.spark.read.parquet(self._files.path(parts[0]))
+        snapshot = self._files.read(parts[0])
         change_sets = [self._files.read(part, snapshot.schema) for part in parts[1:]]
         return self._overlay(snapshot, self._newest(change_sets)) if change_sets else snapshot
 

@@ -51,13 +51,15 @@ class Folder:
         """Tell whether a write of the table ran to its end."""
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    def read(
+        self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
         return self.spark.read.load(self.path(name), format=file_format, schema=schema)
 
-    def read_or_empty(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table that nothing may have been written to yet."""
         if self.exists(name):
-            return self.read(name, schema, file_format)
+            return self.read(name, schema)
         return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
     def replace(
@@ -114,8 +116,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """Return a writer that leaves the ``_SUCCESS`` marker even where the cluster turns it off."""
-    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """Whatever the cluster's defaults, overwrite whole tables and leave the ``_SUCCESS`` marker."""
+    return (
+        rows.write.mode(mode)
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )
 
 
 def _locate(spark: SparkSession, path: str):

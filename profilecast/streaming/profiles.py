@@ -25,9 +25,12 @@ class ProfileSummaries(UpsertJob):
             facts.application_facts(self.streams).drop("last_applied_at"),
             facts.card_facts(self.streams).where("shows_card"),
         )
-        summaries = with_profile_columns(merged).join(self._accounts(), "external_id")
         columns = ["external_id", "business", "applied_business", "has_card"]
-        return lists_as_json(summaries.select(columns))
+        return lists_as_json(with_profile_columns(merged).select(columns))
+
+    def _changed_rows(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        # Once stored, updates have a known size, so few of them never shuffle all the accounts.
+        return self.folder.replace("last_updates", updates).join(self._accounts(), "external_id")
 
     def _writer(self) -> DataStreamWriter:
         blank = self._accounts().selectExpr(

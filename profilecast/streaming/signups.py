@@ -31,6 +31,7 @@ class DailySignups(UpsertJob):
 
     A signup stops being late if a punctual copy of it turns up, so late ones cannot be counted
     as they arrive. Each is marked once as seen and at most once as punctual; the late are the rest.
+    Copies of one event meet in one task, but a micro-batch bounds them and none is held in memory.
     """
 
     table_name = "daily_signups"

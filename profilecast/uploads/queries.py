@@ -29,7 +29,7 @@ def read_csv_files(spark: SparkSession, source: Source) -> DataFrame:
     """
     folder = Folder.scratch(spark, "inbox")
     files = open_tables(spark, source)["upload_files"]
-    rows = folder.replace("cells", file_cells(files, keep_empty_files=True))
+    rows = folder.replace("cells", file_cells(files))
     folder.replace("unreadable_files", rows.select("file_key", "problem").dropna())
     return rows.where("row_no IS NOT NULL").drop("problem")
 

@@ -100,16 +100,23 @@ def test_rows_are_numbered_by_line_through_the_files_in_name_order(spark, tmp_pa
         (["\n"], "no header"),
         (['email\n"open\nb\n'], "never closes"),
         (["email\na\nb,c\n"], "more cells than the header in line 3"),
+        (["email\n한\n"], "not UTF-8"),
         (["email,phone\na,1\n", "phone,email\n2,b\n"], "another header"),
     ],
 )
 def test_an_unsound_source_raises(spark, tmp_path, files, problem):
     for number, content in enumerate(files):
-        (tmp_path / f"{number}.csv").write_text(content)
+        (tmp_path / f"{number}.csv").write_text(content, encoding="cp949")
     with pytest.raises(Exception, match=problem):
         read_contact_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_row_without_its_order_is_not_dropped_silently(spark, tmp_path):
+    write_contact_csv(spark.sql("VALUES (1, 'a'), (NULL, 'b') AS t(place, email)"), str(tmp_path))
+    with pytest.raises(Exception, match="integer in every row"):
+        read_contact_csv(spark, str(tmp_path), order_column="place").collect()
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
     write_contact_csv(spark.sql("SELECT 'old' AS email"), str(tmp_path))
     write_contact_csv(spark.sql("SELECT 'new' AS email"), str(tmp_path))
@@ -133,7 +140,8 @@ def test_random_files_are_parsed_as_python_does(spark):
     frame = spark.createDataFrame(files.items(), "file_key string, content string")
     headers = dict(open_files(frame).select("file_key", "header").collect())
     assert headers == {key: value and value[0] for key, value in parsed.items()}
-    assert bag(file_cells(frame).collect()) == bag(expected_cells(parsed))
+    cells = file_cells(frame).where("row_no IS NOT NULL").drop("problem")
+    assert bag(cells.collect()) == bag(expected_cells(parsed))
 
 
 def test_unreadable_files_say_why(spark, tmp_path):

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from profilecast.delivery import rehearsal
-from profilecast.delivery.batching import pack_batches, unpack_batches
+from profilecast.delivery.batching import number_batches, pack_batches, unpack_batches
 from profilecast.delivery.endpoints import HttpEndpoint, Request, Response
 from profilecast.delivery.isolation import isolate_refusals
 from profilecast.delivery.outbox import Outbox
@@ -62,7 +62,8 @@ def test_failed_batches_are_retried_once_after_the_first_pass(
 
 
 def test_bodies_unpack_to_the_very_records(records):
-    unpacked = unpack_batches(pack_batches(records, 7)).orderBy("batch_no", "record_no")
+    batches = pack_batches(number_batches(records, 7))
+    unpacked = unpack_batches(batches).orderBy("batch_no", "record_no")
     assert unpacked.select(records.columns).collect() == records.collect()
 
 
@@ -103,6 +104,12 @@ def test_waves_are_sent_in_file_order(folder, records, spy):
     assert [int(record["external_id"]) for record in spy.records] == list(range(120))
 
 
+def test_a_small_wave_is_stored_as_one_file(folder, records, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    Outbox(folder).fill(records, replace(IN_ORDER, batch_size=2, wave_batches=20))
+    assert len(list(Path(folder.path("batches")).rglob("*.parquet"))) == 3
+
+
 def test_a_run_can_stop_after_some_waves(outbox, spy):
     assert not outbox.send(spy.on(rehearsal.FLAKY), IN_ORDER, max_waves=1)
     assert len(spy.attempts) == 3
@@ -143,8 +150,9 @@ def test_halving_accepts_every_good_record_once(folder, records, spy):
     def refuse_seven(request):
         return Response(400 if '"external_id":"7"' in request.body else 201)
 
+    batches = pack_batches(number_batches(records, 50))
     for _ in range(2):
-        result = isolate_refusals(pack_batches(records, 50), spy.on(refuse_seven), IN_ORDER, folder)
+        result = isolate_refusals(batches, spy.on(refuse_seven), IN_ORDER, folder)
     sizes = [len(json.loads(request["body"])["attributes"]) for request in spy.requests]
     assert sizes == [50, 25, 13, 7, 6, 3, 2, 1, 1, 1, 3, 12, 25, 50, 20]
     assert result.count() == 120
@@ -165,12 +173,12 @@ def test_several_senders_together_keep_the_rate_of_one(folder, records, spy):
 
 
 def test_the_throttled_schedule_has_a_pause_between_any_two_requests(spark, sample_dir):
-    requests = throttled_delivery(spark, sample_dir).orderBy("sent_after_seconds").collect()
+    requests = throttled_delivery(spark, sample_dir).orderBy("sent_at_seconds").collect()
     batches = [row[:2] for row in run_sql(sample_dir, portable_sql("batch_payloads"))[1]]
     assert sorted(row[:2] for row in requests if row.ok) == sorted(batches)
     assert {row.sender for row in requests} == set(range(8))
-    assert all(b.sent_after_seconds - a.sent_after_seconds >= 0.5 for a, b in pairwise(requests))
-    assert requests[-1].sent_after_seconds <= 0.5 * (len(requests) + 8)
+    assert all(b.sent_at_seconds - a.sent_at_seconds >= 0.5 for a, b in pairwise(requests))
+    assert requests[-1].sent_at_seconds <= 0.5 * (len(requests) + 8)
 
 
 def test_there_is_a_pause_after_a_response_but_not_after_a_timeout():
@@ -199,6 +207,17 @@ def test_the_http_request():
     assert endpoint(REQUEST) == (201, "done")
 
 
+def test_the_http_endpoint_works_on_the_executors(outbox):
+    def open_url(post, timeout):
+        if b'"external_id":"0"' in post.data:
+            raise urllib.error.URLError("unreachable")
+        return urllib.response.addinfourl(io.BytesIO(), {}, post.full_url, 201)
+
+    outbox.send(HttpEndpoint("https://api.example.com", TOKEN, open_url=open_url), UNTHROTTLED)
+    assert outbox.counts().first() == (3, 4, 70, 0, 50)
+    assert "unreachable" in outbox.dead_letters().first().error
+
+
 def test_a_refusal_is_a_response_and_never_shows_the_token():
     def open_url(post, timeout):
         answer = io.BytesIO(f"bad {TOKEN}".encode())

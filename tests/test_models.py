@@ -27,7 +27,8 @@ def reshuffled(tables):
 def test_imputation_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, folder):
     users = by_user(business_imputation(spark, sample_dir, folder.root))
     statement = """
-        SELECT _id, if(business IN ('sc', 'kdt', 'hh'), business, NULL), _id ~ '.*[0-3]'
+        SELECT _id, if(business IN ('sc', 'kdt', 'hh'), business, NULL),
+            regexp_matches(_id, '[0-3]$')
         FROM users LEFT JOIN signup_business ON user_id = _id
     """
     labels = users[["known_business", "held_out"]].itertuples()

@@ -103,12 +103,13 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").count(), "key").selectExpr("sum(count + id - id)")
-    assert joined.collect()[0][0] == 20_000**2 + 40_000
+    joined = lookup(rows, rows.groupBy("key").count(), "key").selectExpr("sum(count)", "max(id)")
+    assert joined.collect() == [(20_000**2 + 40_000, 59_999)]
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

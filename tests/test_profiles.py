@@ -156,6 +156,16 @@ def test_merging_again_changes_nothing_and_reads_no_old_events(spark, awkward_di
     assert bag(lists_as_json(store.read()).collect()) == bag(expected)
 
 
+def test_any_source_can_be_merged_by_itself(spark, tables, folder):
+    store = ProfileStore(folder, AS_OF)
+    store.initialize(tables)
+    card = spark.sql("SELECT 'u2' AS user_id, 'has_card' AS status")
+    all_cards = tables["card_status"].union(card)
+    store.merge({"card_status": card}, tables.replace(card_status=all_cards))
+    changed = store.read().where("change_kind != 'unchanged'")
+    assert changed.select("external_id", "has_card").collect() == [("u2", True)]
+
+
 def test_attribute_changes_are_the_differences_between_two_builds(spark, data_dir):
     old = profiles_by_sql(data_dir, as_of="2025-10-01", arrived_before="2025-10-01")
     expected = [

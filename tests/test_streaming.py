@@ -6,7 +6,8 @@ from itertools import count
 
 import pytest
 
-from profilecast.delivery.policy import DeliveryPolicy
+from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
+from profilecast.sources.csv_files import load_files
 from profilecast.sources.schemas import SCHEMAS
 from profilecast.sources.tables import Tables
 from profilecast.streaming.inbox import InboxBackfill
@@ -130,3 +131,12 @@ def test_a_file_is_sent_once_even_if_its_micro_batch_runs_twice(arrive, spy, fol
     assert spy.records == [json.loads(row[3]) for row in sorted(result)]
     verdicts = dict(folder.read("summary", "file_key STRING, ok BOOLEAN").drop("arrival").collect())
     assert verdicts == {"one": True, "broken": False, "two": True}
+
+
+def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path, spy, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "contacts.csv").write_text("external_id\nu1\n")
+    files = Tables(lambda name: load_files(spark, str(inbox), as_stream=True))
+    InboxBackfill(files, files, folder, spy.on(), UNTHROTTLED).catch_up()
+    assert spy.records == [{"external_id": "u1"}]
