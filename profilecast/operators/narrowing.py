@@ -1,0 +1,30 @@
+"""Restricting incremental work to the keys that have changed."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from profilecast.sources.storage import materialize
+
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 32
+
+Narrow = Callable[[DataFrame, str], DataFrame]
+
+
+def narrowing_to(keys: DataFrame) -> Narrow:
+    """Return a function that keeps the rows whose named column is among the string ``keys``.
+
+    This is a saving, not a filter to rely on. If the keys are too many to broadcast, the function
+    keeps every row: shuffling raw rows, hot keys and all, would cost more than aggregating them.
+    """
+    stored = materialize(keys.toDF("_key").distinct(), "keys")
+    (size,) = stored.selectExpr(f"nvl(sum(octet_length(_key) + {_ROW_OVERHEAD_BYTES}), 0)").first()
+
+    def narrow(rows: DataFrame, column: str) -> DataFrame:
+        if size > _MAX_BROADCAST_BYTES:
+            return rows
+        return rows.join(F.broadcast(stored), F.expr(f"{column} = _key"), "left_semi")
+
+    return narrow

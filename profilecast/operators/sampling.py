@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 14
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int, seed: int) -> DataFrame:

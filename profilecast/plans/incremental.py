@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilecast.functions.times import midnight
+from profilecast.operators.narrowing import Narrow, narrowing_to
 from profilecast.operators.relational import union_all
 from profilecast.profiles.build import build_profiles
 from profilecast.profiles.facts import merge_facts, signup_facts
 from profilecast.profiles.signups import signup_events
 from profilecast.sources.keyed_table import KeyedTable
 from profilecast.sources.schemas import EVENT_LOGS, PROFILE_COLUMNS, USER_ID_COLUMNS
-from profilecast.sources.storage import Folder, materialize
+from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Tables
 
 # The tables whose rows arrive over time, and the column that tells when.
@@ -67,17 +68,16 @@ class ProfileStore:
         stored = self._table.read()
         version = self._table.latest_version() + 1
         new = Tables(lambda name: arrivals[name] if name in arrivals else tables[name].limit(0))
-        touched = _touched_users(
-            self._store_signups(new, version).select("user_id"),
-            *(new.user_ids(name) for name in arrivals if name not in EVENT_LOGS),
-        )
-        signups = _only(touched, self._signups(), "user_id")
-        fresh = build_profiles(_narrowed(tables, touched), self.as_of, signups)
+        touched = [new.user_ids(name) for name in arrivals if name not in EVENT_LOGS]
+        touched.append(self._store_signups(new, version).select("user_id"))
+        narrow = narrowing_to(union_all(touched))
+        signups = narrow(self._signups(), "user_id")
+        fresh = build_profiles(_narrowed(tables, narrow), self.as_of, signups)
 
         profile = f"struct({', '.join(PROFILE_COLUMNS)})"
         old = stored.selectExpr("external_id", "inserted_in", f"{profile} AS old")
         changed = (
-            fresh.join(_only(touched, old, "external_id"), "external_id", "left")
+            fresh.join(narrow(old, "external_id"), "external_id", "left")
             .where(f"old IS DISTINCT FROM {profile}")
             .selectExpr(
                 *PROFILE_COLUMNS,
@@ -109,21 +109,6 @@ class ProfileStore:
         return self.folder.read("user_business", "user_id STRING, business STRING")
 
 
-def _touched_users(*user_ids: DataFrame) -> DataFrame:
-    """Stored, so that Spark knows its size and filters each source by broadcast if it is small."""
-    return materialize(union_all(user_ids).distinct().toDF("touched_id"), "touched")
-
-
-def _narrowed(tables: Tables, touched: DataFrame) -> Tables:
-    """Return the tables with only the rows of touched users."""
-    id_columns = {**USER_ID_COLUMNS, "users": "_id"}
-
-    def narrow(name: str) -> DataFrame:
-        rows = tables[name]
-        return _only(touched, rows, id_columns[name]) if name in id_columns else rows
-
-    return Tables(narrow)
-
-
-def _only(touched: DataFrame, rows: DataFrame, user_id: str) -> DataFrame:
-    return rows.join(touched, F.expr(f"{user_id} = touched_id"), "left_semi")
+def _narrowed(tables: Tables, narrow: Narrow) -> Tables:
+    ids = {**USER_ID_COLUMNS, "users": "_id"}
+    return Tables(lambda name: narrow(tables[name], ids[name]) if name in ids else tables[name])

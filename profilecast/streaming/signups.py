@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from profilecast.operators.narrowing import narrowing_to
 from profilecast.operators.relational import lookup, union_all, union_tagged
 from profilecast.profiles.signups import signup_events
 from profilecast.sources.schemas import APPLICANT_TABLES
@@ -77,17 +78,16 @@ class SignupToApplication(UpsertJob):
 
     def _changed_rows(self, updates: DataFrame, batch_id: int) -> DataFrame:
         arrived = self.folder.replace(f"moments/batch={batch_id}", updates.distinct())
-        moments = self.folder.read("moments", arrived.schema)
+        narrow = narrowing_to(arrived.select("user_id"))
+        moments = narrow(self.folder.read("moments", arrived.schema), "user_id")
         signups = moments.where("business_line IS NULL")
-        first_signups = (
-            lookup(signups, arrived.select("user_id").distinct(), "user_id", "left_semi")
-            .groupBy("user_id")
-            .agg(F.expr("min(at) AS signup_at"))
-        )
+        first_signups = signups.groupBy("user_id").agg(F.expr("min(at) AS signup_at"))
         # Signup rows take part in the join so that a user without applications keeps a row.
+        # The rebalance leaves Spark free to split a busy user's share of that join.
         return (
             lookup(moments, first_signups, "user_id", "inner")
             .where(f"at BETWEEN signup_at AND signup_at + INTERVAL {self.window_days} DAYS")
+            .hint("rebalance")
             .groupBy("user_id", "signup_at")
             .agg(F.expr("min(nvl2(business_line, (at, business_line), NULL)) AS first"))
             .selectExpr("user_id", "signup_at", "first.at AS activity_at", "first.business_line")

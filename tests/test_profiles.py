@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from profilecast.operators import narrowing
 from profilecast.plans.incremental import ProfileStore, split_at
 from profilecast.plans.queries import (
     profile_attribute_changes,
@@ -156,6 +157,12 @@ def test_merging_again_changes_nothing_and_reads_no_old_events(spark, awkward_di
     assert bag(lists_as_json(store.read()).collect()) == bag(expected)
 
 
+def test_a_merge_too_large_to_narrow_gives_the_same_table(spark, awkward_dir, monkeypatch):
+    narrowed = bag(profile_upsert(spark, awkward_dir).collect())
+    monkeypatch.setattr(narrowing, "_MAX_BROADCAST_BYTES", 0)
+    assert bag(profile_upsert(spark, awkward_dir).collect()) == narrowed
+
+
 def test_any_source_can_be_merged_by_itself(spark, tables, folder):
     store = ProfileStore(folder, AS_OF)
     store.initialize(tables)
