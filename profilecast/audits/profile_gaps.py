@@ -91,7 +91,7 @@ def enrolment_date_audit(
     """
     tables, now = open_tables(spark, source), midnight(as_of)
     marts = {
-        "kdt": courses.kdt_mart_rows(tables).where(F.col("status").isin(*KDT_MART_COMPLETED)),
+        "kdt": courses.kdt_mart_rows(tables).where(courses.has_status(KDT_MART_COMPLETED)),
         "hh": courses.paid_hh_rows(tables),
     }
     start, end = F.col("round_start_date"), F.col("round_end_date")

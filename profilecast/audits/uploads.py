@@ -12,8 +12,7 @@ from profilecast.profiles.build import account_fields
 from profilecast.rules import REPORT_DATE
 from profilecast.sources.csv_files import open_files
 from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
-from profilecast.sources.tables import Source, open_tables
-from profilecast.uploads.queries import upload_cells
+from profilecast.sources.tables import Source, open_tables, upload_cells
 from profilecast.uploads.records import (
     ATTRIBUTES,
     attribute_records,

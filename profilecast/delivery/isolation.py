@@ -2,27 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from profilecast.delivery.batching import BATCH_KEY
+from profilecast.delivery.batching import BATCH_KEY, BATCH_SCHEMA
 from profilecast.delivery.endpoints import Endpoint
+from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
-from profilecast.delivery.sending import post_halving
+from profilecast.delivery.sending import PART_REQUEST_SCHEMA, post_halving
 from profilecast.sources.storage import Folder
 
 
 def isolate_refusals(
-    batches: DataFrame, endpoint: Endpoint, policy: DeliveryPolicy, folder: Folder
+    records: DataFrame, endpoint: Endpoint, policy: DeliveryPolicy, folder: Folder
 ) -> DataFrame:
-    """Send ``batches``, halving refused ones until the offending records stand alone.
+    """Deliver ``records``, halving refused batches until the offending records stand alone.
 
-    ``batches`` may be fresh ones or the dead letters of a delivery. Every request is stored in
-    ``isolation_ledger``, and each record refused alone in ``dead_records``; a folder that already
-    has that ledger sends nothing. Returns, per record, ``n_requests`` and ``delivered``.
+    ``records`` may be fresh ones, or the unpacked dead letters of a delivery. Every request is
+    stored in ``isolation_ledger``, wave by wave, so the same call resumes a run that stopped.
+    Records that are refused alone go to ``dead_letters``. Returns, per record, ``n_requests``
+    and ``delivered``.
     """
-    requests = folder.write_once("isolation_ledger", post_halving(batches, endpoint, policy))
+    Outbox(folder).fill(records, policy)
+    batches, ledger = folder.child("batches"), folder.child("isolation_ledger")
+    for wave in batches.partitions("wave"):
+        ledger.write_once(wave, post_halving(batches.read(wave, BATCH_SCHEMA), endpoint, policy))
+
+    requests = folder.read_or_empty("isolation_ledger", PART_REQUEST_SCHEMA)
     refused = requests.where("refused_body IS NOT NULL").selectExpr(
         *BATCH_KEY, "row_nos[0] AS row_no", "refused_body AS body", "status", "error"
     )
-    folder.replace("dead_records", refused, "json")
+    folder.replace("dead_letters", refused, "json")
     return requests.where("ok OR n_records = 1").selectExpr(
         "explode(row_nos) AS row_no", *BATCH_KEY, "attempt AS n_requests", "ok AS delivered"
     )

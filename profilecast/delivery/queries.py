@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilecast.delivery import rehearsal
-from profilecast.delivery.batching import number_batches, pack_batches, unpack_batches
+from profilecast.delivery.batching import number_batches, unpack_batches
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.isolation import isolate_refusals
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.delivery.sending import Clock
 from profilecast.sources.storage import Folder
-from profilecast.sources.tables import Source
-from profilecast.uploads.queries import upload_cells
+from profilecast.sources.tables import Source, upload_cells
 from profilecast.uploads.records import attribute_records, rejected_rows
 
 
@@ -129,9 +128,8 @@ def isolate_refused_records(
     spark: SparkSession, source: Source, endpoint: Endpoint = rehearsal.refuse_invalid_phones
 ) -> DataFrame:
     """Halve refused batches until one bad record no longer blocks the good ones around it."""
-    batches = pack_batches(number_batches(_records(spark, source), UNTHROTTLED.batch_size))
-    folder = Folder.scratch(spark, "isolation")
-    return isolate_refusals(batches, endpoint, UNTHROTTLED, folder).drop("file_key")
+    records, folder = _records(spark, source), Folder.scratch(spark, "isolation")
+    return isolate_refusals(records, endpoint, UNTHROTTLED, folder).drop("file_key")
 
 
 def _records(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from profilecast.operators.components import connected_components
 from profilecast.operators.relational import lookup
 from profilecast.sources.storage import materialize
-from profilecast.sources.tables import Source
-from profilecast.uploads.queries import upload_cells
+from profilecast.sources.tables import Source, upload_cells
 from profilecast.uploads.records import valid_attributes
 
 

@@ -7,7 +7,7 @@ from profilecast import rules
 from profilecast.models import features
 from profilecast.models.logistic import CountClassifier
 from profilecast.models.reports import store_report
-from profilecast.profiles.courses import kdt_mart_rows
+from profilecast.profiles.courses import has_status, kdt_mart_rows
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, Tables, open_tables
 
@@ -53,7 +53,7 @@ def held_out_auc(scores: DataFrame) -> DataFrame:
 def _labelled_counts(tables: Tables) -> tuple[DataFrame, list[str]]:
     enrolled = (
         kdt_mart_rows(tables)
-        .where(F.col("status").isin(*rules.KDT_MART_COMPLETED))
+        .where(has_status(rules.KDT_MART_COMPLETED))
         .selectExpr("external_id", "true AS enrolled")
         .distinct()
     )

@@ -67,18 +67,20 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk, size = [], 0
+    chunk = []
     for batch in batches:
         chunk.append(batch)
-        size += batch.num_rows
-        if size >= _CHUNK_EDGES:
-            yield from _stars(pa.Table.from_batches(chunk))
-            chunk, size = [], 0
-    if size:
-        yield from _stars(pa.Table.from_batches(chunk))
+        if sum(map(len, chunk)) >= _CHUNK_EDGES:
+            stars = _stars(pa.Table.from_batches(chunk))
+            # The last node may have more links in the next chunk, which its link must meet.
+            is_last = pc.equal(stars["node"], batch["node"][-1])
+            yield from stars.filter(pc.invert(is_last)).to_batches()
+            chunk = stars.filter(is_last).to_batches()
+    if chunk:
+        yield from _stars(pa.Table.from_batches(chunk)).to_batches()
 
 
-def _stars(links: pa.Table) -> list[pa.RecordBatch]:
+def _stars(links: pa.Table) -> pa.Table:
     """Link every node to the smallest one that it reaches through these links."""
     ends = pa.chunked_array(links["node"].chunks + links["component"].chunks)
     nodes = pc.unique(ends).sort()
@@ -92,5 +94,4 @@ def _stars(links: pa.Table) -> list[pa.RecordBatch]:
         apart = root[first] != root[second]
         first, second = root[first[apart]], root[second[apart]]
     leaves = own[root != own]
-    stars = pa.table([nodes.take(leaves), nodes.take(root[leaves])], schema=links.schema)
-    return stars.to_batches()
+    return pa.table([nodes.take(leaves), nodes.take(root[leaves])], schema=links.schema)

@@ -5,10 +5,10 @@ same user's applications to a course with the same start day. For users on the o
 whose two sources are known to disagree on that day, a running course matches on the user alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -27,32 +27,30 @@ class Phase:
 
     name: str
     dates: Column
-    mart_statuses: Sequence[str]
-    application_statuses: Sequence[str]
+    kdt_mart_filter: Column
+    application_filter: Column
     honours_overrides: bool
 
-    @property
-    def kdt_mart_filter(self) -> Column:
-        return self.dates & F.col("status").isin(*self.mart_statuses)
-
-    @property
-    def application_filter(self) -> Column:
-        return F.col("status").isin(*self.application_statuses)
-
 
 def in_progress(as_of: date) -> Phase:
     """Courses that started strictly before, and end strictly after, 00:00 of ``as_of``."""
     now = midnight(as_of)
     running = (F.col("round_start_date") < now) & (F.col("round_end_date") > now)
-    return Phase("in_progress", running, rules.KDT_ENROLLED, rules.KDT_ENROLLED, True)
+    enrolled = has_status(rules.KDT_ENROLLED)
+    return Phase("in_progress", running, running & enrolled, enrolled, honours_overrides=True)
 
 
 def completed(as_of: date) -> Phase:
     """Courses that ended strictly before 00:00 of ``as_of``."""
     ended = F.col("round_end_date") < midnight(as_of)
-    return Phase(
-        "completed", ended, rules.KDT_MART_COMPLETED, rules.KDT_APPLICATION_COMPLETED, False
-    )
+    in_mart = ended & has_status(rules.KDT_MART_COMPLETED)
+    applied = has_status(rules.KDT_APPLICATION_COMPLETED)
+    return Phase("completed", ended, in_mart, applied, honours_overrides=False)
+
+
+@cache
+def has_status(statuses: tuple[str, ...]) -> Column:
+    return F.col("status").isin(*statuses)
 
 
 def kdt_mart_rows(tables: Tables) -> DataFrame:
@@ -119,7 +117,7 @@ def running_spans(tables: Tables, until: date) -> DataFrame:
 
     Columns: ``business_line``, ``external_id``, ``course``, ``first_day`` and ``last_day``.
     """
-    enrolled = F.col("status").isin(*rules.KDT_ENROLLED)
+    enrolled = has_status(rules.KDT_ENROLLED)
     always = F.lit(True)
     dated = _with_running_days(kdt_mart_rows(tables).where(enrolled), until)
     dated = _waive_start_day(dated, tables, always)

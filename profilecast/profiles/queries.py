@@ -1,4 +1,7 @@
-"""Profile jobs and their parts, as ready-made queries."""
+"""Profile jobs and their parts, as ready-made queries.
+
+Those that store tables do so in ``output_dir``, or else in a new scratch folder.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,10 +16,12 @@ from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, Tables, open_tables
 
 
-def signup_attribution(spark: SparkSession, source: Source) -> DataFrame:
+def signup_attribution(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild and return the table that names the business line of every signup event."""
     tables = open_tables(spark, source)
-    return build.rebuild_user_business(tables, Folder.scratch(spark, "warehouse"))
+    return build.rebuild_user_business(tables, Folder.at(spark, output_dir, "warehouse"))
 
 
 def user_profile(
@@ -24,10 +29,11 @@ def user_profile(
     source: Source,
     as_of: date = REPORT_DATE,
     override_ids: Sequence[str] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild and return the profile of every user."""
     tables = open_tables(spark, source).with_overrides(override_ids)
-    profiles = build.rebuild_profiles(tables, as_of, Folder.scratch(spark, "warehouse"))
+    profiles = build.rebuild_profiles(tables, as_of, Folder.at(spark, output_dir, "warehouse"))
     return build.lists_as_json(profiles)
 
 

@@ -1,9 +1,11 @@
 """Signup attribution: which business line each signup event came through."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from profilecast.functions.json_text import property_text
 from profilecast.operators.relational import union_tagged
@@ -24,8 +26,8 @@ def signup_events(tables: Tables, rules: Sequence[SignupRule] = SIGNUP_RULES) ->
 
 
 def _attribute(events: DataFrame, rules: Sequence[SignupRule]) -> DataFrame:
-    event_type = F.col("event_type")
-    cases = [F.when(event_type == rule.event_type, _business(events, rule)) for rule in rules]
+    event_type, bag_type = F.col("event_type"), events.schema["event_properties"].dataType
+    cases = [F.when(event_type == rule.event_type, _business(rule, bag_type)) for rule in rules]
     return (
         events.where(event_type.isin([rule.event_type for rule in rules]))
         .withColumn("business", F.coalesce(*cases))
@@ -33,10 +35,10 @@ def _attribute(events: DataFrame, rules: Sequence[SignupRule]) -> DataFrame:
     )
 
 
-def _business(events: DataFrame, rule: SignupRule) -> Column:
+@cache
+def _business(rule: SignupRule, bag_type: DataType) -> Column:
     if rule.from_property is None:
         return F.lit(rule.business)
-    bag_type = events.schema["event_properties"].dataType
     value = property_text(F.col("event_properties"), bag_type, rule.from_property)
     if rule.ignore is None:
         return value

@@ -58,9 +58,7 @@ class Folder:
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table that nothing may have been written to yet."""
-        if self.exists(name):
-            return self.read(name, schema)
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return self.read(name, schema) if self.exists(name) else empty_table(self.spark, schema)
 
     def replace(
         self,
@@ -82,6 +80,11 @@ class Folder:
         return self.read(name, rows.schema) if self.is_complete(name) else self.replace(name, rows)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """Return a table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in shared storage, which outlives any executor."""
     return Folder.scratch(rows.sparkSession, label).replace("rows", rows)

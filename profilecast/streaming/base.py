@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from profilecast.sources.keyed_table import KeyedTable
-from profilecast.sources.storage import Folder
+from profilecast.sources.storage import Folder, empty_table
 from profilecast.sources.tables import Tables
 
 
@@ -47,6 +47,7 @@ class UpsertJob(StreamJob):
     """A job that upserts the rows which each micro-batch changes into a keyed table."""
 
     table_name: ClassVar[str]
+    table_schema: ClassVar[str]
     table_keys: ClassVar[tuple[str, ...]]
 
     @property
@@ -54,6 +55,8 @@ class UpsertJob(StreamJob):
         return KeyedTable(self.folder, self.table_name, self.table_keys)
 
     def result(self) -> DataFrame:
+        if self.table.latest_version() is None:
+            return empty_table(self.folder.spark, self.table_schema)
         return self.table.read()
 
     @abstractmethod

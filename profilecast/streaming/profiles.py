@@ -17,6 +17,7 @@ class ProfileSummaries(UpsertJob):
     """
 
     table_name = "profile_summary"
+    table_schema = "external_id STRING, business STRING, applied_business STRING, has_card BOOLEAN"
     table_keys = ("external_id",)
 
     def _updates(self) -> DataFrame:
@@ -47,6 +48,9 @@ class LatestStages(UpsertJob):
     """Keeps each applicant's newest stage per business line. ``hh_funnels`` is static."""
 
     table_name = "latest_stage"
+    table_schema = """
+        business_line STRING, external_id STRING, funnel_stage STRING, updated_at TIMESTAMP_NTZ
+    """
     table_keys = ("business_line", "external_id")
 
     def _updates(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from profilecast.operators.deduplication import distinct_stream
 from profilecast.operators.narrowing import narrowing_to
 from profilecast.operators.relational import lookup, union_all, union_tagged
 from profilecast.profiles.signups import signup_events
@@ -32,25 +33,26 @@ class DailySignups(UpsertJob):
 
     A signup stops being late if a punctual copy of it turns up, so late ones cannot be counted
     as they arrive. Each is marked once as seen and at most once as punctual; the late are the rest.
-    Copies of one event meet in one task, but a micro-batch bounds them and none is held in memory.
     """
 
     table_name = "daily_signups"
+    table_schema = """
+        source_table STRING, signup_day DATE, business STRING, n_signups BIGINT, n_late BIGINT
+    """
     table_keys = ("source_table", "signup_day", "business")
 
     def _updates(self) -> DataFrame:
         marks = "if(date(received_at) <= signup_day, array('seen', 'punctual'), array('seen'))"
-        return (
+        marked = (
             signup_events(self.streams)
             .where("event_time IS NOT NULL")
             .withColumn("signup_day", F.expr("date(event_time)"))
             .selectExpr(*self.table_keys, "event_id", f"explode({marks}) AS mark")
-            .dropDuplicates()
-            .groupBy(*self.table_keys)
-            .agg(
-                F.expr("count_if(mark = 'seen') AS n_signups"),
-                F.expr("count_if(mark = 'seen') - count_if(mark = 'punctual') AS n_late"),
-            )
+        )
+        days = distinct_stream(marked).groupBy(*self.table_keys)
+        return days.agg(
+            F.expr("count_if(mark = 'seen') AS n_signups"),
+            F.expr("count_if(mark = 'seen') - count_if(mark = 'punctual') AS n_late"),
         )
 
 
@@ -63,6 +65,9 @@ class SignupToApplication(UpsertJob):
     """
 
     table_name = "signup_to_application"
+    table_schema = """
+        user_id STRING, signup_at TIMESTAMP_NTZ, activity_at TIMESTAMP_NTZ, business_line STRING
+    """
     table_keys = ("user_id",)
     window_days = 30
 

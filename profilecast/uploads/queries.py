@@ -1,4 +1,7 @@
-"""The conversion of an upload, step by step, as ready-made queries."""
+"""The conversion of an upload, step by step, as ready-made queries.
+
+Those that write files do so in ``output_dir``, or else in a new scratch folder.
+"""
 
 from datetime import date
 
@@ -9,25 +12,20 @@ from profilecast.functions.list_cells import list_cell_branch, list_cell_json
 from profilecast.operators.sampling import stratified_sample
 from profilecast.profiles.build import build_profiles
 from profilecast.rules import REPORT_DATE
-from profilecast.sources.contact_csv import known_cells, read_contact_csv, write_contact_csv
+from profilecast.sources.contact_csv import read_contact_csv, write_contact_csv
 from profilecast.sources.csv_files import file_cells
 from profilecast.sources.schemas import LIST_COLUMNS
 from profilecast.sources.storage import Folder
-from profilecast.sources.tables import Source, open_tables
+from profilecast.sources.tables import Source, open_tables, upload_cells
 from profilecast.uploads import contacts, records
 
 
-def upload_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """Return the cells of the ``upload_rows`` table, with missing values as null."""
-    return known_cells(open_tables(spark, source)["upload_rows"])
-
-
-def read_csv_files(spark: SparkSession, source: Source) -> DataFrame:
+def read_csv_files(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Read every readable waiting CSV by its own header into one table of the known columns.
 
     The files that cannot be read are stored with the reason as ``unreadable_files``.
     """
-    folder = Folder.scratch(spark, "inbox")
+    folder = Folder.at(spark, output_dir, "inbox")
     files = open_tables(spark, source)["upload_files"]
     rows = folder.replace("cells", file_cells(files))
     folder.replace("unreadable_files", rows.select("file_key", "problem").dropna())
@@ -52,10 +50,10 @@ def parse_list_cells(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def upload_rejects(spark: SparkSession, source: Source) -> DataFrame:
+def upload_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that have neither an email nor an id."""
     rejects = records.rejected_rows(upload_cells(spark, source))
-    stored = Folder.scratch(spark, "quarantine").replace("rejects", rejects)
+    stored = Folder.at(spark, output_dir, "quarantine").replace("rejects", rejects)
     return stored.select("row_no", "email", "external_id", "first_name", "phone", "reason")
 
 
@@ -80,9 +78,11 @@ def conversion_summary(spark: SparkSession, source: Source) -> DataFrame:
     return records.conversion_counts(records.convert(upload_cells(spark, source)))
 
 
-def profile_csv_export(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def profile_csv_export(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
     """Export the profiles as a contact CSV, and return the cells that were written."""
-    path = Folder.scratch(spark, "export").path("profile_csv")
+    path = Folder.at(spark, output_dir, "export").path("profile_csv")
     write_contact_csv(build_profiles(open_tables(spark, source), as_of), path)
     return read_contact_csv(spark, path, missing=[""]).drop("row_no")
 
@@ -106,11 +106,15 @@ def merge_sparse_records(spark: SparkSession, source: Source, n_loads: int = 2)
 
 
 def trial_upload_sample(
-    spark: SparkSession, source: Source, one_in: int = 100, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    one_in: int = 100,
+    seed: int = 42,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write a repeatable sample of every business as a contact CSV, and return its records."""
     valid = upload_cells(spark, source).where(records.has_identifier())
-    path = Folder.scratch(spark, "trial").path("sample_csv")
+    path = Folder.at(spark, output_dir, "trial").path("sample_csv")
     write_contact_csv(stratified_sample(valid, "business", "row_no", one_in, seed), path)
     drawn = read_contact_csv(spark, path, order_column="row_no")
     return records.attribute_records(drawn).select("business", "row_no", "record")

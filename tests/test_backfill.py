@@ -13,8 +13,9 @@ from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.plans.backfill import backfill_csv
 from profilecast.plans.queries import csv_backfill_by_file, profile_refresh_and_delivery
 from profilecast.portable_sql import portable_sql
+from profilecast.sources.tables import upload_cells
 from profilecast.uploads.contacts import merge_load, stored_contacts
-from profilecast.uploads.queries import trial_upload_sample, upload_cells
+from profilecast.uploads.queries import trial_upload_sample
 from tests.support.expected import (
     assert_matches_sql,
     bag,

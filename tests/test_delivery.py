@@ -24,7 +24,8 @@ from profilecast.portable_sql import portable_sql
 from tests.support.expected import run_sql
 
 IN_ORDER = DeliveryPolicy(pause_seconds=0)
-TOKEN = "token-made-up-for-the-test"
+# Not a credential: it is made up for the test.
+TOKEN = "example-token"
 REQUEST = Request("f", 1, 1, '{"attributes":[{"first_name":"한"}]}')
 
 
@@ -150,14 +151,13 @@ def test_halving_accepts_every_good_record_once(folder, records, spy):
     def refuse_seven(request):
         return Response(400 if '"external_id":"7"' in request.body else 201)
 
-    batches = pack_batches(number_batches(records, 50))
     for _ in range(2):
-        result = isolate_refusals(batches, spy.on(refuse_seven), IN_ORDER, folder)
+        result = isolate_refusals(records, spy.on(refuse_seven), IN_ORDER, folder)
     sizes = [len(json.loads(request["body"])["attributes"]) for request in spy.requests]
     assert sizes == [50, 25, 13, 7, 6, 3, 2, 1, 1, 1, 3, 12, 25, 50, 20]
     assert result.count() == 120
     assert result.where("NOT delivered").select("row_no", "n_requests").collect() == [(21, 7)]
-    assert folder.read("dead_records", "row_no BIGINT", "json").collect() == [(21,)]
+    assert folder.read("dead_letters", "row_no BIGINT", "json").collect() == [(21,)]
 
 
 def test_several_senders_together_keep_the_rate_of_one(folder, records, spy):

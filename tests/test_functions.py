@@ -147,6 +147,14 @@ def test_very_long_lists_are_parsed_whole(apply):
     assert set(apply(list_cell_json, [json.dumps(items), compact]).values()) == {compact}
 
 
+def test_hostile_text_never_fails_a_job(apply):
+    values = ["[" * 5000 + "]" * 5000, "9" * 5000, "1e999999", '"' + "\\" * 99_999, " " * 200_000]
+    values += [json.dumps(text) for text in (chr(0xD800), chr(0xD800) + "a", chr(0xDC00), "\0")]
+    assert None not in apply(list_cell_json, [f"[{value}]" for value in values]).values()
+    bags = [f'{{"k":{value}}}' for value in values]
+    apply(lambda bag: F.struct(property_text(bag, StringType(), "k"), json_outline(bag)), bags)
+
+
 def test_json_is_checked_as_strictly_as_python_does(apply):
     texts = mutated_json(5000)
     expected = {text: strict_json(text) is not BROKEN for text in texts}

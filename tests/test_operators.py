@@ -83,6 +83,7 @@ def test_samples_have_exact_sizes_and_depend_only_on_the_seed(spark):
 
 def test_components_of_a_long_chain_and_a_hub_across_partitions(spark, settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     monkeypatch.setattr(components, "_CHUNK_EDGES", 1)
     nodes = list(range(600))
     random.Random(9).shuffle(nodes)
@@ -93,6 +94,13 @@ def test_components_of_a_long_chain_and_a_hub_across_partitions(spark, settings,
     assert sorted(components.connected_components(frame, "a", "b").collect()) == sorted(expected)
 
 
+def test_links_of_one_node_meet_although_every_chunk_is_full(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr(components, "_CHUNK_EDGES", 1)
+    edges = spark.createDataFrame([(9, 1), (9, 2), (9, 3)], "a int, b int")
+    assert dict(components.connected_components(edges, "a", "b").collect()) == {2: 1, 3: 1, 9: 1}
+
+
 def test_components_are_named_in_code_point_order(spark):
     edges = spark.createDataFrame([("🙂", "～"), ("b", ""), ("b", "a")], "a string, b string")
     found = components.connected_components(edges, "a", "b").collect()

@@ -11,8 +11,8 @@ from profilecast.profiles.build import build_profiles
 from profilecast.profiles.queries import active_courses, course_list_history
 from profilecast.profiles.signups import signup_events
 from profilecast.rules import REPORT_DATE
-from profilecast.sources.tables import Tables
-from profilecast.uploads.queries import profile_attributes_direct, upload_cells
+from profilecast.sources.tables import Tables, upload_cells
+from profilecast.uploads.queries import profile_attributes_direct
 from profilecast.uploads.records import convert
 
 
