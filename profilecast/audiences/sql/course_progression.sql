@@ -6,8 +6,8 @@ WITH pairs AS (
     GROUP BY ALL
 )
 SELECT completed_course,
-    (row_number() OVER (PARTITION BY completed_course ORDER BY pairs.n_users DESC, next_course))::INT
-        AS place,
+    (row_number() OVER by_size)::INT AS place,
     next_course, pairs.n_users, pairs.n_users / n_completed AS share
 FROM pairs JOIN course_learner_counts ON course_name = completed_course
+WINDOW by_size AS (PARTITION BY completed_course ORDER BY pairs.n_users DESC, next_course)
 QUALIFY place <= 3

@@ -1,6 +1,6 @@
 -- uses: signup_business, application_history
-SELECT CASE WHEN signup.business IS NOT NULL THEN 'signup' WHEN external_id IS NOT NULL THEN 'application'
-        ELSE 'none' END AS origin,
+SELECT CASE WHEN signup.business IS NOT NULL THEN 'signup'
+        WHEN external_id IS NOT NULL THEN 'application' ELSE 'none' END AS origin,
     ifnull(signup.business, first_applied_business) AS business,
     count(*) AS n_users, count(*) / (SELECT count(*) FROM users) AS share
 FROM users

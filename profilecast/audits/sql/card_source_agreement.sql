@@ -5,7 +5,8 @@ WITH states AS (
     FROM card_rows
     GROUP BY ALL
 )
-SELECT ifnull(mart.state, 'absent') AS mart_state, ifnull(registry.state, 'absent') AS registry_state,
+SELECT ifnull(mart.state, 'absent') AS mart_state,
+    ifnull(registry.state, 'absent') AS registry_state,
     count(*) AS n_users
 FROM (FROM states WHERE source = 'mart') AS mart
 FULL JOIN (FROM states WHERE source = 'registry') AS registry USING (external_id)

@@ -4,12 +4,13 @@ WITH members AS (
     FROM logged_events
     WHERE event_type IS NOT NULL
 ), typed AS (
-    SELECT *,
-        lower(json_type(properties, '/' || replace(replace(property, '~', '~0'), '/', '~1'))) AS type
+    SELECT *, '/' || replace(replace(property, '~', '~0'), '/', '~1') AS pointer,
+        lower(json_type(properties, pointer)) AS type
     FROM members
 )
 SELECT source_table, event_type, property,
-    CASE WHEN type = 'varchar' THEN 'string' WHEN type IN ('bigint', 'ubigint', 'double') THEN 'number'
+    CASE WHEN type = 'varchar' THEN 'string'
+        WHEN type IN ('bigint', 'ubigint', 'double') THEN 'number'
         ELSE type END AS json_type,
     count(*) AS n_rows, min(received_at::DATE) AS first_seen, max(received_at::DATE) AS last_seen
 FROM typed

@@ -4,7 +4,8 @@ WITH RECURSIVE requests(batch_no, bad, low, high, depth) AS (
     FROM assign_batches LEFT JOIN phone_warnings USING (row_no)
     GROUP BY batch_no
     UNION ALL
-    SELECT batch_no, bad, unnest([low, (low + high) // 2 + 1]), unnest([(low + high) // 2, high]), depth + 1
+    SELECT batch_no, bad,
+        unnest([low, (low + high) // 2 + 1]), unnest([(low + high) // 2, high]), depth + 1
     FROM requests
     WHERE low < high AND list_has_any(bad, generate_series(low, high))
 )

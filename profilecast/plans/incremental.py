@@ -63,7 +63,8 @@ class ProfileStore:
         """Rebuild the users that ``arrivals`` touch, and store those whose profile changed.
 
         ``arrivals`` holds the new rows of the accounts and of any source, and ``tables`` all inputs
-        with those rows included. Merging the same arrivals again changes no profile.
+        with those rows included. Merging the same arrivals again changes no profile, so a merge
+        that stopped is simply run again.
         """
         stored = self._table.read()
         version = self._table.latest_version() + 1

@@ -4,18 +4,21 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilecast.delivery import rehearsal
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED
+from profilecast.functions.times import midnight
 from profilecast.plans.backfill import backfill_files
 from profilecast.plans.incremental import ProfileStore, split_at
 from profilecast.plans.refresh import refresh_and_deliver
 from profilecast.profiles.build import activity_facts, lists_as_json, partial_profiles
 from profilecast.profiles.history import attribute_changes, change_records
+from profilecast.profiles.signups import signup_events
 from profilecast.rules import PREVIOUS_REPORT_DATE, REPORT_DATE
-from profilecast.sources.storage import Folder
+from profilecast.sources.storage import Folder, materialize
 from profilecast.sources.tables import Source, open_tables
 
 
@@ -79,9 +82,13 @@ def profile_attribute_changes(
     """List the attributes that changed after the upload of ``since``, and so need sending."""
     tables = open_tables(spark, source)
     earlier, _ = split_at(tables, since)
+    # Both builds need the signups, and finding those among the events is most of their cost.
+    signups = signup_events(tables).select("user_id", "business", "received_at")
+    signups = materialize(signups, "signups")
+    earlier_signups = signups.where(F.col("received_at") < midnight(since))
     return attribute_changes(
-        old=partial_profiles(earlier["users"], *activity_facts(earlier, since)),
-        new=partial_profiles(tables["users"], *activity_facts(tables, as_of)),
+        old=partial_profiles(earlier["users"], *activity_facts(earlier, since, earlier_signups)),
+        new=partial_profiles(tables["users"], *activity_facts(tables, as_of, signups)),
     )
 
 

@@ -1,4 +1,4 @@
--- The status values that the rules accept per column. `is_enrolled` marks those of a running course.
+-- The statuses that the rules accept per column. `is_enrolled` marks those of a running course.
 WITH kdt(status, is_enrolled) AS (
     VALUES ('최종합류', true), ('최종합류 D1', true), ('취업 준비중', false), ('취업 모수 제외', false),
         ('취업포기', false), ('지원중', false), ('취업보류', false), ('취업완료', false)

@@ -5,7 +5,10 @@ WITH scalars AS (
     UNPIVOT (value FOR attribute IN (COLUMNS(* EXCLUDE (row_no))))
 ), slots AS (
     SELECT row_no, unnest(names) AS attribute, generate_subscripts(names, 1) AS place
-    FROM (SELECT row_no, (SELECT list(attribute ORDER BY place) FROM attribute_names) AS names FROM clean_upload_fields)
+    FROM (
+        SELECT row_no, (SELECT list(attribute ORDER BY place) FROM attribute_names) AS names
+        FROM clean_upload_fields
+    )
 )
 SELECT * FROM slots
 LEFT JOIN (FROM scalars UNION ALL SELECT row_no, attribute, parsed FROM parse_list_cells)

@@ -1,14 +1,16 @@
 -- uses: upload_cells
 WITH identifiers AS (
     SELECT row_no, nullif(regexp_replace(
-        COLUMNS('^(email|external_id)$'), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+        COLUMNS('^(email|external_id)$'),
+        '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
     ), '')
     FROM upload_cells
 ), flag_words AS (
     SELECT row_no, lower(trim(COLUMNS('^(is_marketing|is_test|has_card)$'), ' ')) FROM upload_cells
 ), flags AS (
-    SELECT row_no,
-        NOT regexp_full_match(COLUMNS(* EXCLUDE (row_no)), 'false|f|no|n|[-+]?(0*\.?0+|0+\.)(e[-+]?\d+)?')
+    SELECT row_no, NOT regexp_full_match(
+        COLUMNS(* EXCLUDE (row_no)), 'false|f|no|n|[-+]?(0*\.?0+|0+\.)(e[-+]?\d+)?'
+    )
     FROM flag_words
 )
 SELECT row_no, identifiers.email, identifiers.external_id, first_name,

@@ -5,12 +5,14 @@ import io
 import random
 import unicodedata
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from profilecast.session import run_together
 from profilecast.sources.schemas import PROFILE_COLUMNS, SCHEMAS
 
 TEXTS = [
@@ -52,6 +54,16 @@ FLAGS = [None, "true", "false", " False ", "f", "N", "no", "0", "0.0", "-0", "2"
 PHONES = [None, "", "01000000001", "821000000001", "010-0000-0001", "+1", "+12", "+12\n", "+1４２"]
 
 
+def on_every_dataset(check):
+    """Make a test that runs ``check(spark, data_dir)`` on the three sets of tables at once."""
+
+    def test(spark, sample_dir, awkward_dir, empty_dir):
+        folders = sample_dir, awkward_dir, empty_dir
+        run_together(spark, [partial(check, spark, data_dir) for data_dir in folders])
+
+    return test
+
+
 def write_rows(path, table, rows):
     """Write rows of an input table, given as dicts or as tuples of their leading columns."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

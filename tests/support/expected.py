@@ -38,7 +38,7 @@ def bag(rows):
 def assert_matches_sql(result, data_dir, statement):
     columns, rows = run_sql(data_dir, statement)
     assert result.columns == columns
-    assert bag(result.collect()) == bag(rows)
+    assert bag(result.collect()) == bag(rows), data_dir
 
 
 def parse_csv(content):

@@ -16,6 +16,7 @@ from profilecast.portable_sql import portable_sql
 from profilecast.sources.tables import upload_cells
 from profilecast.uploads.contacts import merge_load, stored_contacts
 from profilecast.uploads.queries import trial_upload_sample
+from tests.support.datasets import on_every_dataset
 from tests.support.expected import (
     assert_matches_sql,
     bag,
@@ -79,6 +80,7 @@ def test_an_unreadable_source_sends_nothing(contacts, folder, spy):
     assert not spy.requests
 
 
+@on_every_dataset
 def test_each_file_gets_its_own_verdict(spark, data_dir):
     records, expected = file_records(data_dir, batch_size=100), []
     for file_key, parsed in parsed_files(data_dir).items():
@@ -107,6 +109,7 @@ def test_loads_merge_as_one_would_and_are_not_applied_twice(spark, awkward_dir,
     assert_matches_sql(stored_contacts(folder), awkward_dir, portable_sql("merge_sparse_records"))
 
 
+@on_every_dataset
 def test_a_trial_sample_covers_every_business(spark, data_dir):
     records = sql_rows(
         data_dir,

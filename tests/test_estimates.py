@@ -75,7 +75,13 @@ def test_heavy_users(spark, data_dir):
 def test_errors_hold_with_more_users_than_a_sketch_can_keep(spark, empty_dir):
     def events(start):
         user = "if(id % 200 = 0, 'heavy', if(id % 500 = 1, 'light', string(id)))"
-        return spark.range(start, start + 300_000).selectExpr(f"{user} AS user_id")
+        return spark.range(start, start + 300_000).selectExpr(
+            f"{user} AS user_id",
+            "'scc_signup_completed' AS event_type",
+            "'{}' AS event_properties",
+            "TIMESTAMP_NTZ '2025-03-08' AS event_time",
+            f"event_time + make_dt_interval(0, 0, 0, id - {start}) AS received_at",
+        )
 
     empty = Tables.from_parquet(spark, empty_dir)
     tables = empty.replace(events_a=events(0), events_b=events(100_000))
@@ -83,3 +89,7 @@ def test_errors_hold_with_more_users_than_a_sketch_can_keep(spark, empty_dir):
     assert heavy == ("heavy", pytest.approx(3000, abs=300), None)
     pairs = {row[:2]: row[2:] for row in estimates.approx_source_overlap(spark, tables).collect()}
     assert pairs["events_a", "events_b"] == pytest.approx((397_202, 198_602), abs=8000)
+    (reach,) = estimates.approx_signup_reach(spark, tables).collect()
+    assert reach[2:] == pytest.approx((297_902, 297_902), rel=0.05)
+    for delays in estimates.approx_arrival_delay(spark, tables).collect():
+        assert delays[3:] == pytest.approx((150_000, 270_000, 297_000), abs=600)

@@ -7,6 +7,7 @@ from profilecast.models.imputation import business_imputation
 from profilecast.models.propensity import enrolment_propensity
 from profilecast.models.segments import audience_segments
 from profilecast.sources.tables import Tables
+from tests.support.datasets import on_every_dataset
 from tests.support.expected import bag, sql_rows
 
 COUNTS = ["n_events", "n_applications", "n_courses"]
@@ -86,6 +87,7 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir, folder):
     assert by_user(audience_segments(spark, tables)).equals(users)
 
 
+@on_every_dataset
 def test_segment_counts_ignore_repeats(spark, data_dir):
     statement = """
         SELECT u._id,

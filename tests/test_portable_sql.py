@@ -1,5 +1,7 @@
 """Every query that SQL can state must equal that SQL, on usual, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from profilecast.audiences import learners, reach
@@ -10,6 +12,7 @@ from profilecast.identity.accounts import deduplicated_audience, duplicate_accou
 from profilecast.identity.uploads import upload_identity_resolution
 from profilecast.portable_sql import portable_sql
 from profilecast.profiles import queries as profiles
+from profilecast.session import run_together
 from profilecast.uploads import queries as uploads
 from tests.support.expected import assert_matches_sql
 
@@ -69,8 +72,11 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_equals_its_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), data_dir, portable_sql(query.__name__))
+def test_query_equals_its_sql(spark, query, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, portable_sql(query.__name__))
+
+    run_together(spark, [partial(check, tables) for tables in (sample_dir, awkward_dir, empty_dir)])
 
 
 def test_unknown_statement_is_an_error():

@@ -21,7 +21,7 @@ from profilecast.sources.contact_csv import MISSING_WORDS
 from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
 from profilecast.sources.tables import Tables
 from profilecast.uploads.queries import profile_attributes_direct
-from tests.support.datasets import write_tables
+from tests.support.datasets import on_every_dataset, write_tables
 from tests.support.expected import bag, records_of, run_sql
 
 AS_OF = date(2025, 10, 28)
@@ -130,6 +130,7 @@ def test_direct_records_of_the_worked_case(spark, tables):
     assert json.loads(records["u3"])["first_name"] == "NA"
 
 
+@on_every_dataset
 def test_direct_records_equal_those_by_way_of_csv(spark, data_dir):
     _, exported = run_sql(data_dir, portable_sql("profile_csv_export"))
     plain = [row for row in exported if not set(row) & set(MISSING_WORDS)]
@@ -137,6 +138,7 @@ def test_direct_records_equal_those_by_way_of_csv(spark, data_dir):
     assert [direct.get(row[0] or "") for row in plain] == records_of(plain)
 
 
+@on_every_dataset
 def test_a_merge_equals_a_rebuild(spark, data_dir):
     old = profiles_by_sql(data_dir, arrived_before="2025-10-01")
     expected = [
@@ -173,6 +175,7 @@ def test_any_source_can_be_merged_by_itself(spark, tables, folder):
     assert changed.select("external_id", "has_card").collect() == [("u2", True)]
 
 
+@on_every_dataset
 def test_attribute_changes_are_the_differences_between_two_builds(spark, data_dir):
     old = profiles_by_sql(data_dir, as_of="2025-10-01", arrived_before="2025-10-01")
     expected = [
@@ -184,6 +187,7 @@ def test_attribute_changes_are_the_differences_between_two_builds(spark, data_di
     assert bag(profile_attribute_changes(spark, data_dir).collect()) == bag(expected)
 
 
+@on_every_dataset
 def test_change_records_hold_exactly_what_changed(spark, data_dir):
     def attributes(row):
         texts = dict(zip(PROFILE_COLUMNS, row))
