@@ -72,6 +72,24 @@ def backfill_files(
     return folder.replace("summary", summary.selectExpr("*", _VERDICT))
 
 
+def backfill_records(
+    records: DataFrame,
+    endpoint: Endpoint,
+    folder: Folder,
+    policy: DeliveryPolicy = DeliveryPolicy(),
+) -> DataFrame:
+    """Upload a ``record`` column that needs no conversion, in any order, and return the counts.
+
+    This sends whole profiles, or only their changes, with no CSV in between.
+    """
+    row_no = "monotonically_increasing_id() AS row_no"
+    stored = folder.write_once("records", records.selectExpr("'records' AS file_key", row_no, "*"))
+    outbox = Outbox(folder)
+    outbox.fill(stored, policy)
+    outbox.send(endpoint, policy)
+    return folder.replace("summary", outbox.counts())
+
+
 def report_conversion(
     converted: DataFrame, folder: Folder, count_by: Sequence[str] = ()
 ) -> DataFrame:

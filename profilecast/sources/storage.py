@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -10,6 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# Data files, partitions, checksums, and what the output committers leave behind.
+_WRITTEN_BY_SPARK = re.compile(
+    r"part-.*|\w+=.*|\..*\.crc|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*"
+)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -93,7 +99,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """Return a writer that overwrites ``path``, unless it holds files that Spark did not write."""
     for name in list_names(rows.sparkSession, path):
-        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, so it is not a table to replace")
     return _writer(rows, "overwrite")
 

@@ -10,12 +10,12 @@ from pyspark.errors import AnalysisException
 from profilecast import cli
 from profilecast.delivery import rehearsal
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
-from profilecast.plans.backfill import backfill_csv
+from profilecast.plans.backfill import backfill_csv, backfill_records
 from profilecast.plans.queries import csv_backfill_by_file, profile_refresh_and_delivery
 from profilecast.portable_sql import portable_sql
 from profilecast.sources.tables import upload_cells
 from profilecast.uploads.contacts import merge_load, stored_contacts
-from profilecast.uploads.queries import trial_upload_sample
+from profilecast.uploads.queries import profile_attributes_direct, trial_upload_sample
 from tests.support.datasets import on_every_dataset
 from tests.support.expected import (
     assert_matches_sql,
@@ -101,6 +101,14 @@ def test_every_profile_reaches_the_service_once(spark, data_dir, spy):
     assert set(map(json.dumps, spy.records)) == {json.dumps(json.loads(r)) for r in records}
 
 
+def test_profiles_can_be_sent_without_a_csv(spark, awkward_dir, folder, spy):
+    records = profile_attributes_direct(spark, awkward_dir)
+    summary = backfill_records(records, spy.on(), folder, UNTHROTTLED).first()
+    expected = [json.loads(row.record) for row in records.collect()]
+    assert sorted(spy.records, key=json.dumps) == sorted(expected, key=json.dumps)
+    assert (summary.delivered, summary.failed) == (len(expected), 0)
+
+
 def test_loads_merge_as_one_would_and_are_not_applied_twice(spark, awkward_dir, folder):
     cells = upload_cells(spark, awkward_dir)
     loads = {1: "row_no < 0", 2: "row_no BETWEEN 0 AND 1e14", 3: "row_no > 1e14"}

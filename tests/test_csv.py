@@ -117,14 +117,15 @@ def test_a_row_without_its_order_is_not_dropped_silently(spark, tmp_path):
         read_contact_csv(spark, str(tmp_path), order_column="place").collect()
 
 
-def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("other", ["notes.txt", ".settings"])
+def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, other):
     write_contact_csv(spark.sql("SELECT 'old' AS email"), str(tmp_path))
     write_contact_csv(spark.sql("SELECT 'new' AS email"), str(tmp_path))
     assert read_contact_csv(spark, str(tmp_path)).select("email").collect() == [("new",)]
-    (tmp_path / "notes.txt").write_text("keep me")
+    (tmp_path / other).write_text("keep me")
     with pytest.raises(FileExistsError):
         write_contact_csv(spark.sql("SELECT 'newer' AS email"), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / other).exists()
 
 
 def test_object_addresses():
