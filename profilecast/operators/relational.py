@@ -26,3 +26,16 @@ def lookup(
     from a shuffle. An aggregate on the join key does not, so it is shuffled once more.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: str, salts: int = 1024
+) -> DataFrame:
+    """Left-join ``table`` to rows, dividing the rows of a hot key among up to ``salts`` tasks.
+
+    The salt is a hash of the column ``spread_by``. Entries of ``table`` are copied only to the
+    salts that their key has in ``rows``, so rare keys cost nothing extra. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(on, "_salt").distinct().join(table, on)
+    return salted.join(copies, [on, "_salt"], "left").select(*rows.columns, *table.drop(on).columns)
