@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
-CONTENT, FURNITURE = "content", "furniture"
+ARTICLE, _CONTENT, _FURNITURE, _UNMARKED = "article", "content", "furniture", "unmarked"
 
 # Elements by the part that they play in HTML.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,8 +52,9 @@ class Element:
     block_no: int = 0
     parent_no: int = 0
     ancestor_tags: frozenset[str] = frozenset()
-    # CONTENT and FURNITURE, if the markup of an ancestor says so.
-    roles: frozenset[str] = frozenset()
+    # How many of it and its ancestors the markup calls content, and how many furniture.
+    in_content: int = 0
+    in_furniture: int = 0
     is_link: bool = False
     is_unseen: bool = False
 
@@ -82,32 +83,48 @@ def leaf_features(leaves: list[Leaf]) -> list[list[str]]:
     for leaf in leaves:
         prose[leaf.element.parent_no] += len(leaf.text) - leaf.link_chars
     most_prose = max(prose.values(), default=0) or 1
-    has_article = any("article" in leaf.element.ancestor_tags for leaf in marked_content(leaves))
-    page = "article" if has_article else "content" if marked_content(leaves) else "plain"
+    roles = marked_roles(leaves)
+    page = next((role for role in (ARTICLE, _CONTENT) if role in roles), _UNMARKED)
 
     def features(place: int, leaf: Leaf) -> list[str]:
-        element = leaf.element
-        roles = "+".join(sorted(element.roles))
-        return [
-            "bias",
-            *(f"in:{tag}" for tag in sorted(element.ancestor_tags)),
-            *(f"role:{role}" for role in sorted(element.roles)),
-            f"markup:{page}/{roles}/{'article' in element.ancestor_tags}",
-            f"tag:{element.block_tag}",
+        of_text = [
             f"length:{min(len(leaf.text).bit_length(), 10)}",
             f"links:{round(4 * leaf.link_chars / len(leaf.text))}",
-            f"siblings:{round(4 * prose[element.parent_no] / most_prose)}",
+            f"siblings:{round(4 * prose[leaf.element.parent_no] / most_prose)}",
             f"sentence:{leaf.text[-1] in '.!?。'}",
             f"copyright:{'©' in leaf.text}",
+        ]
+        # Text counts for more where the markup says nothing, so it has weights of its own there.
+        is_marked = page != _UNMARKED or roles[place] != _UNMARKED
+        return [
+            *(f"in:{tag}" for tag in sorted(leaf.element.ancestor_tags)),
+            *(f"{name}/{is_marked}" for name in of_text),
+            f"tag:{leaf.element.block_tag}",
+            f"role:{roles[place]}",
+            f"role:{roles[place]}/{page}",
             f"edge:{place == 0}/{place == len(leaves) - 1}",
         ]
 
     return [features(place, leaf) for place, leaf in enumerate(leaves)]
 
 
-def marked_content(leaves: list[Leaf]) -> list[Leaf]:
-    """Return the leaves that the markup calls content, and not furniture as well."""
-    return [leaf for leaf in leaves if leaf.element.roles == {CONTENT}]
+def marked_roles(leaves: list[Leaf]) -> list[str]:
+    """Return what the tags and names around each leaf say that it is.
+
+    Furniture that encloses all content and its heading, such as a form around the whole page, is
+    only a frame and does not count.
+    """
+    content = [leaf.element for leaf in leaves if leaf.element.in_content]
+    frames = min((element.in_furniture for element in content), default=0)
+    if not any(x.block_tag == "h1" and x.in_furniture == frames for x in content):
+        frames = 0
+
+    def role(element: Element) -> str:
+        if element.in_content and element.in_furniture == frames:
+            return ARTICLE if "article" in element.ancestor_tags else _CONTENT
+        return _FURNITURE if element.in_furniture else _UNMARKED
+
+    return [role(leaf.element) for leaf in leaves]
 
 
 def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
@@ -118,9 +135,9 @@ def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
     style = (attributes.get("style") or "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
     if tag in _FURNITURE_TAGS or is_hidden or names.intersection(FURNITURE_NAMES):
-        return FURNITURE
+        return _FURNITURE
     if tag in _CONTENT_TAGS or (tag in _PARAGRAPH_ENDERS and names.intersection(CONTENT_NAMES)):
-        return CONTENT
+        return _CONTENT
     return None
 
 
@@ -157,7 +174,8 @@ class _LeafParser(HTMLParser):
                 "block_no": self._blocks,
                 "parent_no": outer.block_no,
                 "ancestor_tags": outer.ancestor_tags | {known},
-                "roles": outer.roles | {role} - {None},
+                "in_content": outer.in_content + (role == _CONTENT),
+                "in_furniture": outer.in_furniture + (role == _FURNITURE),
             }
         self._stack.append(replace(outer, **changes))
         self._open[tag] += 1

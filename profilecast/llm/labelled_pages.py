@@ -9,7 +9,7 @@ import random
 from collections.abc import Iterable, Iterator
 from functools import partial
 from html import escape
-from itertools import cycle, islice
+from itertools import compress, cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from profilecast.llm import arrays
 from profilecast.llm.html_blocks import (
-    CONTENT,
+    ARTICLE,
     CONTENT_NAMES,
     FURNITURE_NAMES,
     leaf_blocks,
-    marked_content,
+    marked_roles,
 )
 
 _LABELLED = pa.schema({"html": pa.string(), "labels": pa.list_(pa.bool_())})
@@ -55,13 +55,11 @@ def _label(layouts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in batches:
         for html in arrays.strings(batch["html"]):
             leaves = leaf_blocks(html)
-            labels = [
-                leaf.element.roles == {CONTENT} and "article" in leaf.element.ancestor_tags
-                for leaf in leaves
-            ]
+            labels = [role == ARTICLE for role in marked_roles(leaves)]
             if any(labels):
                 labelled.append({"html": html, "labels": labels})
-            if prose := [x.text for x in marked_content(leaves) or leaves if not x.link_chars]:
+                leaves = compress(leaves, labels)
+            if prose := [leaf.text for leaf in leaves if not leaf.link_chars]:
                 articles.append(prose)
     for number, prose in enumerate(islice(cycle(articles), layouts)):
         parts = _Layout(prose, random.Random(f"{number} {prose[0]}")).page()
@@ -88,7 +86,7 @@ class _Layout:
         opening, closing = self._container(["article", "article", "main"], CONTENT_NAMES)
         if chance.random() < 0.15:
             opening, closing = "<div>", "</div>"
-        frame = chance.choice(["<html><body>", "<html><body><div>", "<body>", ""])
+        frame = chance.choice(["<html><body>", "<html><body><div>", "<body>", "", "<table><tr><td>"])
         if opening == "<article>" and chance.random() < 0.3:
             frame += "<main>"
         before, after = (
