@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from profilecast.llm import arrays
 from profilecast.llm.arrays import Texts, Words
 from profilecast.llm.corpus import TERMS, id_and_text
-from profilecast.sources.storage import materialize, replacing_writer
+from profilecast.sources.storage import materialize
 
 _INDEX = pa.schema(
     {
@@ -58,11 +58,11 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = 8 << 20) -> PositionalIndex:
-        """Index every word of every row, without a shuffle, in place of any index at ``path``."""
+        """Index every word of every row, without a shuffle, into the new folder ``path``."""
         rows = id_and_text(docs).mapInArrow(
             partial(_index_segments, segment_bytes), from_arrow_schema(_INDEX)
         )
-        writer = replacing_writer(rows, path).option("parquet.enable.dictionary", "false")
+        writer = rows.write.option("parquet.enable.dictionary", "false")
         writer.parquet(path, compression="zstd")
         return cls(docs.sparkSession, path)
 

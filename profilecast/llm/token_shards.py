@@ -22,7 +22,7 @@ from profilecast.llm import arrays
 from profilecast.llm.arrays import Texts
 from profilecast.llm.corpus import id_and_text
 from profilecast.llm.wavelet import WaveletMatrix
-from profilecast.sources.storage import Folder, replacing_writer
+from profilecast.sources.storage import Folder
 
 # Gives the list of ids of each text of an Arrow column.
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -62,7 +62,7 @@ class TokenShards:
 
         A shard holds whole documents, about ``shard_bytes`` of text. A null or empty text is just
         the end id. Repeated rows are all stored, equal ids in the order of their texts, and null
-        ids last. Earlier shards at ``path`` are replaced.
+        ids last. A ``path`` that already has shards is refused.
         """
         order = [F.asc_nulls_last("doc_id"), "text"]
         shards = (
@@ -72,14 +72,13 @@ class TokenShards:
             .mapInArrow(partial(_build, encode, end_id, shard_bytes), from_arrow_schema(_SHARD))
         )
         folder = Folder(docs.sparkSession, path)
-        writer = replacing_writer(shards, folder.path("shards")).option("maxRecordsPerFile", 1)
-        writer.option("parquet.enable.dictionary", "false")
+        writer = shards.write.options(maxRecordsPerFile=1, **{"parquet.enable.dictionary": "false"})
         writer.parquet(folder.path("shards"), compression="zstd")
 
         sizes = folder.read("shards", shards.schema).groupBy("part").sum("n_tokens")
         size = F.col("sum(n_tokens)")
         start = F.sum(size).over(Window.orderBy("part")) - size
-        folder.replace("parts", sizes.select("part", start.alias("start")))
+        sizes.select("part", start.alias("start")).write.parquet(folder.path("parts"))
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
