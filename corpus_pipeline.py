@@ -19,10 +19,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the ``documents`` of ``sf_dir``, and return the last one's table.
 
     Each stage is written as Parquet to ``<output_dir>/<stage>``, by default in a new shared folder,
-    and the next one reads it from there.
+    and the next one reads it from there. Earlier output is never overwritten.
     """
     folder = Folder.at(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = folder.replace(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(folder.path(name))
+        docs = folder.read(name)
     return docs
