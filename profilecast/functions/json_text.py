@@ -20,6 +20,12 @@ _LEAF = rf"{_STRING}|-?[0-9]++{_NUMBER_TAIL}|true|false|null|(?={_CLOSE})"
 _ITEM = rf"{_SPACE}(?:{_OPEN}{_SPACE})*+(?:{_LEAF}){_SPACE}(?:{_CLOSE}{_SPACE})*+"
 _TOKENS = rf"\A(?>{_ITEM})(?:[,:](?!{_SPACE}{_CLOSE}){_ITEM})*+\z"
 
+# Spark's parser refuses deeper nesting and longer numbers, which no shorter text can hold.
+_PARSER_LIMIT = 1000
+
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+_LONE_SURROGATE = r"\A\\u[dD][89a-fA-F]..\z"
+
 
 def is_json(text: Column) -> Column:
     """Tell whether ``text`` is exactly one JSON value; false or null if it is not.
@@ -35,6 +41,26 @@ def is_json(text: Column) -> Column:
     )
 
 
+def is_json_of_any_size(text: Column) -> Column:
+    """Like ``is_json``, but without the parser's limits on depth and on the length of a token.
+
+    Long text that the parser refuses is reduced to a letter per string (s) and other value (v).
+    Each closing bracket then folds the array or object before it into one value.
+    """
+    skeleton = F.regexp_replace(text, _STRING, "S")
+    value = rf"-?(?:0|[1-9][0-9]*+){_NUMBER_TAIL}|true|false|null"
+    skeleton = F.translate(F.regexp_replace(skeleton, value, "v"), "S \t\n\r", "s")
+    # The stack is written backwards, so that its top is where a pattern can be anchored.
+    top = r"\A(?:\](?:[sv](?:,[sv])*+)?\[|\x7d(?:[sv]:s(?:,[sv]:s)*+)?\x7b)"
+    folded = F.aggregate(
+        F.split(skeleton, f"(?<={_CLOSE})"),
+        F.lit(""),
+        lambda stack, part: F.regexp_replace(F.concat(F.reverse(part), stack), top, "v"),
+    )
+    is_long = F.length(text) > _PARSER_LIMIT
+    return is_json(text) | (is_long & text.rlike(_TOKENS) & (folded == "v"))
+
+
 def json_string(text: Column) -> Column:
     """Write non-null text as a JSON string with only the necessary escapes."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
@@ -43,16 +69,19 @@ def json_string(text: Column) -> Column:
 def compact_json(text: Column) -> Column:
     """Drop the white space and needless escapes of valid JSON.
 
-    This works on the text, so that numbers keep their spelling and members their order.
+    This works on the text, so that numbers keep their spelling and members their order. The escape
+    of half a surrogate pair is needed, since UTF-8 cannot hold one.
     """
 
-    def rewrite(token: Column) -> Column:
-        decoded = F.try_parse_json(token).cast("string")
-        return F.when(token.contains("\\"), json_string(decoded)).otherwise(token)
+    def rewrite(piece: Column) -> Column:
+        written = json_string(F.try_parse_json(F.format_string('"%s"', piece)).cast("string"))
+        is_needless = piece.rlike(r"\A\\[u/]") & ~piece.rlike(_LONE_SURROGATE)
+        return F.when(is_needless, written.substr(F.lit(2), F.length(written) - 2)).otherwise(piece)
 
-    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|[^"\s]+'), 0)
-    rewritten = F.when(text.contains("\\"), F.transform(tokens, rewrite)).otherwise(tokens)
-    return F.array_join(rewritten, "")
+    dense = F.array_join(F.regexp_extract_all(text, F.lit(rf'{_STRING}|[^"\s]+'), 0), "")
+    pieces = rf"{_SURROGATE_PAIR}|\\u....|\\/|(?:[^\\]+|\\[^u/])++"
+    rewritten = F.transform(F.regexp_extract_all(dense, F.lit(pieces), 0), rewrite)
+    return F.when(text.contains("\\"), F.array_join(rewritten, "")).otherwise(dense)
 
 
 def json_outline(text: Column) -> Column:

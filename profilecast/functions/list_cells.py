@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilecast.functions.json_text import compact_json, is_json, json_string
-from profilecast.functions.text import strip_space
+from profilecast.functions.json_text import compact_json, is_json_of_any_size, json_string
+from profilecast.functions.text import strip_padding
 
 # An array of strings that is already compact JSON, as most cells are. It needs no parsing.
 _PLAIN_ITEM = r'"(?:[^"\\\x00-\x1f]+|\\["\\bfnrt])*+"'
@@ -15,7 +15,7 @@ def list_cell_branch(cell: Column) -> Column:
     """Name the way a cell is read: ``scalar``, ``json``, or ``fallback`` if it needs repair."""
     return (
         F.when(~cell.startswith("["), "scalar")
-        .when(cell.rlike(_PLAIN_LIST) | is_json(cell), "json")
+        .when(cell.rlike(_PLAIN_LIST) | is_json_of_any_size(cell), "json")
         .when(cell.isNotNull(), "fallback")
     )
 
@@ -29,12 +29,12 @@ def list_cell_json(cell: Column) -> Column:
     return (
         F.when(cell.isNull() | (cell == "[]") | cell.rlike(_PLAIN_LIST), cell)
         .when(~cell.startswith("["), json_string(cell))
-        .when(is_json(cell), compact_json(cell))
+        .when(is_json_of_any_size(cell), compact_json(cell))
         .otherwise(_repair(cell))
     )
 
 
 def _repair(cell: Column) -> Column:
     inside = F.btrim(cell, F.lit("[]"))
-    items = F.transform(F.split(inside, ","), lambda item: F.btrim(strip_space(item), F.lit("\"'")))
+    items = F.transform(F.split(inside, ","), lambda x: F.btrim(strip_padding(x), F.lit("\"'")))
     return F.when(inside == "", "[]").otherwise(F.to_json(items))

@@ -27,9 +27,14 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def strip_padding(text: Column | str) -> Column:
+    """Remove surrounding white space and separator characters."""
+    return F.btrim(text, F.lit(WHITE_SPACE + _SEPARATORS))
+
+
 def clean_identifier(text: Column | str) -> Column:
-    """Remove surrounding white space and separator characters; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE + _SEPARATORS)), F.lit(""))
+    """Remove the padding of an id or email; null if nothing is left."""
+    return F.nullif(strip_padding(text), F.lit(""))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -19,7 +19,10 @@ SELECT row_no, attribute, branch, CASE
     WHEN trim(cell, '[]') = '' THEN '[]'
     ELSE to_json(list_transform(
         string_split(trim(cell, '[]'), ','),
-        lambda item: trim(regexp_replace(item, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '"''')
+        lambda item: trim(
+            regexp_replace(item, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+            '"'''
+        )
     ))::VARCHAR
 END AS parsed
 FROM branches

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from profilecast.functions.json_text import is_json, json_outline, property_text
+from profilecast.functions.json_text import (
+    is_json,
+    is_json_of_any_size,
+    json_outline,
+    property_text,
+)
 from profilecast.functions.list_cells import list_cell_branch, list_cell_json
 from profilecast.functions.phones import compose_phone, is_e164, normalize_phone
 from profilecast.functions.text import clean_identifier, compose_dob, parse_flag
@@ -126,6 +131,7 @@ def test_list_cells(apply):
         "[a, b]": ("fallback", '["a","b"]'),
         "['a,b']": ("fallback", '["a","b"]'),
         "[' a ']": ("fallback", '[" a "]'),
+        "[\x1ca\x1f ,\x1d'b']": ("fallback", '["a","b"]'),
         '["a",]': ("fallback", '["a",""]'),
         '["a"b"]': ("fallback", '["a\\"b"]'),
         "[[a],[b]]": ("fallback", '["a]","[b"]'),
@@ -147,6 +153,20 @@ def test_very_long_lists_are_parsed_whole(apply):
     assert set(apply(list_cell_json, [json.dumps(items), compact]).values()) == {compact}
 
 
+def test_valid_lists_stay_intact_beyond_the_limits_of_the_parser(apply):
+    cells = ["[" * 1100 + "]" * 1100, f"[{'9' * 1200}]", f'[{{"{"k" * 60_000}":1}}]']
+    cells += [r'["\ud800"]', r'["a\uDC00\ud83d b","\\ud800"]']
+    assert apply(list_cell_json, cells) == {cell: cell for cell in cells}
+    mixed = r'[ "\ud83d🙂A\/" ]'
+    assert apply(list_cell_json, [mixed]) == {mixed: r'["\ud83d🙂A/"]'}
+
+
+def test_json_beyond_the_limits_of_the_parser_is_checked_as_strictly(apply):
+    texts = [f"[{'9' * 1200},{text}]" for text in mutated_json(3000)]
+    expected = {text: strict_json(text) is not BROKEN for text in texts}
+    assert apply(lambda text: is_json_of_any_size(text).eqNullSafe(True), texts) == expected
+
+
 def test_hostile_text_never_fails_a_job(apply):
     values = ["[" * 5000 + "]" * 5000, "9" * 5000, "1e999999", '"' + "\\" * 99_999, " " * 200_000]
     values += [json.dumps(text) for text in (chr(0xD800), chr(0xD800) + "a", chr(0xDC00), "\0")]
