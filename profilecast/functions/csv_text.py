@@ -1,18 +1,21 @@
 """CSV text held in a column.
 
-The dialect is RFC 4180 with LF or CRLF, relaxed as spreadsheets relax it: a quote inside an
-unquoted cell is literal, and text after a closing quote joins the cell. ``from_csv`` cannot
-serve, since it takes one record and a fixed schema. All repeated groups below are possessive, so
-matching takes linear time and no stack on text of any length.
+The dialect is RFC 4180, relaxed as spreadsheets relax it: LF, CRLF and a lone CR each end a record,
+a quote inside an unquoted cell is literal, and text after a closing quote joins the cell.
+``from_csv`` cannot serve, since it takes one record and a fixed schema. All repeated groups below
+are possessive, so matching takes linear time and no stack on text of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'(?:"(?:[^"]+|"")*+"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
-_LINE_END = r"(?=\r?\n|\z)"
-_RECORD = rf"{_CELL}(?:,{_CELL})*+{_LINE_END}"
-_BEFORE_RECORD = r"(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\z)"
+_CELL = r'(?:"(?:[^"]+|"")*+"|(?!"))[^,\r\n]*+'
+_LINE_END = r"(?=[\r\n]|\z)"
+_BEFORE_RECORD = r"(?:\A\x{FEFF})?+[\r\n]*+(?!\z)"
+
+# The cells of one record, in a syntax that Java and Python share.
+RECORD_PATTERN = rf"{_CELL}(?:,{_CELL})*+"
+_RECORD = RECORD_PATTERN + _LINE_END
 
 
 def first_record(content: Column) -> Column:
@@ -37,13 +40,22 @@ def starts_with_record(text: Column) -> Column:
     return text.rlike(rf"\A{_RECORD}")
 
 
+def fits_width(record: Column, max_cells: int) -> Column:
+    """Tell whether one record has at most ``max_cells`` cells."""
+    return record.rlike(rf"\A{_CELL}(?:,{_CELL}){{0,{max_cells - 1}}}+\z")
+
+
 def split_cells(record: Column) -> Column:
     """Return the values of the cells of one record."""
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.transform(cells, _unquote)
+    return F.transform(raw_cells(record), unquote)
+
+
+def raw_cells(record: Column) -> Column:
+    """Return the cells of one record as they are written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
 
 
-def _unquote(cell: Column) -> Column:
+def unquote(cell: Column) -> Column:
     """Remove the quotes that enclose a cell, and make doubled ones single."""
     value = F.regexp_replace(cell, r'(?s)\A"|"("|.*+)', "$1")
     return F.when(cell.startswith('"'), value).otherwise(cell)

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from profilecast.functions import csv_text
 from profilecast.sources.csv_ranges import UnreadableCsv, read_records
 from profilecast.sources.schemas import PROFILE_COLUMNS
-from profilecast.sources.storage import mean_file_bytes, path_exists, replacing_writer
+from profilecast.sources.storage import replacing_writer
 
 # Cells that spreadsheets and data tools write for "no value". They are matched exactly.
 MISSING_WORDS = (
@@ -38,9 +37,6 @@ MISSING_WORDS = (
     "null",
 )
 
-# Above this mean size, even the files of an export are too large for one task each.
-_WHOLE_FILE_BYTES = 512 * 2**20
-
 
 def object_uri(bucket: str, key: str, scheme: str = "s3a") -> str:
     """Address an object in a bucket. Credentials come from Spark's file-system settings."""
@@ -91,95 +87,42 @@ def read_contact_csv(
     uri: str,
     order_column: str | None = None,
     missing: Sequence[str] = MISSING_WORDS,
-    in_ranges: bool | None = None,
 ) -> DataFrame:
     """Read the cells of a CSV file or folder, finding columns by their exact header name.
 
-    ``row_no`` is taken from ``order_column``, which must hold a different integer in every row.
-    Without one it is unique and rises through each file.
-
-    A finished export of Spark's is sound and already cut into parts, so it is read one task per
-    file. Anything else is read ``in_ranges``: by many tasks per file, with the line number as
-    ``row_no``, and checked for its encoding, unclosed quotes and records wider than the header.
+    ``uri`` is taken literally, not as a pattern. ``row_no`` counts the records from 1, through the
+    files in name order, or comes from ``order_column``, which must hold a different integer in
+    every row. Every file is read by many tasks if it is large.
 
-    A source that is absent, has no header or fails a check raises, at the latest on the first
-    action. So does a folder whose files have different headers.
+    A source that is absent, has no header, is not UTF-8, leaves a quote open or has a record wider
+    than its header raises, at the latest on the first action. So does a folder whose files have
+    different headers.
     """
-    header_text, line_ending = _read_header(spark, uri)
+    header_text, records = read_records(spark, uri)
     header = next(csv.reader([header_text]))
     if order_column is not None and order_column not in header:
         raise UnreadableCsv(f"{uri} has no column {order_column!r}")
-    if in_ranges is None:
-        is_export = path_exists(spark, f"{uri}/_SUCCESS")
-        in_ranges = not is_export or mean_file_bytes(spark, uri) > _WHOLE_FILE_BYTES
-
-    if in_ranges:
-        rows = _read_in_ranges(spark, uri, header_text, len(header))
-    else:
-        rows = _read_whole_files(spark, uri, header, line_ending)
-    rows = rows.toDF("row_no", *(f"cell{place}" for place in range(len(header))))
-    if order_column is not None:
-        given = F.col(f"cell{header.index(order_column)}").try_cast("bigint")
-        absent = F.raise_error(f"{order_column} must hold an integer in every row")
-        rows = rows.withColumn("row_no", F.coalesce(given, absent))
-    named = [f"cell{header.index(name)} AS {name}" for name in PROFILE_COLUMNS if name in header]
-    return known_cells(rows.selectExpr("row_no", *named), missing)
-
 
-def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
-    """Return the header line and its ending."""
-    lines = spark.read.text(uri, lineSep="\n")
-    first = lines.where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r')").first()
-    if first is None:
-        raise UnreadableCsv(f"{uri} has no header")
-    return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
-
-
-def _read_whole_files(
-    spark: SparkSession, uri: str, header: list[str], line_ending: str
-) -> DataFrame:
-    names = _distinct(header)
-    rows = spark.read.csv(
-        uri,
-        StructType([StructField(name, StringType()) for name in names]),
-        header=True,
-        enforceSchema=names != header,
-        multiLine=True,
-        escape='"',
-        # Without these two, Spark drops NUL characters and rewrites line breaks in quoted cells.
-        charToEscapeQuoteEscaping='"',
-        lineSep=line_ending,
-    )
-    return rows.selectExpr("monotonically_increasing_id() + 1", "*")
-
-
-def _read_in_ranges(spark: SparkSession, uri: str, header_text: str, width: int) -> DataFrame:
     def fail(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"%s has {problem} in line %d", "file", "line_no"))
+        return F.raise_error(F.format_string(f"%s has {problem} at row %d", "file", "row_no"))
 
     record, is_header = F.col("record"), F.col("is_header")
     is_data = (
         F.when(~F.is_valid_utf8(record), fail("text that is not UTF-8"))
         .when(is_header & (record != header_text), fail("another header"))
+        .when(~csv_text.fits_width(record, len(header)), fail("more cells than the header"))
         .otherwise(~is_header)
     )
-    checked = F.when(F.size("cells") > width, fail("more cells than the header"))
-    return (
-        read_records(spark, uri)
-        .where(is_data)
-        .withColumn("cells", csv_text.split_cells(record))
-        .withColumn("cells", checked.otherwise(F.col("cells")))
-        .selectExpr("line_no", *(f"get(cells, {place})" for place in range(width)))
-    )
+    rows = records.where(is_data).withColumn("cells", csv_text.raw_cells(record))
 
+    def cell(name: str) -> Column:
+        return csv_text.unquote(F.get("cells", header.index(name)))
 
-def _distinct(header: list[str]) -> list[str]:
-    """Rename the columns that Spark would refuse: those without a name, or with one twice."""
-    lowered = [name.lower() for name in header]
-    return [
-        name if name and lowered.index(name.lower()) == place else f"_unnamed{place}"
-        for place, name in enumerate(header)
-    ]
+    if order_column is not None:
+        absent = F.raise_error(f"{order_column} must hold an integer in every row")
+        rows = rows.withColumn("row_no", F.coalesce(cell(order_column).try_cast("bigint"), absent))
+    named = [cell(name).alias(name) for name in PROFILE_COLUMNS if name in header]
+    return known_cells(rows.select("row_no", *named), missing)
 
 
 def _sql_string(text: str) -> str:

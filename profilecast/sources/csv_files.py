@@ -1,25 +1,41 @@
 """Many small contact CSVs, each with a header of its own, held as ``(file_key, content)`` rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from profilecast.functions import csv_text
 from profilecast.sources.contact_csv import known_cells
 from profilecast.sources.schemas import PROFILE_COLUMNS
+from profilecast.sources.storage import list_files, literal_path
 
 # Records of one file that stay together when files are spread over tasks.
 _RECORDS_PER_SLICE = 1024
 
 
-def load_files(spark: SparkSession, uri: str, as_stream: bool = False) -> DataFrame:
-    """Load, or watch for, the files below a folder or bucket prefix as ``(file_key, content)``.
+def load_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Load every file below a folder or bucket prefix as ``(file_key, content)``."""
+    return _contents(spark.read, uri).union(passed_over_files(spark, uri))
 
-    Spark passes over files of no bytes.
-    """
-    reader = spark.readStream if as_stream else spark.read
+
+def watch_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Stream the files that arrive below ``uri``, except for the ``passed_over_files``."""
+    return _contents(spark.readStream, uri)
+
+
+def passed_over_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Return the files that Spark's readers skip: empty ones, and hidden ones with null content."""
+    files = [file for file in list_files(spark, uri) if file.is_hidden or not file.size]
+    keys, contents = [file.path for file in files], [None if file.size else "" for file in files]
+    columns = {"file_key": pa.array(keys, pa.string()), "content": pa.array(contents, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _contents(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = reader.load(uri, format="binaryFile", schema=schema, recursiveFileLookup=True)
-    return files.selectExpr("path AS file_key", "string(content) AS content")
+    files = reader.load(literal_path(uri), "binaryFile", schema, recursiveFileLookup=True)
+    return files.where("length > 0").selectExpr("path AS file_key", "string(content) AS content")
 
 
 def open_files(files: DataFrame) -> DataFrame:
@@ -31,7 +47,8 @@ def open_files(files: DataFrame) -> DataFrame:
     content, last = F.col("content"), F.expr("try_element_at(lines, -1)")
     last_cells = csv_text.split_cells(csv_text.first_record(last))
     problem = (
-        F.when(~F.is_valid_utf8(content), "not UTF-8")
+        F.when(content.isNull(), "its name hides it from Spark")
+        .when(~F.is_valid_utf8(content), "not UTF-8")
         .when(last.isNull(), "no header")
         .when(~csv_text.starts_with_record(last), "a quoted cell never closes")
         .when(F.size(last_cells) > F.size("header"), "a record has more cells than the header")

@@ -1,130 +1,203 @@
 """Reading one large CSV with many tasks, although its cells may hold line breaks.
 
 Spark reads such a file in a single task, because a task that starts in the middle cannot know
-whether it is inside a quoted cell. Here the file is read as plain lines, in byte ranges. Each line
-is summed up by two flags: whether a quote is open at its end if none was at its start
-(``from_outside``), and if one was (``from_inside``). Chaining these flags within each range, and
-then over the ranges, settles every line. Only the lines of multi-line records are grouped.
+whether it is inside a quoted cell. Here the file is scanned as plain lines, in byte ranges. A first
+scan sums each range up for both cases: how many records start in it, and whether a quote is open
+at its end. Chaining these summaries settles every range, and a second scan cuts and numbers the
+records where they lie. Only the parts of records that cross a range are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from profilecast.functions.csv_text import starts_with_record
-from profilecast.sources.storage import materialize
-
-_RANGE = ["file", "range_start"]
-_IS_FILLED = r"text NOT IN ('', '\r')"
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from profilecast.functions.csv_text import RECORD_PATTERN
+from profilecast.sources.storage import list_files, literal_path, read_bytes
+
+# A closed record, or else all that follows a record's start if one of its quotes stays open.
+_PIECE = re.compile(rf"[\r\n]*+(?:({RECORD_PATTERN})[\r\n]|(.+)|\Z)".encode(), re.DOTALL)
+_PIECES = pa.schema(
+    {
+        "file": pa.string(),
+        "row_no": pa.int64(),
+        "is_header": pa.bool_(),
+        "text": pa.binary(),
+        # The start of the range, for a part of a record that crosses ranges; else null.
+        "part_at": pa.int64(),
+    }
+)
+_SNIFFED_BYTES = 1 << 16
 
 
 class UnreadableCsv(ValueError):
     """The source exists but is not a CSV that can be trusted."""
 
 
-def read_records(spark: SparkSession, uri: str) -> DataFrame:
-    """Return ``(file, line_no, is_header, record)`` for every record of the files at ``uri``.
-
-    ``line_no`` is that of the record's first line, counted from 1 through the files in name
-    order. Empty lines are skipped. Raises ``UnreadableCsv`` if a quoted cell never closes.
-    """
-    lines = materialize(_scan_lines(spark, uri), "csv-lines")
-    ranges = materialize(_settle_ranges(lines), "csv-ranges")
-    if broken := ranges.where("ends_file_open").first():
-        raise UnreadableCsv(f"a quoted cell never closes in {broken.file}")
-
-    settled = lines.join(ranges, _RANGE, "left").selectExpr(
-        *_RANGE,
-        "text",
-        "lines_before + place AS line_no",
-        "lines_before + place = header_line AS is_header",
-        "if(starts_open, before_from_inside, before_from_outside) AS continues",
-        "if(starts_open, from_inside, from_outside) AS goes_on",
-    )
-    joined = _join_fragments(settled.where("continues OR goes_on"))
-    whole = settled.where("NOT (continues OR goes_on)").select(joined.columns)
-    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return whole.union(joined).where(_IS_FILLED).selectExpr("file", "line_no", "is_header", record)
+class _Range(NamedTuple):
+    """How a byte range starts, and what it must hold."""
 
+    is_open: bool
+    records_before: int
+    rows_in_earlier_files: int
+    n_records: int
 
-def _scan_lines(spark: SparkSession, uri: str) -> DataFrame:
-    """Number the lines of each range, with the flags from its start to before and after each."""
-    text, in_range = F.col("text"), Window.partitionBy(_RANGE).orderBy("read_order")
-    lines = spark.read.text(uri, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS range_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS text",
-    )
-    flags = {
-        "from_outside": ~starts_with_record(text),
-        "from_inside": ~starts_with_record(F.concat(F.lit('"'), text)),
-    }
-    return (
-        _chain(lines.withColumns(flags), in_range)
-        .withColumn("place", F.row_number().over(in_range))
-        .withColumn("before_from_outside", F.lag("from_outside", default=False).over(in_range))
-        .withColumn("before_from_inside", F.lag("from_inside", default=True).over(in_range))
-        .drop("read_order")
-    )
 
+def read_records(spark: SparkSession, uri: str) -> tuple[str, DataFrame]:
+    """Return the first header, and ``(file, row_no, is_header, record)`` of every record.
 
-def _settle_ranges(lines: DataFrame) -> DataFrame:
-    """Work out how each range starts. There is one row per input split, not per line."""
-    in_file = Window.partitionBy("file").orderBy("range_start")
-    ranges = lines.groupBy(_RANGE).agg(
-        F.expr("max_by(from_outside, place) AS from_outside"),
-        F.expr("max_by(from_inside, place) AS from_inside"),
-        F.expr("count(*) AS n_lines"),
-        F.expr(f"min(place) FILTER (WHERE {_IS_FILLED}) AS first_filled"),
-    )
-    lines_so_far = F.sum("n_lines").over(Window.orderBy(*_RANGE))
-    return (
-        _chain(ranges, in_file)
-        .withColumn("lines_before", lines_so_far - F.col("n_lines"))
-        .select(
-            *_RANGE,
-            "lines_before",
-            F.lag("from_outside", default=False).over(in_file).alias("starts_open"),
-            F.min(F.expr("lines_before + first_filled")).over(in_file).alias("header_line"),
-            (F.col("from_outside") & F.lead("file").over(in_file).isNull()).alias("ends_file_open"),
-        )
-    )
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each row's two flags by those of all rows up to and including it.
-
-    A row either forces the state, flips it or keeps it. So the state after a row is the last one
-    that was forced, or else the initial one, flipped once for each flipping row since.
+    ``row_no`` counts the data records from 1, through the files in name order. Empty lines are
+    skipped. Raises ``UnreadableCsv`` if there is no header, if a quoted cell never closes, or if
+    Spark would pass over a file.
     """
-    forced = F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)")
-    return (
-        steps.withColumn("flips", F.count_if(F.expr("from_outside > from_inside")).over(order))
-        .withColumn("forced", F.last(forced, ignorenulls=True).over(order))
-        .withColumn("from_outside", F.expr("pmod(nvl(forced, 0) + flips, 2) = 1"))
-        .withColumn("from_inside", F.expr("pmod(nvl(forced, 1) + flips, 2) = 1"))
-        .drop("flips", "forced")
+    files = [file for file in list_files(spark, uri) if file.size]
+    head = read_bytes(spark, files[0].path, _SNIFFED_BYTES) if files else b""
+    # Any line end serves to divide a file, provided that the file has it.
+    separator = b"\r" if b"\r" in head and b"\n" not in head else b"\n"
+    lines = spark.read.text(literal_path(uri), lineSep=separator.decode(), recursiveFileLookup=True)
+    if hidden := [file.path for file in files if file.is_hidden]:
+        raise UnreadableCsv(f"Spark cannot open {hidden[0]}; rename it")
+    lines = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "binary(value) AS line",
     )
 
-
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """Put together the lines of each record, which may have begun in an earlier range."""
-    opening = F.expr("if(continues, NULL, line_no)")
-    in_file = Window.partitionBy("file").orderBy("range_start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        fragments.groupBy(_RANGE)
-        .agg(F.max(opening).alias("last_opening"))
-        .select(*_RANGE, F.max("last_opening").over(earlier).alias("carried"))
-    )
-    in_range = F.max(opening).over(Window.partitionBy(_RANGE).orderBy("line_no"))
-    return (
-        fragments.join(carried, _RANGE, "left")
-        .withColumn("first_line", F.coalesce(in_range, "carried"))
-        .groupBy("file", "first_line")
-        .agg(
-            F.expr("bool_or(is_header) AS is_header"),
-            F.expr(r"array_join(sort_array(collect_list((line_no, text))).text, '\n') AS text"),
-        )
-        .withColumnRenamed("first_line", "line_no")
+    summaries = lines.mapInArrow(
+        partial(_sum_up, separator),
+        "file STRING, start BIGINT, n_records ARRAY<BIGINT>, ends_open ARRAY<BOOLEAN>",
     )
+    # One short row per input split, of which Spark's own plan holds as many.
+    ranges = _settle(sorted(summaries.collect()))
+    first_file = next((file for (file, _), known in ranges.items() if known.n_records), None)
+    if first_file is None:
+        raise UnreadableCsv(f"{uri} has no header")
+
+    cut = partial(_cut_ranges, separator, spark.sparkContext.broadcast(_as_tuples(ranges)))
+    pieces = lines.mapInArrow(cut, from_arrow_schema(_PIECES))
+    key = ["file", "row_no", "is_header"]
+    records = pieces.where("part_at IS NULL").selectExpr(*key, "string(text) AS record")
+    if any(known.is_open for known in ranges.values()):
+        parts = "sort_array(collect_list(struct(part_at, string(text) AS text))).text"
+        crossing = pieces.where("part_at IS NOT NULL").groupBy(key)
+        records = records.union(crossing.agg(F.expr(f"array_join({parts}, '')")))
+    return _first_record(lines.where(F.col("file") == first_file), separator), records
+
+
+def _settle(summaries: list[Row]) -> dict[tuple[str, int], _Range]:
+    ranges, rows = {}, 0
+    for file, own in groupby(summaries, attrgetter("file")):
+        is_open, records = False, 0
+        for summary in own:
+            n_records = summary.n_records[is_open]
+            ranges[file, summary.start] = _Range(is_open, records, rows, n_records)
+            is_open, records = summary.ends_open[is_open], records + n_records
+        if is_open:
+            raise UnreadableCsv(f"a quoted cell never closes in {file}")
+        rows += max(records - 1, 0)
+    return ranges
+
+
+def _as_tuples(ranges: dict) -> dict:
+    """A broadcast value must not need this package to be unpickled."""
+    return {place: tuple(known) for place, known in ranges.items()}
+
+
+def _first_record(lines: DataFrame, separator: bytes) -> str:
+    count = 2
+    while True:
+        taken = lines.take(count)
+        pieces, is_open = _cut(b"".join(row.line + separator for row in taken), is_open=False)
+        if len(pieces) > is_open:
+            return pieces[0].decode(errors="replace")
+        if len(taken) < count:
+            raise UnreadableCsv("the source changed while it was being read")
+        count *= 4
+
+
+def _cut(text: bytes, is_open: bool) -> tuple[list[bytes], bool]:
+    """Cut whole lines into records, and tell whether the last of them is unfinished.
+
+    If a quote ``is_open`` before the text, the first piece continues an earlier record.
+    """
+    found = _PIECE.findall(b'"' * is_open + text)
+    pieces = [closed or unclosed for closed, unclosed in found if closed or unclosed]
+    if is_open:
+        pieces[0] = pieces[0][1:]
+    return pieces, any(unclosed for _, unclosed in found[-2:])
+
+
+def _texts_by_range(
+    separator: bytes, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[tuple[str, int], Iterator[bytes]]]:
+    """Yield each range with its text, in portions of whole lines."""
+
+    def portions() -> Iterator[tuple[tuple[str, int], bytes]]:
+        for batch in batches:
+            file, start, line = batch.columns
+            changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(start[1:], start[:-1]))
+            ends = [place + 1 for place in pc.indices_nonzero(changes).to_pylist()] + [len(batch)]
+            for first, end in zip([0, *ends], ends):
+                text = separator.join([*line[first:end].to_numpy(zero_copy_only=False), b""])
+                yield (file[first].as_py(), start[first].as_py()), text
+
+    for place, own in groupby(portions(), itemgetter(0)):
+        yield place, map(itemgetter(1), own)
+
+
+def _sum_up(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield a row per range. Its arrays hold the outcomes for a start outside and inside quotes."""
+    for (file, start), texts in _texts_by_range(separator, batches):
+        n_records, is_open = [0, 0], [False, True]
+        for text in texts:
+            outcomes = {state: _cut(text, state) for state in set(is_open)}
+            for case, state in enumerate(is_open):
+                pieces, is_open[case] = outcomes[state]
+                n_records[case] += len(pieces) - state
+        summary = {"file": file, "start": start, "n_records": n_records, "ends_open": is_open}
+        yield pa.RecordBatch.from_pylist([summary])
+
+
+def _cut_ranges(
+    separator: bytes, ranges: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (file, start), texts in _texts_by_range(separator, batches):
+        known = _Range(*ranges.value.get((file, start), (False, 0, 0, -1)))
+        number = known.records_before - known.is_open
+        for pieces, is_part in _whole_records(texts, known.is_open):
+            numbers = range(number, number + len(pieces))
+            columns = [
+                [file] * len(pieces),
+                [known.rows_in_earlier_files + own for own in numbers],
+                [own == 0 for own in numbers],
+                pieces,
+                [start if is_part or own < known.records_before else None for own in numbers],
+            ]
+            yield pa.record_batch(columns, schema=_PIECES)
+            number += len(pieces)
+        if number != known.records_before + known.n_records:
+            raise UnreadableCsv(f"{file}, or Spark's division of it, changed between two scans")
+
+
+def _whole_records(texts: Iterable[bytes], is_open: bool) -> Iterator[tuple[list[bytes], bool]]:
+    """Yield lists of the records that end in a range, and last, marked, the one that does not."""
+    unfinished = []
+    for text in texts:
+        was_open = is_open
+        pieces, is_open = _cut(text, was_open)
+        last = [pieces.pop()] if is_open else []
+        if was_open and pieces:
+            pieces[0], unfinished = b"".join([*unfinished, pieces[0]]), []
+        unfinished += last
+        yield pieces, False
+    if is_open:
+        yield [b"".join(unfinished)], True

@@ -57,8 +57,12 @@ SCHEMAS = {
     "override_users": "user_id STRING",
     "upload_rows": "row_no BIGINT, " + ", ".join(f"{name} STRING" for name in PROFILE_COLUMNS),
     "upload_files": "file_key STRING, uploaded_at TIMESTAMP_NTZ, content STRING",
+    "upload_object": "piece_no BIGINT, content STRING",
 }
 
+# The tables that the profile is built from.
+PROFILE_INPUTS = tuple(name for name in SCHEMAS if not name.startswith("upload_"))
+
 EVENT_LOGS = ("events_a", "events_b")
 
 # The table of applications of each business line.

@@ -6,7 +6,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,20 @@ from pyspark.sql.types import StructType
 _WRITTEN_BY_SPARK = re.compile(
     r"part-.*|\w+=.*|\..*\.crc|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*"
 )
+# Markers and checksums, which hold no data; and the names that Spark's readers pass over.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
+
+# Where a session on one machine remembers its scratch folder, if no shared one is configured.
+_LOCAL_SCRATCH_SETTING = "spark.profilecast.localScratchDir"
+
+
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+    # Whether Spark's readers pass over it, for its name or that of a folder on the way to it.
+    is_hidden: bool
 
 
 @dataclass(frozen=True)
@@ -109,11 +125,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """Return the mean size of the files at or below ``path``."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Return the absolute address of ``path``, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters of a path that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """Return all files at or below ``path`` but markers, in name order; none if it is absent."""
+    file_system, location = _locate(spark, path)
+    files, folders = [], [(location, False)] if file_system.exists(location) else []
+    while folders:
+        folder, in_hidden = folders.pop()
+        for entry in file_system.listStatus(folder):
+            full_name = entry.getPath().toString()
+            name = full_name.rpartition("/")[2]
+            is_hidden = in_hidden or bool(_HIDDEN.fullmatch(name))
+            if entry.isDirectory():
+                folders.append((entry.getPath(), is_hidden))
+            elif not _MARKER.fullmatch(name):
+                size, modified = entry.getLen(), entry.getModificationTime()
+                files.append(StoredFile(full_name, size, modified, is_hidden))
+    return sorted(files)
+
+
+def read_bytes(spark: SparkSession, path: str, at_most: int = 1 << 20) -> bytes:
+    """Return the first bytes of one file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(at_most))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(content))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -145,5 +196,6 @@ def _shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_SCRATCH_SETTING, None):
+        spark.conf.set(_LOCAL_SCRATCH_SETTING, tempfile.mkdtemp(prefix="run-"))
+    return spark.conf.get(_LOCAL_SCRATCH_SETTING)

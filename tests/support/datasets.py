@@ -163,4 +163,5 @@ def awkward_rows(seed):
             for row_no in chance.sample(range(-500, 1500), 800)
         ],
         "upload_files": [(f"f{i}.csv", TIMES[-1], content) for i, content in enumerate(files)],
+        "upload_object": [(i, files[3][i : i + 997]) for i in range(0, len(files[3]), 997)][::-1],
     }

@@ -43,6 +43,7 @@ def assert_matches_sql(result, data_dir, statement):
 
 def parse_csv(content):
     """Return the header and records of a CSV by Python's reader, or None if it is unreadable."""
+    csv.field_size_limit(max(csv.field_size_limit(), 2 * len(content)))
     text = content.removeprefix("\N{BYTE ORDER MARK}") + "\nend of file"
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     closed = records.pop() == ["end of file"]

@@ -14,17 +14,25 @@ from profilecast.sources.contact_csv import (
     write_contact_csv,
 )
 from profilecast.sources.csv_files import file_cells, load_files, open_files
+from profilecast.sources.csv_ranges import UnreadableCsv
 from profilecast.sources.schemas import PROFILE_COLUMNS
 from profilecast.uploads.queries import read_csv_files
 from tests.support.expected import bag, known_values, parse_csv, parsed_files
 
-both_readers = pytest.mark.parametrize("in_ranges", [False, True])
+
+@pytest.fixture(params=["128m", "16"], ids=["one range", "many ranges"])
+def any_ranges(request, settings):
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
 
 
 def random_text(chance, pieces, longest):
     return "".join(chance.choices(pieces, k=chance.randrange(longest)))
 
 
+def quoted(cell):
+    return '"' + cell.replace('"', '""') + '"'
+
+
 def cells_of(header, record):
     return [None if cell in MISSING_WORDS else cell for cell in known_values(header, record)]
 
@@ -38,8 +46,9 @@ def expected_cells(files):
     ]
 
 
-@both_readers
-def test_any_cell_survives_a_write_and_a_read(spark, tmp_path, in_ranges):
+@pytest.mark.parametrize("range_bytes", ["128m", "3k"])
+def test_any_cell_survives_a_write_and_a_read(spark, tmp_path, settings, range_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": range_bytes})
     chance = random.Random(2)
     pieces = [*'",\n\r\\ \t#0a🙂\x00', "\r\n", "NA", "\N{BYTE ORDER MARK}"]
     texts = [random_text(chance, pieces, 6) for _ in range(3000)]
@@ -47,7 +56,7 @@ def test_any_cell_survives_a_write_and_a_read(spark, tmp_path, in_ranges):
     frame = spark.createDataFrame(rows, "email string, row_no bigint, first_name string")
     write_contact_csv(frame, str(tmp_path))
 
-    read = read_contact_csv(spark, str(tmp_path), "row_no", missing=[""], in_ranges=in_ranges)
+    read = read_contact_csv(spark, str(tmp_path), "row_no", missing=[""])
     expected = [(a or None, i, b or None) for a, i, b in rows]
     assert bag(read.select(frame.columns).collect()) == bag(expected)
     by_python = []
@@ -59,12 +68,11 @@ def test_any_cell_survives_a_write_and_a_read(spark, tmp_path, in_ranges):
     assert bag(by_python) == bag(rows)
 
 
-@both_readers
-def test_columns_are_found_by_exact_name(spark, tmp_path, in_ranges):
+def test_columns_are_found_by_exact_name(spark, tmp_path, any_ranges):
     path = tmp_path / "contacts.csv"
     text = 'phone,Email,email,,email,a.b\r\n007,x,"a\r\nb",,y,z\r\n\r\nNA,x,Null\r\n'
     path.write_bytes(text.encode("utf-8-sig"))
-    cells = read_contact_csv(spark, object_uri("", str(path), "file"), in_ranges=in_ranges)
+    cells = read_contact_csv(spark, object_uri("", str(path), "file"))
     assert cells.columns == ["row_no", *PROFILE_COLUMNS]
     rows = cells.orderBy("row_no").select("phone", "email", "external_id").collect()
     assert rows == [("007", "a\r\nb", None), (None, "Null", None)]
@@ -72,7 +80,7 @@ def test_columns_are_found_by_exact_name(spark, tmp_path, in_ranges):
 
 def test_one_file_is_read_in_many_ranges_whatever_its_quoting(spark, tmp_path, settings):
     chance = random.Random(4)
-    pieces = [*'""",,\n\nab', "\r\n"]
+    pieces = [*'""",,\n\n\rab', "\r\n"]
     head = "email,phone,first_name\n"
     attempts = (random_text(chance, pieces, 14) + "\n" for _ in range(4000))
     parts = [part for part in attempts if parse_csv(head + part)]
@@ -87,11 +95,51 @@ def test_one_file_is_read_in_many_ranges_whatever_its_quoting(spark, tmp_path, s
     assert [list(row[1:]) for row in found] == [cells_of(header, record) for record in records]
 
 
-def test_rows_are_numbered_by_line_through_the_files_in_name_order(spark, tmp_path):
+def test_rows_are_numbered_through_the_files_in_name_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text('email\n"two\nlines"\nb\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\nemail\nc"))
     rows = read_contact_csv(spark, str(tmp_path)).select("row_no", "email").collect()
-    assert sorted(rows) == [(2, "two\nlines"), (4, "b"), (7, "c")]
+    assert sorted(rows) == [(1, "two\nlines"), (2, "b"), (3, "c")]
+
+
+def test_a_cell_may_span_the_arrow_batches_of_a_range(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    cells = ["a", '\n\n"\n\n,\n\n', "b\n", "c\n\n\nd"]
+    (tmp_path / "a.csv").write_text("email\n" + "\n".join(quoted(cell) for cell in cells))
+    rows = read_contact_csv(spark, str(tmp_path)).select("row_no", "email").collect()
+    assert sorted(rows) == list(enumerate(cells, start=1))
+
+
+def test_a_larger_later_part_of_an_export_stays_later(spark, tmp_path, any_ranges):
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "part-0.csv").write_text("email\nold\n")
+    (tmp_path / "part-1.csv").write_text("email\nthe newer and longer value\n")
+    rows = read_contact_csv(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert [row.email for row in rows] == ["old", "the newer and longer value"]
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("users[1]{a,b}*?.csv", 'phone,email\n1,"a\rb"\n2,c'),
+        ("with space%20.csv", 'phone,email\r1,"a\rb"\r\r2,c\r'),
+        ("header.csv", '\n\n\n"a\nlong\r\nname\nof a column",email\n1,"a\rb"\r2,c\r\n'),
+    ],
+)
+def test_unusual_names_headers_and_line_ends_are_read(spark, tmp_path, any_ranges, name, text):
+    (tmp_path / name).write_bytes(text.encode())
+    rows = read_contact_csv(spark, str(tmp_path / name)).select("row_no", "email").collect()
+    assert sorted(rows) == [(1, "a\rb"), (2, "c")]
+
+
+def test_only_records_that_cross_a_range_are_shuffled(spark, tmp_path, settings, capsys):
+    (tmp_path / "a.csv").write_text('email\n"a\n\n\n\n\n\n\n\nb"\nc\n')
+    read_contact_csv(spark, str(tmp_path)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    settings({"spark.sql.files.maxPartitionBytes": "12"})
+    read_contact_csv(spark, str(tmp_path)).explain()
+    _, shuffled = capsys.readouterr().out.split("Exchange")
+    assert "isnotnull(part_at" in shuffled
 
 
 @pytest.mark.parametrize(
@@ -99,18 +147,29 @@ def test_rows_are_numbered_by_line_through_the_files_in_name_order(spark, tmp_pa
     [
         (["\n"], "no header"),
         (['email\n"open\nb\n'], "never closes"),
-        (["email\na\nb,c\n"], "more cells than the header in line 3"),
+        (["email\na\nb,c\n"], "more cells than the header at row 2"),
+        (['business,is_marketing\n"[\\"hh\\",\\"kdt\\"]",false\n'], "more cells than the header"),
         (["email\n한\n"], "not UTF-8"),
         (["email,phone\na,1\n", "phone,email\n2,b\n"], "another header"),
     ],
 )
-def test_an_unsound_source_raises(spark, tmp_path, files, problem):
+@pytest.mark.parametrize("is_export", [False, True])
+def test_an_unsound_source_raises(spark, tmp_path, any_ranges, files, problem, is_export):
+    if is_export:
+        (tmp_path / "_SUCCESS").touch()
     for number, content in enumerate(files):
-        (tmp_path / f"{number}.csv").write_text(content, encoding="cp949")
+        (tmp_path / f"part-{number}.csv").write_text(content, encoding="cp949")
     with pytest.raises(Exception, match=problem):
         read_contact_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_file_that_spark_would_skip_raises(spark, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("email\na\n")
+    with pytest.raises(UnreadableCsv, match="_b.csv"):
+        read_contact_csv(spark, str(tmp_path))
+
+
 def test_a_row_without_its_order_is_not_dropped_silently(spark, tmp_path):
     write_contact_csv(spark.sql("VALUES (1, 'a'), (NULL, 'b') AS t(place, email)"), str(tmp_path))
     with pytest.raises(Exception, match="integer in every row"):
@@ -134,7 +193,7 @@ def test_object_addresses():
 
 def test_random_files_are_parsed_as_python_does(spark):
     chance = random.Random(6)
-    pieces = [*'""",,\n\n a', "\r\n", "email", "NA"]
+    pieces = [*'""",,\n\n\r a', "\r\n", "email", "NA"]
     heads = ["", "email,phone\n", '\N{BYTE ORDER MARK}\r\n"phone",x,email,phone\r\n']
     files = {str(i): chance.choice(heads) + random_text(chance, pieces, 12) for i in range(4000)}
     parsed = {key: parse_csv(content) for key, content in files.items()}
