@@ -18,12 +18,16 @@ class KeyedTable:
     the table. After ``max_change_sets`` upserts the next one writes a new snapshot. Folders older
     than the newest snapshot are no longer read and may be expired. Null is a key like any other.
     There must be only one writer at a time.
+
+    Of the rows of a key the newest counts, or with ``least`` the one for which that expression is
+    smallest. An upsert can then offer rows without reading the table to see if they are better.
     """
 
     folder: Folder
     name: str
     keys: Sequence[str]
     max_change_sets: int = 16
+    least: str | None = None
 
     def latest_version(self) -> int | None:
         """Return the number of the last complete upsert, or None before the first."""
@@ -49,7 +53,7 @@ class KeyedTable:
         if not parts:
             kind = "snapshot"
         elif len(parts) > self.max_change_sets:
-            kind, rows = "snapshot", self._overlay(self._resolve(parts), rows)
+            kind, rows = "snapshot", self._resolve(parts, rows)
         else:
             kind = "changes"
         self._files.replace(f"{version:012d}-{kind}", rows)
@@ -68,20 +72,22 @@ class KeyedTable:
                     break
         return parts
 
-    def _resolve(self, parts: list[str]) -> DataFrame:
+    def _resolve(self, parts: list[str], *unstored: DataFrame) -> DataFrame:
         snapshot = self._files.read(parts[0])
-        change_sets = [self._files.read(part, snapshot.schema) for part in parts[1:]]
-        return self._overlay(snapshot, self._newest(change_sets)) if change_sets else snapshot
+        change_sets = [*(self._files.read(part, snapshot.schema) for part in parts[1:]), *unstored]
+        if self.least or not change_sets:
+            return self._winners([snapshot, *change_sets])
+        return self._overlay(snapshot, self._winners(change_sets))
 
-    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
+    def _winners(self, change_sets: list[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
             return change_sets[0]
-        numbered = union_all(
-            rows.selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _order")
+        ranked = union_all(
+            rows.selectExpr(*self.keys, "struct(*) AS _row", f"{self.least or -age} AS _order")
             for age, rows in enumerate(change_sets)
         )
-        newest = numbered.groupBy(*self.keys).agg(F.expr("max_by(_row, _order) AS _row"))
-        return newest.select("_row.*")
+        winners = ranked.groupBy(*self.keys).agg(F.expr("min_by(_row, _order) AS _row"))
+        return winners.select("_row.*")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         """Only the keys of ``newer`` are joined, so few changes leave ``older`` unshuffled."""

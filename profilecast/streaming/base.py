@@ -49,10 +49,11 @@ class UpsertJob(StreamJob):
     table_name: ClassVar[str]
     table_schema: ClassVar[str]
     table_keys: ClassVar[tuple[str, ...]]
+    table_least: ClassVar[str | None] = None
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.folder, self.table_name, self.table_keys)
+        return KeyedTable(self.folder, self.table_name, self.table_keys, least=self.table_least)
 
     def result(self) -> DataFrame:
         if self.table.latest_version() is None:

@@ -1,5 +1,7 @@
 """The upload job, run on contact files as they arrive."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.plans.backfill import backfill_files
+from profilecast.sources.csv_files import open_files, passed_over_files, watch_files
+from profilecast.sources.storage import Folder
+from profilecast.sources.tables import Tables
 from profilecast.streaming.base import StreamJob
 
 
@@ -22,6 +27,24 @@ class InboxBackfill(StreamJob):
 
     endpoint: Endpoint
     policy: DeliveryPolicy = DeliveryPolicy()
+    watched_uri: str | None = None
+
+    @classmethod
+    def watching(
+        cls, uri: str, folder: Folder, endpoint: Endpoint, policy: DeliveryPolicy = DeliveryPolicy()
+    ) -> InboxBackfill:
+        """Return the job for the CSV files that arrive below a folder or bucket prefix."""
+        files = Tables(lambda name: watch_files(folder.spark, uri))
+        return cls(files, files, folder, endpoint, policy, uri)
+
+    def verdicts(self) -> DataFrame:
+        """Return ``(file_key, problem, ok)``, also for watched files that no stream would show."""
+        schema = "file_key STRING, problem STRING, ok BOOLEAN"
+        seen = self.folder.read_or_empty("summary", schema).drop("arrival")
+        if self.watched_uri is None:
+            return seen
+        unseen = open_files(passed_over_files(self.folder.spark, self.watched_uri))
+        return seen.union(unseen.selectExpr("file_key", "problem", "false"))
 
     def result(self) -> DataFrame:
         """Return every record that has been accepted."""

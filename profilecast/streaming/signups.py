@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from profilecast.operators.deduplication import distinct_stream
-from profilecast.operators.narrowing import narrowing_to
-from profilecast.operators.relational import lookup, union_all, union_tagged
+from profilecast.operators.relational import union_all, union_tagged
 from profilecast.profiles.signups import signup_events
 from profilecast.sources.schemas import APPLICANT_TABLES
 from profilecast.streaming.base import StreamJob, UpsertJob
@@ -60,8 +59,10 @@ class SignupToApplication(UpsertJob):
     """Keeps each user's first signup and first application activity in the 30 days after it.
 
     A late signup moves a user's window back, so any earlier application may come to matter. A
-    stream-to-stream join would pair every signup with every application. Instead the times are
-    kept in a narrow table, and only the users that a micro-batch touches are worked out again.
+    stream-to-stream join would pair every signup with every application. Instead the stream keeps
+    state per user and period of days, which also divides a busy user: the application times in
+    the period, and the first signup whose window reaches it. A period that changes offers its
+    answer, and the table keeps the earliest. So a micro-batch reads only the state it touches.
     """
 
     table_name = "signup_to_application"
@@ -69,31 +70,47 @@ class SignupToApplication(UpsertJob):
         user_id STRING, signup_at TIMESTAMP_NTZ, activity_at TIMESTAMP_NTZ, business_line STRING
     """
     table_keys = ("user_id",)
+    table_least = "struct(signup_at, activity_at IS NULL AS is_idle, activity_at, business_line)"
     window_days = 30
+    period_days = 10
 
     def _updates(self) -> DataFrame:
-        """Return ``(user_id, at, business_line)``, where a signup has no business line."""
+        def period(time: str) -> str:
+            return f"floor(unix_date(date({time})) / {self.period_days})"
+
         applications = {
             line: self.streams[table].selectExpr("user.onlineUserId AS user_id", "updatedAt AS at")
             for line, table in APPLICANT_TABLES.items()
         }
-        signups = signup_events(self.streams).selectExpr("user_id", "event_time AS at")
-        moments = union_all([signups, union_tagged(applications, "business_line")])
-        return moments.where("user_id IS NOT NULL AND at IS NOT NULL")
+        activity = (
+            union_tagged(applications, "business_line")
+            .dropna()
+            .selectExpr("user_id", f"{period('at')} AS period", "(at, business_line) AS activity")
+        )
+        reached = f"sequence({period('signup_at')}, {period(self._window_end)})"
+        signups = (
+            signup_events(self.streams)
+            .selectExpr("user_id", "event_time AS signup_at")
+            .dropna()
+            .withColumn("period", F.explode(F.expr(reached)))
+        )
+        return (
+            union_all([signups, activity])
+            .groupBy("user_id", "period")
+            .agg(F.expr("min(signup_at) AS signup_at"), F.expr("collect_set(activity) AS activity"))
+        )
 
     def _changed_rows(self, updates: DataFrame, batch_id: int) -> DataFrame:
-        arrived = self.folder.replace(f"moments/batch={batch_id}", updates.distinct())
-        narrow = narrowing_to(arrived.select("user_id"))
-        moments = narrow(self.folder.read("moments", arrived.schema), "user_id")
-        signups = moments.where("business_line IS NULL")
-        first_signups = signups.groupBy("user_id").agg(F.expr("min(at) AS signup_at"))
-        # Signup rows take part in the join so that a user without applications keeps a row.
-        # The rebalance leaves Spark free to split a busy user's share of that join.
+        in_window = f"filter(activity, x -> x.at BETWEEN signup_at AND {self._window_end})"
         return (
-            lookup(moments, first_signups, "user_id", "inner")
-            .where(f"at BETWEEN signup_at AND signup_at + INTERVAL {self.window_days} DAYS")
-            .hint("rebalance")
-            .groupBy("user_id", "signup_at")
-            .agg(F.expr("min(nvl2(business_line, (at, business_line), NULL)) AS first"))
+            updates.where("signup_at IS NOT NULL")
+            .withColumn("first", F.array_min(F.expr(in_window)))
             .selectExpr("user_id", "signup_at", "first.at AS activity_at", "first.business_line")
+            .groupBy("user_id")
+            .agg(F.expr(f"min_by(struct(*), {self.table_least}) AS best"))
+            .select("best.*")
         )
+
+    @property
+    def _window_end(self) -> str:
+        return f"signup_at + INTERVAL {self.window_days} DAYS"

@@ -52,3 +52,10 @@ def test_an_upsert_counts_once_and_only_when_complete(spark, folder):
     table.upsert(spark.sql("SELECT 1 AS k, 'second' AS v"), 1)
     table.upsert(spark.sql("SELECT 1 AS k, 'repeat' AS v"), 1)
     assert table.read().collect() == [(1, "second")]
+
+
+def test_a_table_can_keep_the_least_row_per_key(spark, folder):
+    table = KeyedTable(folder, "t", ["k"], max_change_sets=2, least="v")
+    for version, (offered, kept) in enumerate([(5, 5), (7, 5), (3, 3), (4, 3), (6, 3)]):
+        table.upsert(spark.sql(f"SELECT 1 AS k, {offered} AS v"), version)
+        assert table.read().collect() == [(1, kept)]

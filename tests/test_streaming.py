@@ -3,11 +3,11 @@
 import json
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
-from profilecast.sources.csv_files import load_files
 from profilecast.sources.schemas import SCHEMAS
 from profilecast.sources.tables import Tables
 from profilecast.streaming.inbox import InboxBackfill
@@ -96,6 +96,33 @@ def test_a_late_signup_moves_the_window_back(arrive):
         assert result == bag([("u1", signup_at, *activity)])
 
 
+def test_a_small_micro_batch_reads_no_earlier_ones(spark, tmp_path, folder):
+    for name in SCHEMAS:
+        (tmp_path / name).mkdir()
+    streams = Tables.from_inbox(spark, str(tmp_path), files_per_trigger=1)
+    job = SignupToApplication(streams, streams, folder)
+    applied = [application(f"u{n}", NOON - n * DAY) for n in range(200)]
+    write_rows(tmp_path / "hh_applicants/all.parquet", "hh_applicants", applied)
+    write_rows(tmp_path / "events_a/first.parquet", "events_a", [signup(0, "u0")])
+    job.catch_up()
+
+    # While five more batches run, what the first has stored is replaced by made-up garbage.
+    stored = {path: path.read_bytes() for path in Path(folder.root).rglob("*.parquet")}
+    for path in stored:
+        path.write_bytes(b"unreadable")
+    for n in range(1, 6):
+        late = [signup(n, "u5", NOON - n * DAY)]
+        write_rows(tmp_path / f"events_a/{n}.parquet", "events_a", late)
+    query = job.start()
+    query.awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [4] * 5
+    moved = NOON - 5 * DAY
+    assert sorted(job.result().collect()) == [("u0", NOON, NOON, "hh"), ("u5", moved, moved, "hh")]
+
+
 def test_a_signup_replaces_the_fallback_and_a_card_stays(arrive):
     idle = ("u2", None, "[]", False)
     first = arrive(
@@ -137,6 +164,9 @@ def test_a_folder_of_csv_files_can_be_watched(spark, tmp_path, spy, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "contacts.csv").write_text("external_id\nu1\n")
-    files = Tables(lambda name: load_files(spark, str(inbox), as_stream=True))
-    InboxBackfill(files, files, folder, spy.on(), UNTHROTTLED).catch_up()
+    (inbox / "empty.csv").touch()
+    job = InboxBackfill.watching(str(inbox), folder, spy.on(), UNTHROTTLED)
+    job.catch_up()
     assert spy.records == [{"external_id": "u1"}]
+    verdicts = sorted(job.verdicts().collect())
+    assert [row[1:] for row in verdicts] == [(None, True), ("no header", False)]
