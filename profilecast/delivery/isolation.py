@@ -1,8 +1,11 @@
 """Finding the records for which an endpoint refuses whole batches."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from profilecast.delivery.batching import BATCH_KEY, BATCH_SCHEMA
+from profilecast.delivery.batching import BATCH_KEY, BATCH_SCHEMA, pack_batches, with_records
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
@@ -16,20 +19,34 @@ def isolate_refusals(
     """Deliver ``records``, halving refused batches until the offending records stand alone.
 
     ``records`` may be fresh ones, or the unpacked dead letters of a delivery. Every request is
-    stored in ``isolation_ledger``, wave by wave, so the same call resumes a run that stopped.
-    Records that are refused alone go to ``dead_letters``. Returns, per record, ``n_requests``
-    and ``delivered``.
+    stored in ``isolation_ledger``, wave by wave. A request that fails without being refused, as in
+    an outage, is not split: it stays due, and the same call sends it again, as it also resumes a
+    run that stopped. A record that is refused alone becomes a dead letter, numbered by its row,
+    which ``Outbox.replay`` can send. Returns, per record, ``n_requests`` and ``delivered``.
     """
-    Outbox(folder).fill(records, policy)
+    outbox = Outbox(folder)
+    outbox.fill(records, policy)
     batches, ledger = folder.child("batches"), folder.child("isolation_ledger")
     for wave in batches.partitions("wave"):
-        ledger.write_once(wave, post_halving(batches.read(wave, BATCH_SCHEMA), endpoint, policy))
+        run = next(number for number in count(1) if not ledger.is_complete(f"{wave}/run={number}"))
+        if run == 1:
+            due = with_records(batches.read(wave, BATCH_SCHEMA)).withColumn("attempt", F.lit(0))
+        else:
+            due = ledger.read(f"{wave}/run={run - 1}", PART_REQUEST_SCHEMA).where("is_due")
+        if run == 1 or not due.isEmpty():
+            ledger.replace(f"{wave}/run={run}", post_halving(due, endpoint, policy))
 
-    requests = folder.read_or_empty("isolation_ledger", PART_REQUEST_SCHEMA)
-    refused = requests.where("refused_body IS NOT NULL").selectExpr(
-        *BATCH_KEY, "row_nos[0] AS row_no", "refused_body AS body", "status", "error"
+    requests = folder.read_or_empty("isolation_ledger", PART_REQUEST_SCHEMA + ", wave BIGINT")
+    refused = requests.where("records IS NOT NULL AND NOT is_due").selectExpr(
+        *("file_key", "wave", "status", "error"),
+        "row_nos[0] AS batch_no",
+        "row_nos[0] AS row_no",
+        "records[0] AS record",
     )
-    folder.replace("dead_letters", refused, "json")
-    return requests.where("ok OR n_records = 1").selectExpr(
-        "explode(row_nos) AS row_no", *BATCH_KEY, "attempt AS n_requests", "ok AS delivered"
+    outbox.store_dead_letters(pack_batches(refused, keep=["wave", "status", "error"]))
+    return (
+        requests.where("ok OR records IS NOT NULL")
+        .withColumn("row_no", F.explode("row_nos"))
+        .groupBy("row_no", *BATCH_KEY)
+        .agg(F.max("attempt").alias("n_requests"), F.bool_or("ok").alias("delivered"))
     )

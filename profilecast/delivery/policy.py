@@ -1,7 +1,12 @@
 """Settings of a delivery."""
 
+import math
 from dataclasses import dataclass
 
+# By default a wave takes about this long with a pause, or has so many batches per sender without.
+_WAVE_SECONDS = 30
+BATCHES_PER_SENDER = 1000
+
 
 @dataclass(frozen=True)
 class DeliveryPolicy:
@@ -16,8 +21,9 @@ class DeliveryPolicy:
             batches, and is allowed only without a pause.
         attempts: Requests per batch at most. A pass ends before the next one starts.
         success_statuses: The HTTP statuses that mean a batch was accepted.
-        wave_batches: Batches whose outcomes are stored together. It bounds what is sent again
-            after a crash, and costs one Spark job per wave.
+        refusal_statuses: Those that blame the records, rather than the service or the token.
+        wave_batches: Batches whose outcomes are stored and logged together. It bounds what is sent
+            again after a crash, and costs one Spark job per wave. None chooses by the pace.
     """
 
     batch_size: int = 50
@@ -25,7 +31,8 @@ class DeliveryPolicy:
     senders: int | None = 1
     attempts: int = 2
     success_statuses: frozenset[int] = frozenset({201})
-    wave_batches: int = 1000
+    refusal_statuses: frozenset[int] = frozenset({400, 409, 413, 422})
+    wave_batches: int | None = None
 
     def __post_init__(self):
         for name in ("batch_size", "senders", "attempts", "wave_batches"):
@@ -37,6 +44,14 @@ class DeliveryPolicy:
         if self.pause_seconds and self.senders is None:
             raise ValueError("a pause can only be shared by a fixed number of senders")
 
+    def wave_size(self, cores: int) -> int:
+        """Return the batches per wave on a cluster with that many cores."""
+        if self.wave_batches:
+            return self.wave_batches
+        senders = self.senders or cores
+        paced = math.ceil(_WAVE_SECONDS / self.pause_seconds) if self.pause_seconds else math.inf
+        return max(senders, min(paced, senders * BATCHES_PER_SENDER))
+
 
 # For endpoints without a rate limit: send as fast as the cluster can.
-UNTHROTTLED = DeliveryPolicy(pause_seconds=0, senders=None, wave_batches=10_000_000)
+UNTHROTTLED = DeliveryPolicy(pause_seconds=0, senders=None)

@@ -4,7 +4,6 @@ They use the real batching, sending and bookkeeping, but by default a stand-in e
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.isolation import isolate_refusals
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
-from profilecast.delivery.sending import Clock
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, upload_cells
 from profilecast.uploads.records import attribute_records, rejected_rows
@@ -83,8 +81,7 @@ def backfill_resume(
 ) -> DataFrame:
     """Stop a delivery halfway through its first pass, resume it, and report on each batch."""
     records, folder = _records(spark, source), Folder.scratch(spark, "delivery")
-    half = math.ceil(records.count() / UNTHROTTLED.batch_size / 2)
-    policy = replace(UNTHROTTLED, wave_batches=min(max(half, 1), UNTHROTTLED.wave_batches))
+    policy = _in_waves(spark, _batch_count(records), at_least=2)
 
     def run(max_waves: int | None) -> Outbox:
         outbox = Outbox(folder)
@@ -99,20 +96,29 @@ def backfill_resume(
     )
 
 
+def delivery_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """Deliver while the token is refused from halfway on, and return the stored running totals.
+
+    The retry gets through for half of the refused batches.
+    """
+    records, outbox = _records(spark, source), Outbox(Folder.scratch(spark, "delivery"))
+    n_batches = _batch_count(records)
+    policy = _in_waves(spark, n_batches, at_least=4)
+    outbox.fill(records, policy)
+    outbox.send(rehearsal.ExpiringToken([n_batches / 2, n_batches * 3 / 4]), policy)
+    return outbox.progress().drop("file_key")
+
+
 def throttled_delivery(
-    spark: SparkSession,
-    source: Source,
-    senders: int = 8,
-    endpoint: Endpoint = rehearsal.HEALTHY,
-    clock: Callable[[], Clock] = rehearsal.SkippingClock,
+    spark: SparkSession, source: Source, senders: int = 4, endpoint: Endpoint = rehearsal.HEALTHY
 ) -> DataFrame:
     """Deliver from several senders at the overall rate of one, and return when each request left.
 
-    The senders pace themselves as in production, but the default clock skips the pauses and
-    starts at zero in each wave. Pass ``Clock`` to wait them out.
+    The pauses are waited out, so this takes half a second per batch.
     """
-    outbox = replace(_filled_outbox(spark, source), clock=clock)
-    outbox.send(endpoint, DeliveryPolicy(senders=senders))
+    outbox, policy = Outbox(Folder.scratch(spark, "delivery")), DeliveryPolicy(senders=senders)
+    outbox.fill(_records(spark, source), policy)
+    outbox.send(endpoint, policy)
     return outbox.ledger().selectExpr(
         "batch_no",
         "n_records",
@@ -137,6 +143,16 @@ def _records(spark: SparkSession, source: Source) -> DataFrame:
     return records.select(F.lit("upload_rows").alias("file_key"), "row_no", "record")
 
 
+def _batch_count(records: DataFrame) -> int:
+    return math.ceil(records.count() / UNTHROTTLED.batch_size)
+
+
+def _in_waves(spark: SparkSession, n_batches: int, at_least: int) -> DeliveryPolicy:
+    """Return an unthrottled policy that cuts even a small upload into several waves."""
+    usual = UNTHROTTLED.wave_size(spark.sparkContext.defaultParallelism)
+    return replace(UNTHROTTLED, wave_batches=min(usual, math.ceil(n_batches / at_least) or 1))
+
+
 def _filled_outbox(spark: SparkSession, source: Source) -> Outbox:
     outbox = Outbox(Folder.scratch(spark, "delivery"))
     outbox.fill(_records(spark, source), UNTHROTTLED)

@@ -1,4 +1,4 @@
-"""Exact ranks over groups of any size."""
+"""Exact ranks and running totals over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -19,25 +19,35 @@ def with_rank(rows: DataFrame, key: str, within: Sequence[str], name: str = "ran
     sampled, so a recomputed task gives the same ranks. ``rows`` is read twice, the second time
     only for its keys, and must be deterministic.
     """
+    counted = with_running_totals(rows.withColumn(name, F.lit(1)), key, within, [name])
+    return counted.withColumn(name, F.col(name) - 1)
+
+
+def with_running_totals(
+    rows: DataFrame, key: str, within: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``amounts`` by its sum up to the row, in the way of ``with_rank``."""
     block, section = [*within, "_block"], [*within, "_section"]
+    totals = [F.sum(name).alias(name) for name in amounts]
+
+    def up_to(name: str, group: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(order)
+        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
     keyed = rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))
-    blocks = keyed.groupBy(block).count()
+    blocks = keyed.groupBy(block).agg(*totals)
     blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
-    sections = (
-        blocks.groupBy(section)
-        .agg(F.sum("count").alias("count"))
-        .select(*section, _rows_before(within, "_section").alias("_base"))
-    )
+    bases = [up_to(name, within, "_section") - F.col(name) for name in amounts]
+    sections = blocks.groupBy(section).agg(*totals).select(*section, F.array(bases).alias("_base"))
+    offsets = [
+        F.col("_base")[place] + up_to(name, section, "_block") - F.col(name)
+        for place, name in enumerate(amounts)
+    ]
     # Every key has a partner. The joins are outer so that only their small side can be broadcast.
-    offsets = blocks.join(sections, section, "left").select(
-        *block, (F.col("_base") + _rows_before(section, "_block")).alias("_offset")
-    )
+    blocks = blocks.join(sections, section, "left").withColumn("_offset", F.array(offsets))
     return (
-        keyed.withColumn("_place", F.row_number().over(Window.partitionBy(block).orderBy(key)))
-        .join(offsets, block, "left")
-        .select(*rows.columns, F.expr("_offset + _place - 1").alias(name))
+        keyed.withColumns({name: up_to(name, block, key) for name in amounts})
+        .join(blocks.select(*block, "_offset"), block, "left")
+        .withColumns({name: F.col("_offset")[i] + F.col(name) for i, name in enumerate(amounts)})
+        .select(*rows.columns)
     )
-
-
-def _rows_before(group: Sequence[str], order: str) -> Column:
-    return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")

@@ -2,16 +2,19 @@
 
 import io
 import json
+import logging
 import os
+import time
 import urllib.error
 import urllib.response
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from profilecast.delivery import rehearsal
+from profilecast.delivery import rehearsal, sending
 from profilecast.delivery.batching import number_batches, pack_batches, unpack_batches
 from profilecast.delivery.endpoints import HttpEndpoint, Request, Response
 from profilecast.delivery.isolation import isolate_refusals
@@ -19,7 +22,6 @@ from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.delivery.queries import throttled_delivery
 from profilecast.delivery.rehearsal import Fault, ScriptedEndpoint
-from profilecast.delivery.sending import Sender
 from profilecast.portable_sql import portable_sql
 from tests.support.expected import run_sql
 
@@ -157,7 +159,47 @@ def test_halving_accepts_every_good_record_once(folder, records, spy):
     assert sizes == [50, 25, 13, 7, 6, 3, 2, 1, 1, 1, 3, 12, 25, 50, 20]
     assert result.count() == 120
     assert result.where("NOT delivered").select("row_no", "n_requests").collect() == [(21, 7)]
-    assert folder.read("dead_letters", "row_no BIGINT", "json").collect() == [(21,)]
+    assert Outbox(folder).dead_letters().select("row_nos", "status").collect() == [([21], 400)]
+
+    resolved = Outbox(folder).replay(spy.on(), IN_ORDER)
+    assert unpack_batches(resolved).select("row_no").collect() == [(21,)]
+    assert json.loads(spy.requests[len(sizes)]["body"])["attributes"] == [spy.records[7]]
+
+
+def test_an_outage_splits_nothing_and_a_later_run_delivers(folder, records, spy):
+    outage = ScriptedEndpoint([Fault(1, 3, 503), Fault(1, 2, 429), Fault(1, 1, None)])
+    result = isolate_refusals(records, spy.on(outage), IN_ORDER, folder)
+    assert result.groupBy("n_requests", "delivered").count().collect() == [(1, False, 120)]
+    assert Outbox(folder).dead_letters().isEmpty()
+    for _ in range(2):
+        result = isolate_refusals(records, spy.on(), IN_ORDER, folder)
+    assert result.groupBy("n_requests", "delivered").count().collect() == [(2, True, 120)]
+    assert spy.attempts == [(batch_no, attempt) for attempt in (1, 2) for batch_no in (1, 2, 3)]
+
+
+def test_only_waves_with_a_failure_are_retried_and_each_is_logged(folder, records, caplog):
+    policy = replace(IN_ORDER, wave_batches=1)
+    Outbox(folder).fill(records, policy)
+    with caplog.at_level(logging.INFO, "profilecast"):
+        Outbox(folder).send(rehearsal.FLAKY, policy)
+    assert folder.child("ledger/attempt=2").partitions("wave") == ["wave=2"]
+    assert "attempt 1: wave=2 delivered 0 records, 20 failed" in caplog.messages
+    assert "batch 3: HTTP 500: scripted fault" in caplog.text
+    assert "pass 1 is over: 100 records delivered, 20 failed" in caplog.messages
+
+
+def test_progress_can_be_read_between_two_waves_of_a_pass(folder, records, spy):
+    policy = replace(UNTHROTTLED, wave_batches=2)
+    Outbox(folder).fill(records, policy)
+    Outbox(folder).send(spy.on(rehearsal.ExpiringToken([1])), policy, max_waves=1)
+    progress = sorted(Outbox(folder).progress().collect())
+    assert progress == [("f", 1, 1, 3, 201, 50, 0, 70), ("f", 2, 1, 3, 401, 50, 50, 20)]
+    assert len(spy.requests) == 2
+
+
+def test_a_wave_is_bounded_by_time_or_by_batches_per_sender():
+    policies = DeliveryPolicy(), IN_ORDER, UNTHROTTLED, replace(UNTHROTTLED, wave_batches=7)
+    assert [policy.wave_size(cores=16) for policy in policies] == [60, 1000, 16_000, 7]
 
 
 def test_several_senders_together_keep_the_rate_of_one(folder, records, spy):
@@ -172,20 +214,23 @@ def test_several_senders_together_keep_the_rate_of_one(folder, records, spy):
         assert all(later - earlier >= 0.15 for earlier, later in pairwise(times))
 
 
-def test_the_throttled_schedule_has_a_pause_between_any_two_requests(spark, sample_dir):
-    requests = throttled_delivery(spark, sample_dir).orderBy("sent_at_seconds").collect()
-    batches = [row[:2] for row in run_sql(sample_dir, portable_sql("batch_payloads"))[1]]
+def test_the_endpoint_sees_two_requests_a_second_from_all_senders(spark, awkward_dir, spy):
+    requests = throttled_delivery(spark, awkward_dir, senders=2, endpoint=spy.on()).collect()
+    batches = [row[:2] for row in run_sql(awkward_dir, portable_sql("batch_payloads"))[1]]
     assert sorted(row[:2] for row in requests if row.ok) == sorted(batches)
-    assert {row.sender for row in requests} == set(range(8))
-    assert all(b.sent_at_seconds - a.sent_at_seconds >= 0.5 for a, b in pairwise(requests))
-    assert requests[-1].sent_at_seconds <= 0.5 * (len(requests) + 8)
-
-
-def test_there_is_a_pause_after_a_response_but_not_after_a_timeout():
-    clock = rehearsal.SkippingClock()
-    sender = Sender(ScriptedEndpoint([Fault(1, 1, None)]), DeliveryPolicy(), 0, clock)
-    assert (sender.send(REQUEST, 1)["status"], clock.now()) == (None, 0)
-    assert (sender.send(REQUEST._replace(attempt=2), 1)["status"], clock.now()) == (201, 0.5)
+    assert {row.sender for row in requests} == {0, 1}
+    times = sorted(request["at"] for request in spy.requests)
+    assert len(times) == len(batches) > 10
+    assert all(later - earlier >= 2 * 0.5 for earlier, later in zip(times, times[2:]))
+
+
+def test_there_is_a_pause_after_a_response_but_not_after_a_timeout(monkeypatch, caplog):
+    pauses = []
+    monkeypatch.setattr(sending, "time", SimpleNamespace(time=time.time, sleep=pauses.append))
+    sender = sending.Sender(ScriptedEndpoint([Fault(1, 1, None)]), DeliveryPolicy(), 0)
+    assert (sender.send(REQUEST, 1)["status"], pauses) == (None, [])
+    assert (sender.send(REQUEST._replace(attempt=2), 1)["status"], pauses) == (201, [0.5])
+    assert caplog.messages == ["batch 1, attempt 1: TimeoutError: scripted timeout"]
 
 
 @pytest.mark.parametrize("change", [{"batch_size": 0}, {"senders": 0}, {"pause_seconds": 1}])

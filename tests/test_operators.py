@@ -9,7 +9,8 @@ import pytest
 
 from profilecast.operators import components
 from profilecast.operators.intervals import count_per_day, merge_intervals, values_over_time
-from profilecast.operators.ranking import with_rank
+from profilecast.operators.ranking import with_rank, with_running_totals
+from profilecast.operators.relational import salted_lookup
 from profilecast.operators.relational import lookup
 from profilecast.operators.sampling import stratified_sample
 
@@ -121,3 +122,22 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, settings):
     joined = lookup(rows, rows.groupBy("key").count(), "key").selectExpr("sum(count)", "max(id)")
     assert joined.collect() == [(20_000**2 + 40_000, 59_999)]
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_salted_lookup_is_a_left_join_that_divides_a_hot_key(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(900).selectExpr("id", "if(id < 600, 0, nullif(id, 700)) AS key")
+    table = spark.range(800).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, "key", spread_by="id")
+    plain = rows.join(table, "key", "left").select(joined.columns)
+    assert sorted(joined.collect()) == sorted(plain.collect())
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in tasks if row.key == 0}) == 8
+
+
+def test_running_totals_carry_over_blocks_and_sections(spark):
+    keys = [-(2**62), -1, 0, 5, 2**14, 2**39, 2**39 + 1, 2**62]
+    rows = [(group, key, n) for group in "ab" for n, key in enumerate(keys)]
+    frame = spark.createDataFrame(rows, ["g", "key", "n"])
+    totals = with_running_totals(frame, "key", ["g"], ["n"]).collect()
+    assert sorted(totals) == [(group, key, n * (n + 1) // 2) for group, key, n in rows]
