@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilecast.functions.times import midnight
-from profilecast.operators.narrowing import Narrow, narrowing_to
 from profilecast.operators.relational import union_all
 from profilecast.profiles.build import build_profiles
 from profilecast.profiles.facts import merge_facts, signup_facts
 from profilecast.profiles.signups import signup_events
 from profilecast.sources.keyed_table import KeyedTable
 from profilecast.sources.schemas import EVENT_LOGS, PROFILE_COLUMNS, USER_ID_COLUMNS
-from profilecast.sources.storage import Folder
+from profilecast.sources.storage import Folder, materialize
 from profilecast.sources.tables import Tables
 
 # The tables whose rows arrive over time, and the column that tells when.
@@ -62,23 +61,24 @@ class ProfileStore:
     def merge(self, arrivals: Mapping[str, DataFrame], tables: Tables) -> None:
         """Rebuild the users that ``arrivals`` touch, and store those whose profile changed.
 
-        ``arrivals`` holds the new rows of the accounts and of any source, and ``tables`` all inputs
-        with those rows included. Merging the same arrivals again changes no profile, so a merge
-        that stopped is simply run again.
+        ``arrivals`` holds the new or changed rows of any of the ten inputs, and ``tables`` all
+        inputs with those rows included. Merging the same arrivals again changes no profile, so a
+        merge that stopped is simply run again.
         """
         stored = self._table.read()
         version = self._table.latest_version() + 1
         new = Tables(lambda name: arrivals[name] if name in arrivals else tables[name].limit(0))
-        touched = [new.user_ids(name) for name in arrivals if name not in EVENT_LOGS]
-        touched.append(self._store_signups(new, version).select("user_id"))
-        narrow = narrowing_to(union_all(touched))
-        signups = narrow(self._signups(), "user_id")
-        fresh = build_profiles(_narrowed(tables, narrow), self.as_of, signups)
+        named = [_affected_users(name, new, tables) for name in arrivals if name not in EVENT_LOGS]
+        named.append(self._store_signups(new, version).select("user_id"))
+        # Stored, so that Spark knows its size when it chooses how to join it.
+        touched = materialize(union_all(named).distinct().toDF("touched_id"), "touched")
+        signups = _only(touched, self._signups(), "user_id")
+        fresh = build_profiles(_narrowed(tables, touched), self.as_of, signups)
 
         profile = f"struct({', '.join(PROFILE_COLUMNS)})"
         old = stored.selectExpr("external_id", "inserted_in", f"{profile} AS old")
         changed = (
-            fresh.join(narrow(old, "external_id"), "external_id", "left")
+            fresh.join(_only(touched, old, "external_id"), "external_id", "left")
             .where(f"old IS DISTINCT FROM {profile}")
             .selectExpr(
                 *PROFILE_COLUMNS,
@@ -110,6 +110,21 @@ class ProfileStore:
         return self.folder.read("user_business", "user_id STRING, business STRING")
 
 
-def _narrowed(tables: Tables, narrow: Narrow) -> Tables:
+def _affected_users(name: str, new: Tables, tables: Tables) -> DataFrame:
+    """Return the ``user_id`` of everyone whose profile the new rows of a table can change."""
+    if name == "hh_funnels":
+        stages = new[name].selectExpr("_id AS funnel")
+        applicants = tables["hh_applicants"].join(stages, "funnel", "left_semi")
+        return tables.replace(hh_applicants=applicants).user_ids("hh_applicants")
+    return new[name].select("user_id") if name == "override_users" else new.user_ids(name)
+
+
+def _only(touched: DataFrame, rows: DataFrame, user_id: str) -> DataFrame:
+    return rows.join(touched, F.expr(f"{user_id} = touched_id"), "left_semi")
+
+
+def _narrowed(tables: Tables, touched: DataFrame) -> Tables:
     ids = {**USER_ID_COLUMNS, "users": "_id"}
-    return Tables(lambda name: narrow(tables[name], ids[name]) if name in ids else tables[name])
+    return Tables(
+        lambda name: _only(touched, tables[name], ids[name]) if name in ids else tables[name]
+    )

@@ -1,10 +1,12 @@
 """End-to-end jobs, as ready-made queries. By default they send to a stand-in."""
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from profilecast.delivery import rehearsal
 from profilecast.delivery.endpoints import Endpoint
@@ -14,12 +16,19 @@ from profilecast.functions.times import midnight
 from profilecast.plans.backfill import backfill_files
 from profilecast.plans.incremental import ProfileStore, split_at
 from profilecast.plans.refresh import refresh_and_deliver
-from profilecast.profiles.build import activity_facts, lists_as_json, partial_profiles
+from profilecast.profiles.build import (
+    activity_facts,
+    lists_as_json,
+    partial_profiles,
+    rebuild_in_catalog,
+)
 from profilecast.profiles.history import attribute_changes, change_records
 from profilecast.profiles.signups import signup_events
 from profilecast.rules import PREVIOUS_REPORT_DATE, REPORT_DATE
-from profilecast.sources.storage import Folder, materialize
-from profilecast.sources.tables import Source, open_tables
+from profilecast.sources.catalog import Database
+from profilecast.sources.schemas import PROFILE_INPUTS, SCHEMAS
+from profilecast.sources.storage import Folder, materialize, qualified_path
+from profilecast.sources.tables import Source, Tables, open_tables
 
 
 def csv_backfill_by_file(
@@ -58,6 +67,31 @@ def profile_refresh_and_delivery(
     return accepted.selectExpr("get_json_object(record, '$.external_id') AS external_id", "record")
 
 
+def catalog_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    first_as_of: date = PREVIOUS_REPORT_DATE,
+) -> DataFrame:
+    """Build the named tables in a new database, rebuild them for a later date, and query them.
+
+    The inputs are read by name as well. Returns each profile with its number of signup events.
+    """
+    database = Database(spark, f"profiles_{uuid.uuid4().hex}")
+    database.create(Folder.scratch(spark, "catalog").root)
+    names = {name: database.qualified(name) for name in PROFILE_INPUTS}
+    for name, in_catalog in names.items():
+        path = qualified_path(spark, f"{data_dir}/{name}.parquet")
+        spark.catalog.createTable(in_catalog, path, "parquet", StructType.fromDDL(SCHEMAS[name]))
+    for day in (first_as_of, as_of):
+        rebuild_in_catalog(Tables.from_catalog(spark, names), day, database)
+
+    signups = database.read("user_business").groupBy("user_id").count()
+    profiles = database.read("profile")
+    counted = profiles.join(signups.toDF("external_id", "n_signups"), "external_id", "left")
+    return counted.fillna({"n_signups": 0})
+
+
 def profile_upsert(
     spark: SparkSession,
     source: Source,

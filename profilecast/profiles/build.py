@@ -16,6 +16,7 @@ from profilecast.profiles.facts import (
 )
 from profilecast.profiles.signups import signup_events
 from profilecast.profiles.stages import stage_json
+from profilecast.sources.catalog import Database
 from profilecast.sources.schemas import APPLICANT_TABLES, LIST_COLUMNS, PROFILE_COLUMNS
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Tables
@@ -102,9 +103,11 @@ def build_profiles(tables: Tables, as_of: date, signups: DataFrame | None = None
     return partial_profiles(tables["users"], *facts).select(*PROFILE_COLUMNS)
 
 
-def rebuild_user_business(tables: Tables, warehouse: Folder) -> DataFrame:
+def rebuild_user_business(
+    tables: Tables, warehouse: Folder | Database, name: str = "user_business"
+) -> DataFrame:
     """Replace the ``user_business`` table, one row per signup event, and return it."""
-    return warehouse.replace("user_business", signup_events(tables).select("user_id", "business"))
+    return warehouse.replace(name, signup_events(tables).select("user_id", "business"))
 
 
 def rebuild_profiles(tables: Tables, as_of: date, warehouse: Folder) -> DataFrame:
@@ -113,6 +116,22 @@ def rebuild_profiles(tables: Tables, as_of: date, warehouse: Folder) -> DataFram
     return warehouse.replace("profile", build_profiles(tables, as_of, signups))
 
 
+def rebuild_in_catalog(
+    tables: Tables,
+    as_of: date,
+    database: Database,
+    signup_table: str = "user_business",
+    profile_table: str = "profile",
+) -> DataFrame:
+    """Create or replace both tables by name, and return the profiles, whose lists are JSON text.
+
+    Other tables of the database are left alone.
+    """
+    database.create()
+    signups = rebuild_user_business(tables, database, signup_table)
+    return database.replace(profile_table, lists_as_json(build_profiles(tables, as_of, signups)))
+
+
 def lists_as_json(profiles: DataFrame) -> DataFrame:
     """Write the list columns that ``profiles`` has as compact JSON text."""
     lists = [name for name in profiles.columns if name in LIST_COLUMNS]

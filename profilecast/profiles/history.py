@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilecast.functions.json_text import json_string
+from profilecast.functions.text import clean_identifier
 from profilecast.operators.intervals import values_over_time
 from profilecast.profiles.build import lists_as_json
 from profilecast.profiles.courses import running_spans
@@ -63,9 +64,13 @@ def attribute_changes(
 def change_records(changes: DataFrame) -> DataFrame:
     """Turn attribute changes into one JSON ``record`` per user that holds only those attributes.
 
-    An attribute that has lost its value is sent as null, so that the service unsets it.
+    An attribute that has lost its value is sent as null, so that the service unsets it. As in a
+    full upload, ids lose their padding, a blank id gets no record, and ``''`` is no value.
     """
-    name, value = F.col("attribute"), F.col("new_value")
+    name, value = F.col("attribute"), F.nullif("new_value", F.lit(""))
+    identifier = clean_identifier("external_id")
+    is_change = ~value.eqNullSafe(F.nullif("old_value", F.lit("")))
+    changes = changes.where(identifier.isNotNull() & is_change)
     value_json = (
         F.when(value.isNull(), "null")
         .when(name.isin(*LIST_COLUMNS), value)
@@ -73,5 +78,5 @@ def change_records(changes: DataFrame) -> DataFrame:
     )
     member = F.format_string(',"%s":%s', name, value_json)
     members = F.array_join(F.sort_array(F.collect_list(member)), "")
-    record = F.format_string('{"external_id":%s%s}', json_string(F.col("external_id")), members)
+    record = F.format_string('{"external_id":%s%s}', json_string(identifier), members)
     return changes.groupBy("external_id").agg(record.alias("record"))

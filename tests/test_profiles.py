@@ -1,24 +1,34 @@
 """The profile build on a case worked out by hand, and its incremental upkeep."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from profilecast.operators import narrowing
+from profilecast.plans import incremental
 from profilecast.plans.incremental import ProfileStore, split_at
 from profilecast.plans.queries import (
+    catalog_rebuild,
     profile_attribute_changes,
     profile_change_records,
     profile_upsert,
 )
 from profilecast.portable_sql import portable_sql
-from profilecast.profiles.build import build_profiles, lists_as_json, rebuild_profiles
-from profilecast.profiles.history import ACTIVITY_ATTRIBUTES
+from profilecast.profiles.build import (
+    build_profiles,
+    lists_as_json,
+    rebuild_in_catalog,
+    rebuild_profiles,
+)
+from profilecast.profiles.history import ACTIVITY_ATTRIBUTES, change_records
 from profilecast.profiles.signups import signup_events
 from profilecast.rules import SignupRule
+from profilecast.session import run_together
+from profilecast.sources.catalog import Database
 from profilecast.sources.contact_csv import MISSING_WORDS
-from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS
+from profilecast.sources.schemas import LIST_COLUMNS, PROFILE_COLUMNS, PROFILE_INPUTS
 from profilecast.sources.tables import Tables
 from profilecast.uploads.queries import profile_attributes_direct
 from tests.support.datasets import on_every_dataset, write_tables
@@ -159,10 +169,53 @@ def test_merging_again_changes_nothing_and_reads_no_old_events(spark, awkward_di
     assert bag(lists_as_json(store.read()).collect()) == bag(expected)
 
 
-def test_a_merge_too_large_to_narrow_gives_the_same_table(spark, awkward_dir, monkeypatch):
-    narrowed = bag(profile_upsert(spark, awkward_dir).collect())
-    monkeypatch.setattr(narrowing, "_MAX_BROADCAST_BYTES", 0)
-    assert bag(profile_upsert(spark, awkward_dir).collect()) == narrowed
+def test_only_touched_users_are_rebuilt_without_broadcasts(tables, folder, settings, monkeypatch):
+    def build_and_note(*arguments):
+        rebuilt.extend(build_profiles(*arguments).select("external_id").collect())
+        return build_profiles(*arguments)
+
+    store, rebuilt = ProfileStore(folder, AS_OF), []
+    store.initialize(tables)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(incremental, "build_profiles", build_and_note)
+    store.merge({"card_status": tables["card_status"]}, tables)
+    assert rebuilt == [("u3",)]
+
+
+def test_a_merge_of_each_input_equals_a_rebuild(spark, awkward_dir, folder):
+    tables = Tables.from_parquet(spark, awkward_dir)
+    expected = bag(profiles_by_sql(awkward_dir).values())
+
+    def check(name):
+        store = ProfileStore(folder.child(name), AS_OF)
+        store.initialize(tables.replace(**{name: tables[name].limit(0)}))
+        store.merge({name: tables[name]}, tables)
+        merged = lists_as_json(store.read()).collect()
+        assert bag(row[:-1] for row in merged) == expected, name
+        assert {row.change_kind for row in merged} != {"unchanged"}, name
+
+    run_together(spark, [partial(check, name) for name in PROFILE_INPUTS])
+
+
+def test_named_tables_are_created_and_replaced(spark, tables, folder):
+    database = Database(spark, "marts")
+    database.create(folder.root)
+    database.replace("other", spark.range(3))
+    early = rebuild_in_catalog(tables, date(2025, 2, 1), database).orderBy("external_id")
+    assert early.first().completed_business == "[]"
+    # A stop may leave the files of a table that the catalog no longer knows.
+    spark.sql("DROP TABLE marts.user_business")
+    rebuild_in_catalog(tables, AS_OF, database)
+    expected = lists_as_json(build_profiles(tables, AS_OF))
+    assert bag(spark.table("marts.profile").collect()) == bag(expected.collect())
+    assert [spark.table(f"marts.{name}").count() for name in ("user_business", "other")] == [4, 3]
+
+
+@on_every_dataset
+def test_a_catalog_rebuild_equals_the_profile(spark, data_dir):
+    signups = Counter(user for user, _ in run_sql(data_dir, portable_sql("signup_attribution"))[1])
+    expected = [(*row, signups[user]) for user, row in profiles_by_sql(data_dir).items()]
+    assert bag(catalog_rebuild(spark, data_dir).collect()) == bag(expected)
 
 
 def test_any_source_can_be_merged_by_itself(spark, tables, folder):
@@ -190,13 +243,22 @@ def test_attribute_changes_are_the_differences_between_two_builds(spark, data_di
 @on_every_dataset
 def test_change_records_hold_exactly_what_changed(spark, data_dir):
     def attributes(row):
-        texts = dict(zip(PROFILE_COLUMNS, row))
+        texts = {name: None if value == "" else value for name, value in zip(PROFILE_COLUMNS, row)}
         return texts | {name: json.loads(texts[name]) for name in LIST_COLUMNS}
 
     new, expected = profiles_by_sql(data_dir), {}
     for user, row in profiles_by_sql(data_dir, "2025-10-01", arrived_before="2025-10-01").items():
         before, after = attributes(row), attributes(new[user])
-        if changed := {name: value for name, value in after.items() if value != before[name]}:
-            expected[user] = {"external_id": user, **changed}
+        changed = {name: value for name, value in after.items() if value != before[name]}
+        if changed and user.strip():
+            expected[user] = {"external_id": user.strip(), **changed}
     records = profile_change_records(spark, data_dir).collect()
     assert {user: json.loads(record) for user, record in records} == expected
+
+
+def test_change_records_clean_ids_and_empty_values_as_an_upload_does(spark):
+    values = {" a\t": ("hh", ""), "b": (None, ""), " ": ("", "hh")}
+    changes = [(user, "business", *change) for user, change in values.items()]
+    schema = "external_id STRING, attribute STRING, old_value STRING, new_value STRING"
+    records = change_records(spark.createDataFrame(changes, schema)).collect()
+    assert records == [(" a\t", '{"external_id":"a","business":null}')]
