@@ -15,9 +15,11 @@ from profilecast.delivery.endpoints import Endpoint, HttpEndpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.plans.backfill import backfill_csv, backfill_files
+from profilecast.plans.dry_run import dry_run_csv
 from profilecast.plans.refresh import refresh_and_deliver
-from profilecast.profiles.build import rebuild_profiles
+from profilecast.profiles.build import rebuild_in_catalog, rebuild_profiles
 from profilecast.session import session_builder
+from profilecast.sources.catalog import Database
 from profilecast.sources.contact_csv import object_uri, write_contact_csv
 from profilecast.sources.csv_files import load_files
 from profilecast.sources.storage import Folder
@@ -52,6 +54,22 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def rebuild_catalog(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace user_business and profile as named tables, from named inputs."""
+    inputs = Database(spark, args.input_database or args.database)
+    tables = Tables(inputs.read).with_overrides(args.overrides)
+    rebuild_in_catalog(tables, args.as_of, Database(spark, args.database))
+    return True
+
+
+def preview(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Convert one contact CSV without sending, and show its first rows and its counts."""
+    folder = Folder(spark, args.output)
+    counts = dry_run_csv(args.csv, folder, args.bucket, args.batch_size)
+    folder.read("preview").show(truncate=60)
+    return _print_verdict(counts.selectExpr("*", "rows_valid > 0 AS ok"))
+
+
 def upload(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Upload one contact CSV."""
     uri = object_uri(args.bucket, args.csv) if args.bucket else args.csv
@@ -83,6 +101,15 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _print_verdict(outbox.counts().selectExpr("*", "batches > 0 AND failed = 0 AS ok"))
 
 
+def progress(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show how far an upload has come, also while it runs."""
+    outbox = Outbox(Folder(spark, args.state))
+    (total,) = outbox.batches().selectExpr("nvl(sum(n_records), 0)").first()
+    unsent = f"{total} - delivered - failed AS unsent"
+    is_done = f"delivered > 0 AND delivered = {total} AS ok"
+    return _print_verdict(outbox.counts().selectExpr("*", unsent, is_done))
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query, such as audits.inputs.source_orphans, and show or store it."""
     module, _, name = args.query.rpartition(".")
@@ -96,7 +123,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _delivery_settings(args: argparse.Namespace) -> tuple[Endpoint, DeliveryPolicy]:
     pause = 0 if args.dry_run else args.pause
-    policy = DeliveryPolicy(batch_size=args.batch_size, pause_seconds=pause, senders=args.senders)
+    senders = args.senders if args.senders is not None or args.dry_run else DeliveryPolicy.senders
+    policy = DeliveryPolicy(args.batch_size, pause, senders, wave_batches=args.wave_batches)
     if args.dry_run:
         return rehearsal.HEALTHY, policy
     if not os.environ.get(TOKEN_VARIABLE):
@@ -116,11 +144,17 @@ def _print_verdict(summary: DataFrame) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    building = argparse.ArgumentParser(add_help=False)
+    dating = argparse.ArgumentParser(add_help=False)
+    dating.add_argument("--as-of", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    dating.add_argument("--overrides", nargs="*", help="user ids, in place of override_users")
+
+    building = argparse.ArgumentParser(add_help=False, parents=[dating])
     building.add_argument("--tables", required=True, help="folder of the input tables")
     building.add_argument("--warehouse", required=True, help="folder for the output tables")
-    building.add_argument("--as-of", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
-    building.add_argument("--overrides", nargs="*", help="user ids, in place of override_users")
+
+    one_csv = argparse.ArgumentParser(add_help=False)
+    one_csv.add_argument("csv", help="path or URI of the CSV, or its key with --bucket")
+    one_csv.add_argument("--bucket", help="S3 bucket that holds the CSV")
 
     sending = argparse.ArgumentParser(add_help=False)
     target = sending.add_mutually_exclusive_group(required=True)
@@ -128,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--dry-run", action="store_true", help="do everything but send")
     sending.add_argument("--state", required=True, help="folder of this upload; reuse it to resume")
     sending.add_argument("--batch-size", type=int, default=DeliveryPolicy.batch_size)
-    sending.add_argument("--senders", type=int, default=DeliveryPolicy.senders)
+    sending.add_argument("--senders", type=int, help="default: 1, or every core in a dry run")
+    sending.add_argument("--wave-batches", type=int, help="batches between two saves of progress")
     sending.add_argument("--pause", type=float, default=DeliveryPolicy.pause_seconds)
 
     parser = argparse.ArgumentParser(prog="profilecast", description=__doc__)
@@ -141,13 +176,18 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add(rebuild, building).add_argument("--export", help="folder for the CSV export")
-    options = add(upload, sending)
-    options.add_argument("csv", help="path or URI of the CSV, or its key with --bucket")
-    options.add_argument("--bucket", help="S3 bucket that holds the CSV")
+    options = add(rebuild_catalog, dating)
+    options.add_argument("--database", required=True, help="database for the output tables")
+    options.add_argument("--input-database", help="database of the inputs, if it is another")
+    options = add(preview, one_csv)
+    options.add_argument("--output", required=True, help="folder for the records and reports")
+    options.add_argument("--batch-size", type=int, default=DeliveryPolicy.batch_size)
+    options = add(upload, one_csv, sending)
     options.add_argument("--order-column", help="integer column that gives the order to send in")
     add(upload_files, sending).add_argument("folder", help="path or URI of the folder")
     add(refresh, building, sending)
     add(replay, sending)
+    add(progress).add_argument("--state", required=True, help="folder of the upload")
     options = add(report)
     options.add_argument("query", help="module and function below the package")
     options.add_argument("--tables", required=True, help="folder of the input tables")

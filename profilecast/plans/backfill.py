@@ -1,25 +1,23 @@
 """The upload job: read contacts, convert them, deliver them and give a verdict.
 
 Everything that a run learns is kept in its folder, and the same call on the same folder resumes
-where the last one stopped. A new upload therefore needs a new folder.
+where the last one stopped. A new upload therefore needs a new folder: a call with other input or
+another batch size raises ``OtherRun``.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.operators.relational import union_all
-from profilecast.session import run_together
-from profilecast.sources.contact_csv import read_contact_csv
+from profilecast.plans.resuming import digest, rows_digest, start_or_resume
 from profilecast.sources.csv_files import file_cells
-from profilecast.sources.storage import Folder
-from profilecast.uploads.records import NO_IDENTIFIER, conversion_counts, convert
+from profilecast.sources.storage import Folder, list_files
+from profilecast.uploads.records import convert
+from profilecast.uploads.reports import report_conversion, store_conversion
 
 # An upload with nothing to send has failed, too.
 _VERDICT = "rows_valid > 0 AND failed = 0 AS ok"
@@ -37,13 +35,14 @@ def backfill_csv(
     The whole source is converted and stored before the first request, so one that cannot be read
     raises and sends nothing.
     """
-    if folder.is_complete("converted"):
-        converted = folder.read("converted")
-        if not converted.where(F.col("file_key") != uri).isEmpty():
-            raise FileExistsError(f"{folder.root} holds the upload of another source than {uri}")
-    else:
-        cells = read_contact_csv(folder.spark, uri, order_column)
-        converted = folder.replace("converted", convert(cells.withColumn("file_key", F.lit(uri))))
+    resumes = start_or_resume(
+        folder,
+        "converted",
+        source=digest(list_files(folder.spark, uri)),
+        order_column=order_column or "",
+        batch_size=policy.batch_size,
+    )
+    converted = folder.read("converted") if resumes else store_conversion(uri, folder, order_column)
     counts = report_conversion(converted, folder)
 
     outbox = Outbox(folder)
@@ -60,12 +59,15 @@ def backfill_files(
     Each file is read by its own header and batched by itself. An unreadable one sends nothing,
     has its ``problem`` in the summary, and does not affect the others.
     """
+    source = rows_digest(files.select("file_key", "content"))
+    start_or_resume(folder, "converted", source=source, batch_size=policy.batch_size)
     converted = folder.write_once("converted", convert(file_cells(files)))
     per_file = report_conversion(converted, folder, count_by=["file_key", "problem"])
     (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
 
     outbox = Outbox(folder)
-    n_waves = math.ceil((n_batches or 1) / policy.wave_batches)
+    wave_size = policy.wave_size(folder.spark.sparkContext.defaultParallelism)
+    n_waves = math.ceil((n_batches or 1) / wave_size)
     outbox.fill(converted.where("is_valid"), policy, file_groups=n_waves)
     outbox.send(endpoint, policy)
     summary = per_file.join(outbox.counts("file_key"), "file_key", "left").fillna(0)
@@ -82,6 +84,8 @@ def backfill_records(
 
     This sends whole profiles, or only their changes, with no CSV in between.
     """
+    source = rows_digest(records.select("record"))
+    start_or_resume(folder, "records", source=source, batch_size=policy.batch_size)
     row_no = "monotonically_increasing_id() AS row_no"
     stored = folder.write_once("records", records.selectExpr("'records' AS file_key", row_no, "*"))
     outbox = Outbox(folder)
@@ -90,22 +94,6 @@ def backfill_records(
     return folder.replace("summary", outbox.counts())
 
 
-def report_conversion(
-    converted: DataFrame, folder: Folder, count_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``rejects``, ``phone_warnings`` and ``row_counts``, and return the last."""
-    position = [name for name in ("file_key", "row_no") if name in converted.columns]
-    rejects = converted.where("NOT is_valid").select(*position, "rejected.*")
-    reports = {
-        "rejects": rejects.withColumn("reason", F.lit(NO_IDENTIFIER)),
-        "phone_warnings": converted.where("warning IS NOT NULL").select(*position, "warning.*"),
-        "row_counts": conversion_counts(converted, *count_by),
-    }
-    writes = [partial(folder.write_once, name, rows) for name, rows in reports.items()]
-    *_, counts = run_together(folder.spark, writes)
-    return counts
-
-
 def _summary(*counts: DataFrame) -> DataFrame:
     """Put one-row tables of counts side by side, and add the verdict."""
     stacked = union_all(counts)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.plans.backfill import backfill_csv
+from profilecast.plans.resuming import digest, rows_digest, start_or_resume
 from profilecast.profiles.build import rebuild_profiles
 from profilecast.sources.contact_csv import write_contact_csv
+from profilecast.sources.schemas import PROFILE_INPUTS
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Tables
 
@@ -24,8 +26,18 @@ def refresh_and_deliver(
     """Rebuild the tables in ``warehouse``, export the profiles as CSV and upload that export.
 
     The export and the state of the upload go to ``upload``. Once the export is complete, a
-    further call only resumes its delivery. Returns the summary of the upload.
+    further call only resumes its delivery, and raises ``OtherRun`` if it names other input files,
+    overrides, date, warehouse or batch size. Returns the summary of the upload.
     """
-    if not upload.is_complete("profile_csv"):
+    resumes = start_or_resume(
+        upload,
+        "profile_csv",
+        source=digest(file for name in PROFILE_INPUTS for file in tables[name].inputFiles()),
+        override_list=rows_digest(tables["override_users"]),
+        as_of=as_of.isoformat(),
+        warehouse=warehouse.root,
+        batch_size=policy.batch_size,
+    )
+    if not resumes:
         write_contact_csv(rebuild_profiles(tables, as_of, warehouse), upload.path("profile_csv"))
     return backfill_csv(upload.path("profile_csv"), endpoint, upload, policy)

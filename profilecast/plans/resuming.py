@@ -1,0 +1,50 @@
+"""Making sure that a job resumes only the work that it started.
+
+A state folder records what its run started from. Without that, a folder that is used again for
+other input would report the old verdict, although nothing of the new input was sent.
+"""
+
+import hashlib
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from profilecast.sources.storage import Folder, read_bytes, write_bytes
+
+
+class OtherRun(FileExistsError):
+    """The state folder belongs to a run with other input or settings."""
+
+
+def start_or_resume(folder: Folder, first_table: str, **inputs: str | int) -> bool:
+    """Tell whether a run has already stored ``first_table``, and raise if its ``inputs`` differ.
+
+    Until that table is complete nothing depends on the inputs, so they are recorded afresh.
+    """
+    record = folder.path(f"{first_table}_inputs") + "/inputs.json"
+    if not folder.is_complete(first_table):
+        if folder.exists("batches"):
+            raise OtherRun(f"{folder.root} holds another kind of upload; use a new folder")
+        write_bytes(folder.spark, record, json.dumps(inputs).encode())
+        return False
+    recorded = {}
+    if folder.exists(f"{first_table}_inputs"):
+        recorded = json.loads(read_bytes(folder.spark, record))
+    if changed := [name for name, value in inputs.items() if recorded.get(name) != value]:
+        raise OtherRun(
+            f"{folder.root} holds a run with another {' and '.join(changed)}; use a new folder"
+        )
+    return True
+
+
+def digest(values: Iterable) -> str:
+    return hashlib.sha256(json.dumps(sorted(values)).encode()).hexdigest()
+
+
+def rows_digest(rows: DataFrame) -> str:
+    """Sum up the content of a table, whatever the order of its rows."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(28, 0)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}:{total}"

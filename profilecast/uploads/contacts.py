@@ -18,15 +18,11 @@ def merge_load(cells: DataFrame, folder: Folder, load_no: int) -> None:
     load beats the stored value. Loads take rising numbers; one that is stored is not applied twice.
     """
     table = _contact_table(folder)
-    records = valid_attributes(cells).selectExpr(
-        "nvl2(external_id, 'external_id', 'email') AS id_kind",
-        "coalesce(external_id, email) AS identifier",
-        "*",
-    )
-    loaded = _latest_values(records)
+    loaded = merged_contacts(cells)
     if table.latest_version() is not None:
         # Narrowing first lets a small load filter the stored table without shuffling it.
-        stored = table.read().join(records.select(_CONTACT).distinct(), _CONTACT, "left_semi")
+        contacts = _by_contact(cells).select(_CONTACT).distinct()
+        stored = table.read().join(contacts, _CONTACT, "left_semi")
         loaded = (
             loaded.alias("new")
             .join(stored.alias("old"), _CONTACT, "left")
@@ -49,13 +45,26 @@ def stored_contacts(folder: Folder) -> DataFrame:
     )
 
 
+def merged_contacts(cells: DataFrame) -> DataFrame:
+    """Return each contact of one load with the last value that it gives every attribute."""
+    return (
+        _by_contact(cells)
+        .groupBy(_CONTACT)
+        .agg(
+            *(F.expr(f"max_by({x}, nvl2({x}, row_no, NULL)) AS {x}") for x in ATTRIBUTES),
+            F.expr("count(*) AS n_records"),
+            F.expr("max(row_no) AS last_row_no"),
+        )
+    )
+
+
 def _contact_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, "contacts", _CONTACT)
 
 
-def _latest_values(records: DataFrame) -> DataFrame:
-    return records.groupBy(_CONTACT).agg(
-        *(F.expr(f"max_by({name}, nvl2({name}, row_no, NULL)) AS {name}") for name in ATTRIBUTES),
-        F.expr("count(*) AS n_records"),
-        F.expr("max(row_no) AS last_row_no"),
+def _by_contact(cells: DataFrame) -> DataFrame:
+    return valid_attributes(cells).selectExpr(
+        "nvl2(external_id, 'external_id', 'email') AS id_kind",
+        "coalesce(external_id, email) AS identifier",
+        "*",
     )

@@ -18,6 +18,8 @@ from profilecast.sources.schemas import LIST_COLUMNS
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Source, open_tables, upload_cells
 from profilecast.uploads import contacts, records
+from profilecast.uploads.reports import preview_cells
+from profilecast.uploads.rollback import plan_rollback
 
 
 def read_csv_files(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +71,7 @@ def phone_warnings(spark: SparkSession, source: Source) -> DataFrame:
 
 def conversion_preview(spark: SparkSession, source: Source, n_rows: int = 5) -> DataFrame:
     """Show how the lists and the birth date convert, for the valid ones of the first rows."""
-    first_rows = upload_cells(spark, source).orderBy("row_no").limit(n_rows)
-    return records.valid_attributes(first_rows).select("row_no", *LIST_COLUMNS, "dob")
+    return preview_cells(upload_cells(spark, source), n_rows)
 
 
 def conversion_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,6 +106,15 @@ def merge_sparse_records(spark: SparkSession, source: Source, n_loads: int = 2)
     return contacts.stored_contacts(folder)
 
 
+def upload_rollback(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Build the records that restore the profile values which an upload overwrote."""
+    profiles = build_profiles(open_tables(spark, source), as_of)
+    folder = Folder.at(spark, output_dir, "rollback")
+    return plan_rollback(profiles, upload_cells(spark, source), folder)
+
+
 def trial_upload_sample(
     spark: SparkSession,
     source: Source,

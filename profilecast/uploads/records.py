@@ -56,13 +56,19 @@ def attribute_records(cells: DataFrame) -> DataFrame:
     return valid_attributes(cells).withColumn("record", record_json())
 
 
-def profile_records(profiles: DataFrame) -> DataFrame:
-    """Return ``(external_id, record)`` straight from typed profiles.
+def profile_attribute_values(profiles: DataFrame) -> DataFrame:
+    """Return the attribute values of typed profiles, with the unchanged id as ``profile_id``.
 
     Only null and ``''`` are missing here, so a user who is called ``NA`` keeps that name.
     """
-    cells = known_cells(as_text(profiles).selectExpr("external_id AS profile_id", "*"), [""])
-    return attribute_records(cells).selectExpr("profile_id AS external_id", "record")
+    texts = as_text(profiles).selectExpr("external_id AS profile_id", "*")
+    return valid_attributes(known_cells(texts, [""]))
+
+
+def profile_records(profiles: DataFrame) -> DataFrame:
+    """Return ``(external_id, record)`` straight from typed profiles."""
+    values = profile_attribute_values(profiles)
+    return values.select("profile_id", record_json()).toDF("external_id", "record")
 
 
 def rejected_rows(cells: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import math
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,10 +12,14 @@ from pyspark.errors import AnalysisException
 from profilecast import cli
 from profilecast.delivery import rehearsal
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
-from profilecast.plans.backfill import backfill_csv, backfill_records
+from profilecast.plans.backfill import backfill_csv, backfill_files, backfill_records
+from profilecast.plans.dry_run import dry_run_csv, dry_run_rows
 from profilecast.plans.queries import csv_backfill_by_file, profile_refresh_and_delivery
+from profilecast.plans.refresh import refresh_and_deliver
+from profilecast.plans.resuming import OtherRun
 from profilecast.portable_sql import portable_sql
-from profilecast.sources.tables import upload_cells
+from profilecast.sources.csv_files import load_files
+from profilecast.sources.tables import Tables, upload_cells
 from profilecast.uploads.contacts import merge_load, stored_contacts
 from profilecast.uploads.queries import profile_attributes_direct, trial_upload_sample
 from tests.support.datasets import on_every_dataset
@@ -58,10 +64,70 @@ def test_a_csv_is_converted_sent_and_reported_once(contacts, folder, spy):
         },
         {"email": "b@example.com", "phone": "+8210-1", "applied_business": "sc"},
     ]
-    assert folder.read("rejects", "row_no BIGINT, phone STRING").collect() == [(4, "01000000003")]
+    assert folder.read("rejects", "row_no BIGINT, phone STRING").collect() == [(3, "01000000003")]
     assert folder.read("phone_warnings", "identifier STRING").collect() == [("b@example.com",)]
-    with pytest.raises(FileExistsError):
-        backfill_csv(str(contacts.parent), spy.on(), folder, policy)
+
+
+def test_a_state_folder_is_refused_for_another_csv_or_batch_size(contacts, folder, spy):
+    backfill_csv(str(contacts), spy.on(), folder, UNTHROTTLED)
+    with pytest.raises(OtherRun, match="batch_size"):
+        backfill_csv(str(contacts), spy.on(), folder, replace(UNTHROTTLED, batch_size=7))
+    for changed in (contacts.with_name("other.csv"), contacts):
+        changed.write_text(CONTACTS + ",008\n")
+        with pytest.raises(OtherRun, match="source"):
+            backfill_csv(str(changed), spy.on(), folder, UNTHROTTLED)
+    with pytest.raises(OtherRun, match="kind of upload"):
+        backfill_records(folder.spark.sql("SELECT '{}' AS record"), spy.on(), folder, UNTHROTTLED)
+    assert len(spy.requests) == 1
+
+
+def test_every_object_in_a_folder_gets_a_verdict_and_new_ones_a_new_run(spark, contacts, folder):
+    def upload():
+        files = load_files(spark, str(contacts.parent))
+        return backfill_files(files, rehearsal.HEALTHY, folder, UNTHROTTLED).collect()
+
+    contacts.with_name("empty.csv").touch()
+    contacts.with_name("_b.csv").write_text(CONTACTS)
+    assert {row.file_key.rpartition("/")[2]: (row.problem, row.ok) for row in upload()} == {
+        "contacts.csv": (None, True),
+        "empty.csv": ("no header", False),
+        "_b.csv": ("its name hides it from Spark", False),
+    }
+    contacts.with_name("new.csv").write_text(CONTACTS)
+    with pytest.raises(OtherRun, match="source"):
+        upload()
+
+
+def test_a_state_folder_is_refused_for_other_records(spark, folder, spy):
+    for _ in range(2):
+        backfill_records(spark.sql("SELECT '{}' AS record"), spy.on(), folder, UNTHROTTLED)
+    with pytest.raises(OtherRun, match="source"):
+        backfill_records(spark.sql("SELECT '[]' AS record"), spy.on(), folder, UNTHROTTLED)
+    assert len(spy.requests) == 1
+
+
+def test_a_state_folder_is_refused_for_another_date(spark, awkward_dir, folder, spy):
+    def refresh(as_of):
+        tables, warehouse = Tables.from_parquet(spark, awkward_dir), folder.child("warehouse")
+        return refresh_and_deliver(tables, as_of, warehouse, spy.on(), folder, UNTHROTTLED).first()
+
+    assert refresh(date(2025, 10, 1)) == refresh(date(2025, 10, 1))
+    with pytest.raises(OtherRun, match="as_of"):
+        refresh(date(2025, 10, 28))
+    assert len(spy.requests) == 1
+
+
+def test_a_dry_run_reports_on_a_csv_and_follows_its_changes(contacts, folder, capsys):
+    assert dry_run_csv(str(contacts), folder, batch_size=1).collect() == [(3, 2, 1, 1)]
+    rows = sorted(dry_run_rows(folder).drop("record").collect())
+    assert rows == [(1, 1, False, True), (2, 2, True, True), (3, None, False, False)]
+    assert sorted(folder.read("preview").collect())[0] == (1, '["kdt","hh"]', None, None, None)
+
+    contacts.write_text("email\n" + "a\n" * 6)
+    assert cli.main(["preview", str(contacts), "--output", folder.root]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows_rejected"] == 0
+    expected = [(row_no, '{"email":"a"}', 1, False, row_no <= 5) for row_no in range(1, 7)]
+    assert sorted(dry_run_rows(folder).collect()) == expected
 
 
 def test_an_upload_without_valid_rows_fails_and_sends_nothing(contacts, folder, spy):
@@ -74,9 +140,12 @@ def test_an_upload_without_valid_rows_fails_and_sends_nothing(contacts, folder,
 def test_an_unreadable_source_sends_nothing(contacts, folder, spy):
     with pytest.raises(AnalysisException):
         backfill_csv(f"{contacts}.absent", spy.on(), folder, UNTHROTTLED)
-    contacts.write_text(CONTACTS + "1,2,3,4,5,6,7\n")
-    with pytest.raises(Exception, match="more cells"):
-        backfill_csv(str(contacts), spy.on(), folder, UNTHROTTLED)
+    contacts.with_name("_SUCCESS").touch()
+    for damage, problem in [("1,2,3,4,5,6,7\n", "more cells"), ('1,"2\n3,4\n', "never closes")]:
+        contacts.write_text(CONTACTS + damage)
+        for source in (contacts, contacts.parent):
+            with pytest.raises(Exception, match=problem):
+                backfill_csv(str(source), spy.on(), folder, UNTHROTTLED)
     assert not spy.requests
 
 
@@ -143,6 +212,8 @@ def test_the_exit_status_is_the_verdict(contacts, folder, capsys):
     assert cli.main(["upload", str(contacts), "--state", folder.path("one"), "--dry-run"]) == 0
     assert json.loads(capsys.readouterr().out)["delivered"] == 2
     assert not folder.exists("one/ledger")
+    assert cli.main(["progress", "--state", folder.path("one/dry_run")]) == 0
+    assert json.loads(capsys.readouterr().out)["unsent"] == 0
     assert cli.main(["replay", "--state", folder.path("one"), "--dry-run"]) == 0
 
     inbox = contacts.parent
@@ -150,6 +221,12 @@ def test_the_exit_status_is_the_verdict(contacts, folder, capsys):
     assert cli.main(["upload-files", str(inbox), "--state", folder.path("all"), "--dry-run"]) == 1
 
 
+def test_the_wave_size_is_an_option(contacts, folder):
+    options = ["--state", folder.root, "--dry-run", "--batch-size", "1", "--wave-batches", "1"]
+    assert cli.main(["upload", str(contacts), *options]) == 0
+    assert folder.child("dry_run/batches").partitions("wave") == ["wave=0", "wave=1"]
+
+
 def test_tables_are_built_and_reported_on_from_the_command_line(awkward_dir, folder):
     build = ["--tables", awkward_dir, "--warehouse", folder.root, "--as-of", "2025-10-28"]
     assert cli.main(["rebuild", *build, "--export", folder.path("csv")]) == 0
