@@ -111,7 +111,8 @@ class Blocks:
         def run(block: pa.Table, found: pa.Table) -> pa.Table:
             return pa.table(step(_ordered(block), found)).select(layout.names).cast(layout)
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        together = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
+        return together.applyInArrow(run, schema)
 
 
 def _ordered(block: pa.Table) -> pa.Table:

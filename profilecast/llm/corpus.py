@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def id_and_text(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Select ``doc_id`` and ``text``, and the ``carry`` columns, if any, as a struct ``carried``."""
+    """Select ``doc_id`` and ``text``, and any ``carry`` columns as a struct ``carried``."""
     carried = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in carry))
     return docs.select(
         F.col("doc_id").cast("bigint"),

@@ -27,7 +27,8 @@ def find_contamination(
         corpus = PositionalIndex.build(corpus, Folder.scratch(corpus.sparkSession, "index").root)
     windows = benchmark_windows(benchmark, window)
 
-    earlier = Window.partitionBy(_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(_DOCUMENT).orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     hits = materialize(
         corpus.search(windows, slop)

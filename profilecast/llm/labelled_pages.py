@@ -86,7 +86,7 @@ class _Layout:
         opening, closing = self._container(["article", "article", "main"], CONTENT_NAMES)
         if chance.random() < 0.15:
             opening, closing = "<div>", "</div>"
-        frame = chance.choice(["<html><body>", "<html><body><div>", "<body>", "", "<table><tr><td>"])
+        frame = chance.choice(["<html><body>", "<body><div>", "<body>", "", "<table><tr><td>"])
         if opening == "<article>" and chance.random() < 0.3:
             frame += "<main>"
         before, after = (

@@ -32,7 +32,7 @@ _SLICE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[i, j]`` is the rank of ``ngrams[i]`` in ``languages[j]``, or -1 if beyond ``size``."""
+    """``ranks[i, j]`` is the rank of ``ngrams[i]`` in ``languages[j]``, or -1 beyond ``size``."""
 
     languages: tuple[str, ...]
     ngrams: np.ndarray

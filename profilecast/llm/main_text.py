@@ -1,4 +1,4 @@
-"""Extract the article of a web page by labelling its leaf blocks with a conditional random field."""
+"""Extract a page's article by labelling its leaf blocks with a conditional random field."""
 
 from collections.abc import Iterable, Iterator
 from itertools import compress

@@ -46,6 +46,10 @@ class _Shard:
     bounds: np.ndarray
     matrix: WaveletMatrix
 
+    @property
+    def size(self) -> int:
+        return self.matrix.size
+
 
 @dataclass(frozen=True)
 class TokenShards:
@@ -93,7 +97,8 @@ class TokenShards:
                 "ids": ids.to_arrow().cast("binary"),
             }
 
-        return _visit(self._shards(), read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
+        schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
+        return _visit(self._shards(), read, schema)
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """Return each ``token`` with its ``n_occurrences`` and ``n_documents``, by rank alone."""
@@ -127,10 +132,10 @@ class TokenShards:
         return _visit(self._shards(), find, "position BIGINT, doc_id BIGINT, offset BIGINT")
 
     def tokens(self, start: int, end: int) -> DataFrame:
-        """Return ``position`` and ``token`` from ``start`` up to ``end``, without decoding others."""
+        """Return ``position`` and ``token`` from ``start`` up to ``end``, decoding no others."""
 
         def access(shard: _Shard) -> dict:
-            places = np.arange(*np.clip([start - shard.start, end - shard.start], 0, shard.bounds[-1]))
+            places = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.size))
             return {"position": shard.start + places, "token": shard.matrix.access(places)}
 
         touched = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)

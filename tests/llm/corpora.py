@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 
 SYLLABLES = "ba be ko ku mi mo na ré sü ta ti vo".split()
 # Names that the operators use for columns of their own.
-CLASHING = ["block", "key", "count", "row", "spans", "kept", "carried", "identity", "n_words", "a.b"]
+CLASHING = "block key count row spans kept carried identity n_words a.b".split()
 
 
 def prose(seed, n_words):
-    """Return sentences that pass the quality rules and share no passage with those of other seeds."""
+    """Return sentences that pass the quality rules and share no passage with another seed's."""
     chance = random.Random(seed)
     words = [
         chance.choice(["the", "of", "and"])

@@ -23,7 +23,8 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     """A model that has seen only the pages with even ids."""
-    return train_extractor(label_pages(read_table(spark, sample_dir, "pages").where("page_id % 2 = 0")))
+    seen = read_table(spark, sample_dir, "pages").where("page_id % 2 = 0")
+    return train_extractor(label_pages(seen))
 
 
 def extract(spark, model, pages):
@@ -56,12 +57,14 @@ def test_viterbi_and_marginals_equal_a_search_of_all_labellings(seed):
         labels: math.exp(scores @ labels + sum(moves[pair] for pair in pairwise(labels)))
         for labels in product((0, 1), repeat=len(scores))
     }
-    model = ChainModel({str(place): score for place, score in enumerate(scores.tolist())}, moves.tolist())
-    assert model.decode([[str(place)] for place in range(len(scores))]) == list(max(weights, key=weights.get))
+    names = list(map(str, range(len(scores))))
+    model = ChainModel(dict(zip(names, scores.tolist())), moves.tolist())
+    assert model.decode([[name] for name in names]) == list(max(weights, key=weights.get))
 
     chances, pairs = marginals(scores, moves, np.array([len(scores)]))
     total = sum(weights.values())
-    assert chances == pytest.approx(sum(np.array(x) * weight for x, weight in weights.items()) / total)
+    trues = sum(np.array(labels) * weight for labels, weight in weights.items())
+    assert chances == pytest.approx(trues / total)
     rises = sum(list(pairwise(x)).count((0, 1)) * weight for x, weight in weights.items())
     assert pairs[0, 1] == pytest.approx(rises / total)
 
@@ -78,17 +81,20 @@ def test_held_out_pages_give_exactly_their_article(spark, sample_dir, model):
 
 def test_layouts_unlike_those_of_the_crawl(spark, model):
     body = f"<h1>Title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p>"
-    interrupted = body.replace("<h2>", f'<div class="ad-slot">{OTHER}</div><aside>Aside.</aside><h2>')
+    adverts = f'<div class="ad-slot">{OTHER}</div><aside>Aside.</aside>'
+    interrupted = body.replace("<h2>", f"{adverts}<h2>")
     comments = f'<section id="comments"><h2>3 replies</h2><article><p>{OTHER}</article></section>'
     pages = [
         f'<header><h1>Site</h1>{LINKS}</header><div class="cookieNotice"><p>{OTHER}</div><main>'
         f"<article>{interrupted}{comments}</article></main><footer><p>{OTHER}</footer>",
         f'<body class="sidebar-left"><div id="menu">{LINKS}</div><div class="wrap has-sidebar">'
         f'<div class="post-body">{body}</div><div class="sidebar"><p>{OTHER}</div>{comments}</div>',
-        f'<div class="x1">{LINKS}</div><div class="x2">{body}</div><div class="x3">© 2020 Site</div>',
+        f'<div class="x1">{LINKS}</div><div class="x2">{body}</div>'
+        '<div class="x3">© 2020 Site</div>',
         f"<table><tr><td>{LINKS}<td>{body}</table><center><a href=/>Top</a></center>",
         f"<main>{body}<form><p>{OTHER}<button>Send</button></form></main><p hidden>{OTHER}",
-        f'<form><div class="content-sidebar-wrap"><article>{body}</article><nav>{LINKS}</nav></div>',
+        f'<form><div class="content-sidebar-wrap"><article>{body}</article>'
+        f"<nav>{LINKS}</nav></div>",
         body,
     ]
     assert extract(spark, model, pages) == [f"Title {FIRST} Part two {SECOND}"] * len(pages)
@@ -100,12 +106,12 @@ def test_odd_pages(spark, model):
         "": "",
         f"<nav>{LINKS}</nav><footer>{OTHER}</footer>": "",
         "<article><h1></h1><p>To.</p></article>": "To.",
-        f"<article><p>{FIRST}{LINKS}<table><tr><td>1<td>©</table>": f"{FIRST} Home About us Contact 1 ©",
+        f"<article><p>{FIRST}{LINKS}<table><tr><td>1<td>©": f"{FIRST} Home About us Contact 1 ©",
         "<article>" + f"<p>{FIRST}" * 5000: " ".join([FIRST] * 5000),
     }
     assert extract(spark, model, cases) == list(cases.values())
 
 
 def test_hand_labelled_pages_can_teach_another_rule(spark):
-    labelled = spark.sql("SELECT '<p>a<pre>b</pre><p>c' AS html, array(false, true, false) AS labels")
+    labelled = spark.sql("SELECT '<p>a<pre>b</pre><p>c' html, array(false, true, false) labels")
     assert extract(spark, train_extractor(labelled), ["<p>x<pre>y</pre><p>z"]) == ["y"]

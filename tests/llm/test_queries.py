@@ -32,7 +32,7 @@ def test_suffix_array_dedup(spark, corpus_dir):
     assert_starts_with(
         queries.suffix_array_dedup(spark, corpus_dir),
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
-        [(doc, size, size - len(kept), len(spans), sha256(kept)) for doc, size, spans, kept in rows],
+        [(doc, n, n - len(kept), len(spans), sha256(kept)) for doc, n, spans, kept in rows],
     )
 
 
@@ -88,10 +88,10 @@ def test_benchmark_decontamination(spark, corpus_dir):
 
 
 def test_language_id_answers_for_every_text_with_a_letter(spark, corpus_dir):
-    result = queries.language_id(spark, corpus_dir)
+    properties = "lang_pred != 'und' AS is_known", "score BETWEEN 0 AND 1 AS in_range"
     assert_starts_with(
-        result.selectExpr("doc_id", "held_out", "lang_pred != 'und' AS a", "score BETWEEN 0 AND 1 b"),
-        "doc_id bigint, held_out boolean, a boolean, b boolean",
+        queries.language_id(spark, corpus_dir).selectExpr("doc_id", "held_out", *properties),
+        "doc_id bigint, held_out boolean, is_known boolean, in_range boolean",
         [
             (
                 doc_id,
