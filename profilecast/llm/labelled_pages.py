@@ -34,7 +34,7 @@ def label_pages(pages: DataFrame, max_pages: int = 256, layouts: int = 768) -> D
     The pages are a repeatable sample of at most ``max_pages``, and about ``layouts`` more are set
     from their prose.
     """
-    sample = bounded_sample(pages.select("page_id", "html").where("html != ''"), max_pages)
+    sample = bounded_sample(pages.select("page_id", "html"), max_pages)
     groups = -(-max_pages // _PAGES_PER_TASK)
     return (
         sample.repartition(groups, F.xxhash64("html"))
