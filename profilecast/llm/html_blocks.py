@@ -5,7 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
-ARTICLE, _CONTENT, _FURNITURE, _UNMARKED = "article", "content", "furniture", "unmarked"
+ARTICLE, _OTHER_ARTICLE = "article", "other article"
+_CONTENT, _FURNITURE, _UNMARKED = "content", "furniture", "unmarked"
 
 # Elements by the part that they play in HTML.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +52,7 @@ class Element:
     block_tag: str = ""
     block_no: int = 0
     parent_no: int = 0
+    article_no: int = 0
     ancestor_tags: frozenset[str] = frozenset()
     # How many of it and its ancestors the markup calls content, and how many furniture.
     in_content: int = 0
@@ -112,16 +114,23 @@ def marked_roles(leaves: list[Leaf]) -> list[str]:
     """Return what the tags and names around each leaf say that it is.
 
     Furniture that encloses all content and its heading, such as a form around the whole page, is
-    only a frame and does not count.
+    only a frame and does not count. Of several article elements, which also mark teasers and
+    comments, the page's own is the longest of those with a top heading, or else of all.
     """
     content = [leaf.element for leaf in leaves if leaf.element.in_content]
     frames = min((element.in_furniture for element in content), default=0)
     if not any(x.block_tag == "h1" and x.in_furniture == frames for x in content):
         frames = 0
+    sizes, headed = Counter(), Counter()
+    for leaf in leaves:
+        if leaf.element.article_no and leaf.element.in_furniture == frames:
+            sizes[leaf.element.article_no] += len(leaf.text)
+            headed[leaf.element.article_no] |= leaf.element.block_tag == "h1"
+    own = max(sizes, key=lambda number: (headed[number], sizes[number]), default=None)
 
     def role(element: Element) -> str:
         if element.in_content and element.in_furniture == frames:
-            return ARTICLE if "article" in element.ancestor_tags else _CONTENT
+            return {0: _CONTENT, own: ARTICLE}.get(element.article_no, _OTHER_ARTICLE)
         return _FURNITURE if element.in_furniture else _UNMARKED
 
     return [role(leaf.element) for leaf in leaves]
@@ -173,6 +182,7 @@ class _LeafParser(HTMLParser):
                 "block_tag": known,
                 "block_no": self._blocks,
                 "parent_no": outer.block_no,
+                "article_no": self._blocks if tag == "article" else outer.article_no,
                 "ancestor_tags": outer.ancestor_tags | {known},
                 "in_content": outer.in_content + (role == _CONTENT),
                 "in_furniture": outer.in_furniture + (role == _FURNITURE),

@@ -5,15 +5,17 @@ the crawl is also set into varied layouts, whose labels are known from their mak
 name none of their parts, which teaches the model to judge by the text.
 """
 
+import math
 import random
 from collections.abc import Iterable, Iterator
 from functools import partial
 from html import escape
-from itertools import compress, cycle, islice
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from profilecast.llm import arrays
 from profilecast.llm.html_blocks import (
@@ -23,9 +25,10 @@ from profilecast.llm.html_blocks import (
     leaf_blocks,
     marked_roles,
 )
+from profilecast.sources.storage import materialize
 
 _LABELLED = pa.schema({"html": pa.string(), "labels": pa.list_(pa.bool_())})
-_PAGES_PER_TASK = 64
+_PAGES_PER_TASK = 32
 
 
 def label_pages(pages: DataFrame, max_pages: int = 256, layouts: int = 768) -> DataFrame:
@@ -34,13 +37,10 @@ def label_pages(pages: DataFrame, max_pages: int = 256, layouts: int = 768) -> D
     The pages are a repeatable sample of at most ``max_pages``, and about ``layouts`` more are set
     from their prose.
     """
-    sample = bounded_sample(pages.select("page_id", "html"), max_pages)
-    groups = -(-max_pages // _PAGES_PER_TASK)
-    return (
-        sample.repartition(groups, F.xxhash64("html"))
-        .sortWithinPartitions("html")
-        .mapInArrow(partial(_label, layouts // groups), "html STRING, labels ARRAY<BOOLEAN>")
-    )
+    sample = materialize(bounded_sample(pages.select("page_id", "html"), max_pages), "pages")
+    per_page = math.ceil(layouts / max(sample.count(), 1))
+    spread = sample.repartition(math.ceil(max_pages / _PAGES_PER_TASK), "page_id")
+    return spread.mapInArrow(partial(_label, per_page), from_arrow_schema(_LABELLED))
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
@@ -51,21 +51,22 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _label(layouts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    labelled, articles = [], []
     for batch in batches:
         for html in arrays.strings(batch["html"]):
-            leaves = leaf_blocks(html)
-            labels = [role == ARTICLE for role in marked_roles(leaves)]
-            if any(labels):
-                labelled.append({"html": html, "labels": labels})
-                leaves = compress(leaves, labels)
-            if prose := [leaf.text for leaf in leaves if not leaf.link_chars]:
-                articles.append(prose)
-    for number, prose in enumerate(islice(cycle(articles), layouts)):
-        parts = _Layout(prose, random.Random(f"{number} {prose[0]}")).page()
-        labels = [is_article for html, is_article in parts for _ in leaf_blocks(html)]
-        labelled.append({"html": "".join(html for html, _ in parts), "labels": labels})
-    yield pa.RecordBatch.from_pylist(labelled, _LABELLED)
+            yield pa.RecordBatch.from_pylist(list(_examples(html, layouts)), _LABELLED)
+
+
+def _examples(html: str, layouts: int) -> Iterator[dict]:
+    leaves = leaf_blocks(html)
+    labels = [role == ARTICLE for role in marked_roles(leaves)]
+    if any(labels):
+        yield {"html": html, "labels": labels}
+        leaves = compress(leaves, labels)
+    prose = [leaf.text for leaf in leaves if 2 * leaf.link_chars < len(leaf.text)]
+    for number in range(layouts if prose else 0):
+        parts = _Layout(prose, random.Random(f"{number} {html}")).page()
+        labels = [is_article for part, is_article in parts for _ in leaf_blocks(part)]
+        yield {"html": "".join(part for part, _ in parts), "labels": labels}
 
 
 class _Layout:
@@ -73,24 +74,28 @@ class _Layout:
 
     def __init__(self, prose: list[str], chance: random.Random):
         self._prose, self._chance = prose, chance
-        self._style = chance.choice(["tags", "tags", "names", "names", "bare"])
+        self._style = chance.choice(["tags", "tags", "names", "bare"])
 
     def page(self) -> list[tuple[str, bool]]:
         """Return the page in parts, each with whether it belongs to the article."""
         chance = self._chance
-        article = [(f"<h1>{self._words(9)}</h1>", True)] * (chance.random() < 0.9)
+        opening, closing = self._container(["article", "article", "main"], CONTENT_NAMES)
+        if chance.random() < 0.15:
+            opening, closing = "<div>", "</div>"
+        is_marked = opening not in ("<div>", "<section>")
+        has_title = chance.random() < 0.9
+        article = [(f"<h1>{self._words(9)}</h1>", True)] * has_title
         for _ in range(chance.choice([1, 2, 3, 5, 8, 12])):
             article.append((self._article_block(), True))
             if self._style != "bare" and chance.random() < 0.2:
                 article.append((self._furniture(), False))
-        opening, closing = self._container(["article", "article", "main"], CONTENT_NAMES)
-        if chance.random() < 0.15:
-            opening, closing = "<div>", "</div>"
         frame = chance.choice(["<html><body>", "<body><div>", "<body>", "", "<table><tr><td>"])
-        if opening == "<article>" and chance.random() < 0.3:
+        if opening == "<article>" and chance.random() < 0.4:
+            other = f"<article><h3>{self._link()}</h3><p>{self._paragraph()}</p></article>"
             frame += "<main>"
+            closing = chance.choice([other + closing, closing + other]) if has_title else closing
         before, after = (
-            "".join(self._furniture(named=opening == "<div>") for _ in range(chance.randint(0, 3)))
+            "".join(self._furniture(may_be_unnamed=is_marked) for _ in range(chance.randint(0, 3)))
             for _ in range(2)
         )
         return [(frame + before + opening, False), *article, (closing + after, False)]
@@ -115,7 +120,7 @@ class _Layout:
             return self._chance.choice(rare)
         return f"<p>{self._paragraph()}</p>"
 
-    def _furniture(self, named: bool = True) -> str:
+    def _furniture(self, may_be_unnamed: bool = False) -> str:
         """Return a menu, notice, advert, teaser, form, footer or reader comment."""
         links = [self._link() for _ in range(self._chance.randint(2, 5))]
         choices = [
@@ -127,14 +132,17 @@ class _Layout:
             f"<h3>{self._words(3)}</h3><ul><li>{'<li>'.join(links)}</ul>",
             f"<form><label>{self._words(4)}</label><button>{self._words(2)}</button></form>",
         ]
-        if self._style == "bare" or (not named and self._chance.random() < 0.2):
-            return f"<div>{self._chance.choice(choices)}</div>"
+        if self._style == "bare":
+            wrapper = self._chance.choice(["<div>{}</div>", "<center>{}</center>", "<td>{}</td>"])
+            return wrapper.format(self._chance.choice(choices))
         choices += [
             f"<h1>{self._words(4)}</h1>",
             f"<p>{self._paragraph()}</p><p>{self._paragraph()}</p>",
             f"<h2>{self._words(2)}</h2><div>{links[0]}<p>{self._paragraph()}</p></div>",
-            f"<article><p>{self._paragraph()}</p></article>",
         ]
+        if may_be_unnamed and self._chance.random() < 0.3:
+            return f"<div>{self._chance.choice(choices)}</div>"
+        choices.append(f"<article><p>{self._paragraph()}</p></article>")
         opening, closing = self._container(["aside", "footer", "header", "nav"], FURNITURE_NAMES)
         return opening + self._chance.choice(choices) + closing
 

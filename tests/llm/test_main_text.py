@@ -95,6 +95,8 @@ def test_layouts_unlike_those_of_the_crawl(spark, model):
         f"<main>{body}<form><p>{OTHER}<button>Send</button></form></main><p hidden>{OTHER}",
         f'<form><div class="content-sidebar-wrap"><article>{body}</article>'
         f"<nav>{LINKS}</nav></div>",
+        f"<main><article>{body}</article><section><h2>Replies</h2><p>{OTHER}</section></main>",
+        f"<article>{body}<article><p>{OTHER * 3}</article></article><article><p>Teaser</article>",
         body,
     ]
     assert extract(spark, model, pages) == [f"Title {FIRST} Part two {SECOND}"] * len(pages)
