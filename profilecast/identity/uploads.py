@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilecast.operators.components import connected_components
-from profilecast.operators.relational import lookup
+from profilecast.operators.relational import salted_lookup
 from profilecast.sources.storage import materialize
 from profilecast.sources.tables import Source, upload_cells
 from profilecast.uploads.records import valid_attributes
@@ -14,26 +14,27 @@ def upload_identity_resolution(spark: SparkSession, source: Source) -> DataFrame
     """Link rows through shared ids and emails, and give email-only rows an unambiguous id.
 
     Each identifier is stood for by the first row that has it. A row then links just two such
-    rows, and mostly the same one twice, so only true conflicts reach the graph search.
+    rows, and mostly the same one twice, so only true conflicts reach the graph search. All joins
+    are salted, since one id, one group, or the rows without an id may be a large share of all.
     """
     rows = valid_attributes(upload_cells(spark, source)).select("row_no", "external_id", "email")
     anchored = rows
     for column, first in {"external_id": "id_row", "email": "email_row"}.items():
         firsts = rows.groupBy(column).agg(F.min("row_no").alias(first))
-        anchored = lookup(anchored, firsts, column)
-    anchored = materialize(anchored.drop("email"), "identities")
+        anchored = salted_lookup(anchored, firsts, column, spread_by="row_no")
+    anchored = anchored.drop("email").withColumn("node", F.coalesce("id_row", "email_row"))
+    anchored = materialize(anchored, "identities")
 
-    grouped = (
-        anchored.withColumn("node", F.coalesce("id_row", "email_row"))
-        .join(connected_components(anchored, "id_row", "email_row"), "node", "left")
-        .withColumn("group_row_no", F.coalesce("component", "node"))
-    )
+    components = connected_components(anchored, "id_row", "email_row")
+    grouped = salted_lookup(anchored, components, "node", spread_by="row_no")
+    grouped = grouped.withColumn("group_row_no", F.coalesce("component", "node"))
+    grouped = materialize(grouped.drop("email_row", "node", "component"), "groups")
     groups = grouped.groupBy("group_row_no").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(row_no = id_row) AS n_external_ids"),
         F.expr("max(external_id) AS group_id"),
     )
-    return lookup(grouped, groups, "group_row_no").selectExpr(
+    return salted_lookup(grouped, groups, "group_row_no", spread_by="row_no").selectExpr(
         "row_no",
         "group_row_no",
         "n_rows",
