@@ -1,7 +1,9 @@
 """Anchors: a sparse sample of a text's substrings, on which equal windows always agree.
 
-The anchor of a window is the smallest hash among its substrings of two thirds its length
-(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring windows mostly share theirs.
+The anchor of a window is the hash of one of its substrings of two thirds its length, chosen by the
+window's bytes alone. Neighbouring windows mostly choose the same. The choice is that of Groot
+Koerkamp and Pibiri, "The mod-minimizer" (2024): the place of the shorter substring with the
+smallest hash, modulo the number of candidates.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from profilecast.llm.arrays import Texts
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # So many windows are hashed at once that their arrays stay in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 14
+# A sort key holds a hash in its upper half, and a place in the lower.
+_PLACE = np.uint64(0xFFFFFFFF)
 
 
 class Runs(NamedTuple):
@@ -47,26 +51,37 @@ def anchored_runs(texts: Texts, window: int) -> tuple[Runs, np.ndarray]:
     starts, anchors, last = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
     for first in range(0, count, _WINDOWS_AT_ONCE):
         size = min(_WINDOWS_AT_ONCE, count - first)
-        least = _sliding_min(_hashes(eight_bytes[first:], size + choices - 1, length), choices)
-        changes = np.concatenate([[least[0] != last], least[1:] != least[:-1]])
+        chosen = first + _chosen_places(eight_bytes[first:], size, window, choices)
+        changes = np.concatenate([[chosen[0] != last], chosen[1:] != chosen[:-1]])
         places = np.flatnonzero(changes | edge[first : first + size])
         starts.append(first + places)
-        anchors.append(least[places])
-        last = least[-1]
+        anchors.append(_hashes(eight_bytes, chosen[places], length))
+        last = chosen[-1]
 
     start, anchor = np.concatenate(starts), np.concatenate(anchors)
+    # Periodic text chooses a new place for every window, but the same substring.
+    is_new = edge[start] | (anchor != np.roll(anchor, 1))
+    start, anchor = start[is_new], anchor[is_new]
     inside = start + window <= texts.bounds[arrays.owners_of(start, texts.bounds) + 1]
     runs, source = Runs(start[inside], np.diff(start, append=count)[inside]).cut(choices)
     return runs, anchor[inside][source]
 
 
-def _hashes(eight_bytes: np.ndarray, count: int, length: int) -> np.ndarray:
-    """Hash the first ``count`` substrings of ``length`` bytes."""
-    last = max(length - 8, 0)
-    loaded = eight_bytes[: count + last] << np.uint64(8 * max(8 - length, 0))
-    hashes = np.full(count, _MULTIPLIER)
+def _chosen_places(eight_bytes: np.ndarray, count: int, window: int, choices: int) -> np.ndarray:
+    """Return where the anchor of each of the first ``count`` windows starts."""
+    span = min(2, window // choices) * choices
+    keys = _hashes(eight_bytes, slice(count + span - 1), window - span + 1)
+    keys &= ~_PLACE
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    least = (_sliding_min(keys, span) & _PLACE).view(np.int64)
+    return np.where(least >= np.arange(choices, choices + count), least - choices, least)
+
+
+def _hashes(eight_bytes: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+    """Hash the substrings of ``length`` bytes at these places."""
+    hashes, last = _MULTIPLIER, max(length - 8, 0)
     for offset in (*range(0, last, 8), last):
-        hashes ^= loaded[offset : offset + count]
+        hashes = hashes ^ eight_bytes[offset:][starts] << np.uint64(8 * max(8 - length, 0))
         hashes *= _MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
     return hashes

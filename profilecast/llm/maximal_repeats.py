@@ -37,6 +37,8 @@ from profilecast.llm.suffix_array import Repeats, find_maximal_repeats
 
 # Small routes share a suffix array of about this size.
 _ARRAY_BYTES = 1 << 16
+# An anchor that returns within a window and this many runs shows periodic text.
+_PERIOD_RUNS = 3
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -50,7 +52,9 @@ class Routing:
     hot_above: int = 1 << 14
 
 
-def maximal_repeats(docs: DataFrame, min_bytes: int = 50, routing: Routing = Routing()) -> DataFrame:
+def maximal_repeats(
+    docs: DataFrame, min_bytes: int = 50, routing: Routing = Routing()
+) -> DataFrame:
     """Return a row per occurrence of each maximal repeat of at least ``min_bytes`` UTF-8 bytes.
 
     The group is named by ``repeat_id``, a digest of its bytes, and has a ``length``,
@@ -113,14 +117,16 @@ def _repeats_by_passage(
         "block INT, route BIGINT, bytes BINARY, first_doc_id BIGINT, "
         "row ARRAY<INT>, doc_id ARRAY<BIGINT>, start ARRAY<INT>",
     )
-    places = places.withColumn("passage", F.xxhash64("bytes"))
+    places = places.withColumns({"passage": F.xxhash64("bytes"), "copies": F.size("row")})
     places = places.withColumn("route", F.coalesce("route", "passage"))
     schema = StructType.fromDDL(f"route BIGINT, passage BIGINT, repeats ARRAY<STRUCT<{fields}>>")
     layout = to_arrow_schema(schema)
     repeats = (
-        places.groupBy("passage", "route", "bytes")
-        .agg(F.min("first_doc_id").alias("first_doc_id"), F.sum(F.size("row")).alias("copies"))
-        .groupBy(F.pmod(F.xxhash64("route"), F.lit(4 * blocks.count)))
+        places.withColumn("share", F.pmod(F.xxhash64("route"), F.lit(4 * blocks.count)))
+        .repartition("share")
+        .groupBy("share", "passage", "route", "bytes")
+        .agg(F.min("first_doc_id").alias("first_doc_id"), F.sum("copies").alias("copies"))
+        .groupBy("share")
         .applyInArrow(lambda rows: _scan_routes(rows, min_bytes, describe).cast(layout), schema)
     )
     return places.join(repeats, ["passage", "route"]).select(
@@ -162,7 +168,8 @@ def _cut_passages(
     bucket = np.repeat(shared["bucket"].to_numpy(), pc.list_value_length(shared["key"]).to_numpy())
     known = pa.array(bucket.astype(np.int64) << 32 | key.view(np.uint32))
     entry = pc.index_in(anchor, known).fill_null(-1).to_numpy()
-    runs, anchor, entry = Runs(*(x[entry >= 0] for x in runs)), anchor[entry >= 0], entry[entry >= 0]
+    kept = np.flatnonzero(entry >= 0)
+    runs, anchor, entry = Runs(runs.start[kept], runs.size[kept]), anchor[kept], entry[kept]
 
     is_hot = total[entry] > routing.hot_above
     route = np.where(total[entry] > routing.frequent_above, anchor, first_page[entry])
@@ -170,9 +177,12 @@ def _cut_passages(
     route, anchor, is_hot = route[source], anchor[source], is_hot[source]
     row = arrays.owners_of(runs.start, texts.bounds)
 
-    # A periodic text keeps its anchor. Cutting it there turns it into copies of a short passage.
+    # Periodic text comes back to its anchors. Cut there, it turns into copies of a short passage.
     edge = np.ones(len(route) + 1, bool)
-    edge[1:-1] = (route[1:] != route[:-1]) | (anchor[1:] == anchor[:-1]) | is_hot[1:] | is_hot[:-1]
+    edge[1:-1] = (route[1:] != route[:-1]) | is_hot[1:] | is_hot[:-1]
+    for back in range(1, _PERIOD_RUNS + 1):
+        is_close = runs.start[back:] - runs.start[:-back] < min_bytes
+        edge[back:-1] |= is_close & (anchor[back:] == anchor[:-back])
     edge[1:-1] |= (row[1:] != row[:-1]) | (np.diff(runs.start) != runs.size[:-1])
     first = edge[:-1]
     start, row = runs.start[first], row[first]
