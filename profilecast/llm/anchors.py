@@ -28,6 +28,9 @@ class Runs(NamedTuple):
     start: np.ndarray
     size: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Runs:
+        return Runs(self.start[chosen], self.size[chosen])
+
     def cut(self, longest: np.ndarray | int) -> tuple[Runs, np.ndarray]:
         """Return runs of at most ``longest`` windows, and the run that each was cut from."""
         longest = np.broadcast_to(longest, self.size.shape)

@@ -13,7 +13,8 @@ their first ``min_bytes`` have the same anchor and so take the same *route*:
    places of the passages.
 
 Every repeated window lies in a repeat that lists all its occurrences. A repeat ends where the route
-changes, so a very long or frequent one is reported as overlapping pieces.
+changes. So one that is very long or frequent, or of which a part is shared more widely, may be
+reported as overlapping pieces.
 """
 
 from collections.abc import Callable, Sequence
@@ -159,50 +160,80 @@ def _count_anchors(min_bytes: int, routing: Routing, buckets: int, block: pa.Tab
 def _cut_passages(
     min_bytes: int, routing: Routing, buckets: int, block: pa.Table, shared: pa.Table
 ) -> Columns:
+    """Return the distinct passages of a block with their places. Hot windows get no route here."""
     texts = Texts.of(block["text"])
+    runs, anchor, total, first_page = _shared_runs(texts, min_bytes, buckets, shared)
+    route = np.where(total > routing.frequent_above, anchor, first_page)
+    is_hot = total > routing.hot_above
+    edge = _passage_edges(texts, min_bytes, runs, anchor, route, is_hot)
+    start, route, is_hot = runs.start[edge[:-1]], route[edge[:-1]], is_hot[edge[:-1]]
+    stretches = Runs(start, (runs.start + runs.size)[edge[1:]] - start)
+
+    # Only the first of equal stretches is cut into single windows; the others follow its cuts.
+    kind = _coded(texts, stretches, min_bytes).indices.to_numpy()
+    first = np.unique(kind, return_index=True)[1]
+    passages, source = stretches.take(first).cut(np.where(is_hot, 1, stretches.size)[first])
+    coded = _coded(texts, passages, min_bytes)
+    n_cuts = np.bincount(source)
+    passage = arrays.ranges(arrays.bounds_of(n_cuts)[kind], n_cuts[kind])
+    places = np.repeat(start - start[first][kind], n_cuts[kind])
+    places += (coded.indices.to_numpy().astype(np.int64) << 32 | passages.start)[passage]
+    places.sort()
+
+    bounds, start = arrays.run_bounds(places >> 32), places.astype(np.int32)
+    row = arrays.owners_of(start, texts.bounds)
+    doc_id = arrays.whole(block["doc_id"]).take(row)
+    origin = first[source[np.unique(coded.indices.to_numpy(), return_index=True)[1]]]
+    return {
+        "block": pa.repeat(block["block"][0], len(origin)),
+        "route": pa.array(route[origin], mask=is_hot[origin]),
+        "bytes": coded.dictionary,
+        "first_doc_id": doc_id.take(bounds[:-1]).fill_null(_NO_ID),
+        "row": arrays.lists(row, bounds),
+        "doc_id": arrays.lists(doc_id, bounds),
+        "start": arrays.lists(start - texts.bounds[row], bounds),
+    }
+
+
+def _shared_runs(
+    texts: Texts, min_bytes: int, buckets: int, shared: pa.Table
+) -> tuple[Runs, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the runs whose anchor is shared, each with that anchor, its total and first page."""
     runs, anchor = anchored_runs(texts, min_bytes)
     anchor = _bucket_and_key(anchor, buckets)
     key, total, first_page = (
         pc.list_flatten(shared[name]).to_numpy() for name in ("key", "total", "first_page")
     )
     bucket = np.repeat(shared["bucket"].to_numpy(), pc.list_value_length(shared["key"]).to_numpy())
-    known = pa.array(bucket.astype(np.int64) << 32 | key.view(np.uint32))
-    entry = pc.index_in(anchor, known).fill_null(-1).to_numpy()
-    kept = np.flatnonzero(entry >= 0)
-    runs, anchor, entry = Runs(runs.start[kept], runs.size[kept]), anchor[kept], entry[kept]
-
-    is_hot = total[entry] > routing.hot_above
-    route = np.where(total[entry] > routing.frequent_above, anchor, first_page[entry])
-    runs, source = runs.cut(np.where(is_hot, 1, runs.size))
-    route, anchor, is_hot = route[source], anchor[source], is_hot[source]
-    row = arrays.owners_of(runs.start, texts.bounds)
+    entry = pc.index_in(anchor, pa.array(bucket.astype(np.int64) << 32 | key.view(np.uint32)))
+    kept, entry = entry.is_valid().to_numpy(zero_copy_only=False), entry.drop_null().to_numpy()
+    return runs.take(kept), anchor[kept], total[entry], first_page[entry]
 
-    # Periodic text comes back to its anchors. Cut there, it turns into copies of a short passage.
+
+def _passage_edges(
+    texts: Texts, window: int, runs: Runs, anchor: np.ndarray, route: np.ndarray, is_hot: np.ndarray
+) -> np.ndarray:
+    """Tell before each run, and after the last, whether a passage ends there."""
+    row = arrays.owners_of(runs.start, texts.bounds)
     edge = np.ones(len(route) + 1, bool)
-    edge[1:-1] = (route[1:] != route[:-1]) | is_hot[1:] | is_hot[:-1]
+    edge[1:-1] = (row[1:] != row[:-1]) | (np.diff(runs.start) != runs.size[:-1])
+    edge[1:-1] |= (route[1:] != route[:-1]) | is_hot[1:] | is_hot[:-1]
+    # Periodic text comes back to its anchors. Cut there, it turns into copies of a short passage.
     for back in range(1, _PERIOD_RUNS + 1):
-        is_close = runs.start[back:] - runs.start[:-back] < min_bytes
+        is_close = runs.start[back:] - runs.start[:-back] < window
         edge[back:-1] |= is_close & (anchor[back:] == anchor[:-back])
-    edge[1:-1] |= (row[1:] != row[:-1]) | (np.diff(runs.start) != runs.size[:-1])
-    first = edge[:-1]
-    start, row = runs.start[first], row[first]
-    size = (runs.start + runs.size)[edge[1:]] - start + min_bytes - 1
-    passages = Texts(texts.data[arrays.ranges(start, size)], arrays.bounds_of(size))
-
-    coded = passages.to_arrow().dictionary_encode()
-    order = np.argsort(coded.indices.to_numpy(), kind="stable")
-    bounds = arrays.run_bounds(coded.indices.to_numpy()[order])
-    earliest, start, row = order[bounds[:-1]], start[order], row[order]
-    doc_id = arrays.whole(block["doc_id"]).take(row)
-    return {
-        "block": pa.repeat(block["block"][0], len(earliest)),
-        "route": pa.array(route[first][earliest], mask=is_hot[first][earliest]),
-        "bytes": coded.dictionary,
-        "first_doc_id": doc_id.take(bounds[:-1]).fill_null(_NO_ID),
-        "row": arrays.lists(row, bounds),
-        "doc_id": arrays.lists(doc_id, bounds),
-        "start": arrays.lists(start - texts.bounds[row], bounds),
-    }
+    return edge
+
+
+def _coded(texts: Texts, runs: Runs, window: int) -> pa.DictionaryArray:
+    """Return the bytes that each run of windows covers, as an index into the distinct ones."""
+    size = runs.size + window - 1
+    parts = [
+        texts.data[arrays.ranges(runs.start[first:end], size[first:end])]
+        for first, end in arrays.portions(size, _ARRAY_BYTES)
+    ]
+    covered = Texts(np.concatenate([texts.data[:0], *parts]), arrays.bounds_of(size))
+    return covered.to_arrow().dictionary_encode()
 
 
 def _scan_routes(passages: pa.Table, min_bytes: int, describe: Callable) -> pa.Table:

@@ -107,6 +107,12 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     assert counted(result.collect()) == counted(expected.without_later_repeats(docs, 50))
 
 
+def test_megabytes_of_one_hot_pattern(spark):
+    docs = [(1, "ab " * 700_000), (2, "<" + "ab " * 700_000 + ">")]
+    result = remove_later_repeats(frame(spark, docs)).selectExpr("doc_id", "length(kept)")
+    assert sorted(result.collect()) == [(1, 2_100_000), (2, 2)]
+
+
 def test_groups_list_all_their_occurrences(spark):
     long, short = PASSAGE.encode()[:200].decode(errors="ignore"), PASSAGE[:70]
     docs = [(1, f"<{long}>"), (2, f"[{long}]"), (3, f"({short}) {{{short}}}"), (4, None)]
