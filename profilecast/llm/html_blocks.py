@@ -2,15 +2,15 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 ARTICLE, _OTHER_ARTICLE = "article", "other article"
 _CONTENT, _FURNITURE, _UNMARKED = "content", "furniture", "unmarked"
 
 # Elements by the part that they play in HTML.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("canvas iframe noscript object script style svg template textarea title".split())
+_UNSEEN = set("canvas iframe noscript object svg template".split())
 _CONTENT_TAGS = {"article", "main"}
 _FURNITURE_TAGS = set("aside button dialog footer form header label menu nav select".split())
 _PARAGRAPH_ENDERS = set(
@@ -39,13 +39,28 @@ FURNITURE_NAMES = tuple(
     widget""".split()
 )
 
+# As in a browser, whatever is left open runs to the end of the page. So every token matches at the
+# first try and takes linear time, which the standard library's parser does not promise.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+_TOKEN = re.compile(
+    rf"""(?P<text>(?:[^<]+|<(?![a-z!?/]))++)
+    | <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
+    | <[^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"(&#)0*([0-9]{1,8})[0-9]*")
+
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as "has-sidebar" or "tag-cookies" do not say what their element is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
-@dataclass(frozen=True)
-class Element:
+class Element(NamedTuple):
     """An open element, with what it inherits from its ancestors."""
 
     tag: str = ""
@@ -61,8 +76,7 @@ class Element:
     is_unseen: bool = False
 
 
-@dataclass(frozen=True)
-class Leaf:
+class Leaf(NamedTuple):
     """The text between two block boundaries, with its white space collapsed."""
 
     text: str
@@ -72,11 +86,19 @@ class Leaf:
 
 def leaf_blocks(html: str) -> list[Leaf]:
     """Return the blocks of visible text in page order. Any markup, however broken, is accepted."""
-    parser = _LeafParser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    parser.close()
-    parser.end_leaf()
-    return parser.leaves
+    page = _Page()
+    for token in _TOKEN.finditer(html.removeprefix("\N{BYTE ORDER MARK}")):
+        text, tag, attributes = token.group("text", "tag", "attributes")
+        if text:
+            page.add_text(unescape(_LONG_REFERENCE.sub(r"\1\2", text)))
+        elif tag and tag.startswith("/"):
+            page.close(tag[1:].lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+            if attributes[-2:] in ("/", " /", '"/', "'/"):
+                page.close(tag.lower())
+    page.end_leaf()
+    return page.leaves
 
 
 def leaf_features(leaves: list[Leaf]) -> list[list[str]]:
@@ -136,12 +158,13 @@ def marked_roles(leaves: list[Leaf]) -> list[str]:
     return [role(leaf.element) for leaf in leaves]
 
 
-def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
+def _role(tag: str, written: str) -> str | None:
     if tag in ("html", "body"):
         return None
-    named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+    named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", named))}
-    style = (attributes.get("style") or "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
     if tag in _FURNITURE_TAGS or is_hidden or names.intersection(FURNITURE_NAMES):
         return _FURNITURE
@@ -150,9 +173,10 @@ def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
     return None
 
 
-class _LeafParser(HTMLParser):
+class _Page:
+    """The elements that are open so far, and the leaves that have ended."""
+
     def __init__(self):
-        super().__init__()
         self.leaves: list[Leaf] = []
         self._stack = [Element()]
         self._open = Counter()
@@ -160,12 +184,12 @@ class _LeafParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _PARAGRAPH_ENDERS and not self._stack[-1].is_unseen:
             while (block := self._stack[-1].block_tag) in {"p", *_IMPLIED_ENDS.get(tag, ())}:
-                self.handle_endtag(block)
+                self.close(block)
         if tag in _VOID:
-            self.handle_data(" " if tag in ("br", "hr") else "")
+            self.add_text(" " if tag in ("br", "hr") else "")
             return
         outer = self._stack[-1]
         changes = {
@@ -173,7 +197,7 @@ class _LeafParser(HTMLParser):
             "is_link": outer.is_link or tag == "a",
             "is_unseen": outer.is_unseen or tag in _UNSEEN,
         }
-        role = _role(tag, dict(attrs))
+        role = _role(tag, attributes)
         if (role or tag in _PARAGRAPH_ENDERS) and not changes["is_unseen"]:
             self.end_leaf()
             self._blocks += 1
@@ -187,12 +211,12 @@ class _LeafParser(HTMLParser):
                 "in_content": outer.in_content + (role == _CONTENT),
                 "in_furniture": outer.in_furniture + (role == _FURNITURE),
             }
-        self._stack.append(replace(outer, **changes))
+        self._stack.append(outer._replace(**changes))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self._open[tag]:
-            self.handle_data(" " if tag in ("p", "br") else "")
+            self.add_text(" " if tag in ("p", "br") else "")
             return
         while True:
             if self._stack[-1].block_no != self._stack[-2].block_no:
@@ -202,7 +226,7 @@ class _LeafParser(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._stack[-1].is_unseen:
             self._pieces.append(data)
             self._link_chars += len(data) * self._stack[-1].is_link

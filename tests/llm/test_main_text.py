@@ -42,8 +42,11 @@ def extract(spark, model, pages):
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></span>e", ["a", "b", "c", "d", "e"]),
         ('<p title="a>b">1 < 2<svg><text>s</text></svg><noscript><p>n</noscript>!', ["1 < 2!"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"<![x]>a<?b?><SCRIPT/><svg/>&#{'0' * 5000}65;&#{'9' * 5000};", ["aA\ufffd"]),
+        ("a<!-->b" + "<!-- " * 100_000, ["ab"]),
+        ("a" + "<a " * 100_000, ["a"]),
     ],
-    ids=["inline", "unseen", "lists", "odd", "deep"],
+    ids=["inline", "unseen", "lists", "odd", "deep", "broken", "open comments", "open tags"],
 )
 def test_leaf_blocks(markup, texts):
     assert [leaf.text for leaf in leaf_blocks(markup)] == texts
