@@ -81,7 +81,8 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 def strings(column: pa.Array) -> list[str]:
     """Return Python strings, taking null as empty and broken UTF-8 as replacement characters."""
-    return [(text or b"").decode(errors="replace") for text in column.cast("binary").to_pylist()]
+    texts = column.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in texts]
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -1,31 +1,36 @@
 """Encoding with a byte-level BPE tokenizer of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Callable
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from profilecast.llm import chunk_table
+from profilecast.llm import arrays, chunk_table
 from profilecast.llm.arrays import Texts
 
 # The bytes that stand last but one in the UTF-8 of a white-space character beyond ASCII.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+# Visible ASCII characters other than the comma and the full stop.
+_UNCUT_TOKEN = re.compile(r"(?:(?![,.])[!-~])+")
 
 
 class ByteBpe:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    The tokenizer's own pattern always splits where white space follows other text. So texts are
-    cut there, and each Python worker remembers the ids of up to ``memory_bytes`` of chunks.
+    The tokenizer's own pattern always splits where white space follows other text, and where a
+    comma or full stop follows a letter. So texts are cut there, and each Python worker remembers
+    the ids of up to ``memory_bytes`` of chunks.
     """
 
     def __init__(self, spark: SparkSession, path: str, memory_bytes: int = 48 << 20):
         definition = Path(path).read_text(encoding="utf-8")
-        if not _splits_at_white_space(json.loads(definition)):
+        if not _can_be_cut(json.loads(definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         # A worker keeps its copy of a broadcast value between tasks, and with it what it has added.
         self._state = spark.sparkContext.broadcast({"definition": definition})
@@ -38,7 +43,7 @@ class ByteBpe:
             state["segment"] = _segmenter(Tokenizer.from_str(state["definition"]))
             state["table"] = chunk_table.SCHEMA.empty_table()
         texts = Texts.of(column)
-        chunks = chunk_table.cut_chunks(texts, _space_after_text(texts.data))
+        chunks = chunk_table.cut_chunks(texts, _certain_splits(texts.data))
         ids, added = chunk_table.encode_chunks(chunks, state["table"], state["segment"])
         if state["table"].nbytes + added.nbytes > self._memory_bytes:
             # The chunks that came first are mostly the frequent ones.
@@ -49,29 +54,45 @@ class ByteBpe:
         return ids
 
 
-def _segmenter(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    return lambda chunks: [tokenizer.encode(x, add_special_tokens=False).ids for x in chunks]
+def _segmenter(tokenizer: Tokenizer) -> chunk_table.Segmenter:
+    """Encode many chunks in one call. Every byte is in one token, which shows where chunks end."""
+    sizes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, token_id in tokenizer.get_vocab().items():
+        sizes[token_id] = len(token)
 
+    def segment(chunks: list[str]) -> pa.ListArray:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.array(tokenizer.encode_batch_fast([chunks], **options)[0].ids, np.int32)
+        chunk_bounds = Texts.of(pa.array(chunks)).bounds
+        return arrays.lists(ids, np.searchsorted(arrays.bounds_of(sizes[ids]), chunk_bounds))
 
-def _space_after_text(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that certainly follows something other than white space."""
+    return segment
+
+
+def _certain_splits(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes before which the tokenizer splits whatever else the text holds."""
+    before, this = data[:-1], data[1:]
     is_cut = np.zeros(len(data), bool)
-    is_cut[1:] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
+    is_cut[1:] = ((this == ord(" ")) | (this == ord("\n"))) & (before > ord(" "))
     after_wide = np.flatnonzero(is_cut[2:] & (data[1:-1] >= 0x80)) + 2
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _IN_WIDE_SPACE)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut[1:] |= ((this == ord(",")) | (this == ord("."))) & after_letter
     return is_cut
 
 
-def _splits_at_white_space(definition: dict) -> bool:
+def _can_be_cut(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        definition["model"]["type"] == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1
+        and not any(definition["model"].get(option) for option in _BPE_OPTIONS)
+        and definition["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(
+            _UNCUT_TOKEN.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )

@@ -1,7 +1,7 @@
 """Tokenising through a table of distinct chunks.
 
 Where no token crosses certain cuts, the ids of a text are those of its chunks, end to end. Chunks
-repeat heavily, so each is segmented once and its ids are laid out at every position where it stands.
+repeat heavily, so each is segmented once and its ids are laid out wherever it stands.
 """
 
 from collections.abc import Callable
@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from profilecast.llm import arrays
 from profilecast.llm.arrays import Texts, Words
 
-SCHEMA = pa.schema({"chunk": pa.large_binary(), "ids": pa.list_(pa.int32())})
+IDS = pa.list_(pa.int32())
+SCHEMA = pa.schema({"chunk": pa.large_binary(), "ids": IDS})
 
 # Gives the ids of each of several chunks.
-Segmenter = Callable[[list[str]], list[list[int]]]
+Segmenter = Callable[[list[str]], pa.ListArray]
 
-_CHUNKS_AT_ONCE = 10_000
+_CHUNKS_AT_ONCE = 500
 
 
 def cut_chunks(texts: Texts, is_cut: np.ndarray) -> Words:
@@ -31,12 +32,11 @@ def cut_chunks(texts: Texts, is_cut: np.ndarray) -> Words:
 
 def segment_chunks(distinct: pa.Array, segment: Segmenter) -> pa.Table:
     """Return the table of these chunks and their ids."""
-    ids_type = SCHEMA.field("ids").type
     ids = [
-        pa.array(segment(arrays.strings(distinct.slice(first, _CHUNKS_AT_ONCE))), ids_type)
+        segment(arrays.strings(distinct.slice(first, _CHUNKS_AT_ONCE)))
         for first in range(0, len(distinct), _CHUNKS_AT_ONCE)
     ]
-    return pa.table([distinct, pa.chunked_array(ids, ids_type).combine_chunks()], schema=SCHEMA)
+    return pa.table([distinct, pa.chunked_array(ids, IDS).combine_chunks()], schema=SCHEMA)
 
 
 def encode_chunks(chunks: Words, table: pa.Table, segment: Segmenter) -> tuple[pa.Array, pa.Table]:

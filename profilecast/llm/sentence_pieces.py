@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -110,8 +109,9 @@ class SentencePieces:
             .where("n_slices > 1"),
             "chunks",
         )
-        # Counts are compared on a logarithmic scale, whose few hundred steps fit into one task.
-        counts = counts.withColumn("level", F.floor(8 * F.log2("n_slices")))
+        # Words are ranked in a few thousand levels: by the logarithm of their count, then by a hash.
+        level = "floor(8 * log2(n_slices)) * 32 + pmod(hash(chunk), 32)"
+        counts = counts.withColumn("level", F.expr(level))
         levels = counts.groupBy("level").count()
         levels = levels.withColumn("size", F.sum("count").over(Window.orderBy(F.desc("level"))))
         lowest = levels.where(F.col("size") <= max_chunks).agg(F.min("level")).first()[0]
@@ -124,7 +124,7 @@ class SentencePieces:
 
     def _segmenter(self) -> chunk_table.Segmenter:
         processor = SentencePieceProcessor(model_proto=self.model + _NO_NORMALISER)
-        return partial(processor.encode, num_threads=1)
+        return lambda chunks: pa.array(processor.encode(chunks, num_threads=1), chunk_table.IDS)
 
 
 def _marked_words(processor: SentencePieceProcessor, column: pa.Array) -> Words:
