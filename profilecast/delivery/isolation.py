@@ -9,6 +9,7 @@ from profilecast.delivery.batching import BATCH_KEY, BATCH_SCHEMA, pack_batches,
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
+from profilecast.delivery.resuming import rows_digest, start_or_resume
 from profilecast.delivery.sending import PART_REQUEST_SCHEMA, post_halving
 from profilecast.sources.storage import Folder
 
@@ -24,6 +25,8 @@ def isolate_refusals(
     run that stopped. A record that is refused alone becomes a dead letter, numbered by its row,
     which ``Outbox.replay`` can send. Returns, per record, ``n_requests`` and ``delivered``.
     """
+    source = rows_digest(records.select("file_key", "row_no", "record"))
+    start_or_resume(folder, "batches", source=source, batch_size=policy.batch_size)
     outbox = Outbox(folder)
     outbox.fill(records, policy)
     batches, ledger = folder.child("batches"), folder.child("isolation_ledger")

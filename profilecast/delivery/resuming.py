@@ -25,7 +25,7 @@ def start_or_resume(folder: Folder, first_table: str, **inputs: str | int) -> bo
     """
     record = folder.path(f"{first_table}_inputs") + "/inputs.json"
     if not folder.is_complete(first_table):
-        if folder.exists("batches"):
+        if folder.is_complete("batches"):
             raise OtherRun(f"{folder.root} holds another kind of upload; use a new folder")
         write_bytes(folder.spark, record, json.dumps(inputs).encode())
         return False

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
+from profilecast.delivery.resuming import digest, rows_digest, start_or_resume
 from profilecast.operators.relational import union_all
-from profilecast.plans.resuming import digest, rows_digest, start_or_resume
 from profilecast.sources.csv_files import file_cells
 from profilecast.sources.storage import Folder, list_files
 from profilecast.uploads.records import convert

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.policy import DeliveryPolicy
+from profilecast.delivery.resuming import digest, rows_digest, start_or_resume
 from profilecast.plans.backfill import backfill_csv
-from profilecast.plans.resuming import digest, rows_digest, start_or_resume
 from profilecast.profiles.build import rebuild_profiles
 from profilecast.sources.contact_csv import write_contact_csv
 from profilecast.sources.schemas import PROFILE_INPUTS

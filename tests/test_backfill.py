@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from profilecast import cli
 from profilecast.delivery import rehearsal
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
+from profilecast.delivery.resuming import OtherRun
 from profilecast.plans.backfill import backfill_csv, backfill_files, backfill_records
 from profilecast.plans.dry_run import dry_run_csv, dry_run_rows
 from profilecast.plans.queries import csv_backfill_by_file, profile_refresh_and_delivery
 from profilecast.plans.refresh import refresh_and_deliver
-from profilecast.plans.resuming import OtherRun
 from profilecast.portable_sql import portable_sql
 from profilecast.sources.csv_files import load_files
 from profilecast.sources.tables import Tables, upload_cells

@@ -22,6 +22,7 @@ from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.delivery.queries import throttled_delivery
 from profilecast.delivery.rehearsal import Fault, ScriptedEndpoint
+from profilecast.delivery.resuming import OtherRun
 from profilecast.portable_sql import portable_sql
 from tests.support.expected import run_sql
 
@@ -177,6 +178,17 @@ def test_an_outage_splits_nothing_and_a_later_run_delivers(folder, records, spy)
     assert spy.attempts == [(batch_no, attempt) for attempt in (1, 2) for batch_no in (1, 2, 3)]
 
 
+def test_records_refused_after_a_replay_can_be_replayed_too(folder, records, spy):
+    three, policy = records.where("row_no < 9"), replace(IN_ORDER, batch_size=1)
+    endpoint = ScriptedEndpoint([Fault(1, 2, 400), Fault(1, 3, 503), Fault(2, 3, 400)])
+    for _ in range(2):
+        isolate_refusals(three, endpoint, policy, folder)
+        Outbox(folder).replay(spy.on(), policy)
+    assert [record["external_id"] for record in spy.records] == ["1", "2"]
+    with pytest.raises(OtherRun):
+        isolate_refusals(records, endpoint, policy, folder)
+
+
 def test_only_waves_with_a_failure_are_retried_and_each_is_logged(folder, records, caplog):
     policy = replace(IN_ORDER, wave_batches=1)
     Outbox(folder).fill(records, policy)
