@@ -145,14 +145,16 @@ def marked_roles(leaves: list[Leaf]) -> list[str]:
         frames = 0
     sizes, headed = Counter(), Counter()
     for leaf in leaves:
-        if leaf.element.article_no and leaf.element.in_furniture == frames:
+        if leaf.element.in_content and leaf.element.in_furniture == frames:
             sizes[leaf.element.article_no] += len(leaf.text)
             headed[leaf.element.article_no] |= leaf.element.block_tag == "h1"
-    own = max(sizes, key=lambda number: (headed[number], sizes[number]), default=None)
+    # Content outside any article element, numbered 0, must be both headed and the longest.
+    rivals = [x for x in sizes if x or (headed[0] and sizes[0] == max(sizes.values()))]
+    own = max(rivals, key=lambda number: (headed[number], sizes[number]), default=0)
 
     def role(element: Element) -> str:
         if element.in_content and element.in_furniture == frames:
-            return {0: _CONTENT, own: ARTICLE}.get(element.article_no, _OTHER_ARTICLE)
+            return {own: ARTICLE, 0: _CONTENT}.get(element.article_no, _OTHER_ARTICLE)
         return _FURNITURE if element.in_furniture else _UNMARKED
 
     return [role(leaf.element) for leaf in leaves]

@@ -94,6 +94,8 @@ class _Layout:
             other = f"<article><h3>{self._link()}</h3><p>{self._paragraph()}</p></article>"
             frame += "<main>"
             closing = chance.choice([other + closing, closing + other]) if has_title else closing
+        elif opening == "<main>" and has_title and chance.random() < 0.3:
+            closing = f"<article>{self._words(1)}</article>{closing}"
         before, after = (
             "".join(self._furniture(may_be_unnamed=is_marked) for _ in range(chance.randint(0, 3)))
             for _ in range(2)

@@ -100,6 +100,7 @@ def test_layouts_unlike_those_of_the_crawl(spark, model):
         f"<nav>{LINKS}</nav></div>",
         f"<main><article>{body}</article><section><h2>Replies</h2><p>{OTHER}</section></main>",
         f"<article>{body}<article><p>{OTHER * 3}</article></article><article><p>Teaser</article>",
+        f"<main>{body}<article><h3>Teaser</h3><p>{OTHER}</article></main>",
         body,
     ]
     assert extract(spark, model, pages) == [f"Title {FIRST} Part two {SECOND}"] * len(pages)
