@@ -14,14 +14,13 @@ from profilecast.delivery import rehearsal
 from profilecast.delivery.endpoints import Endpoint, HttpEndpoint
 from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
-from profilecast.plans.backfill import backfill_csv, backfill_files
+from profilecast.plans.backfill import backfill_csv, backfill_folder
 from profilecast.plans.dry_run import dry_run_csv
 from profilecast.plans.refresh import refresh_and_deliver
 from profilecast.profiles.build import rebuild_in_catalog, rebuild_profiles
 from profilecast.session import session_builder
 from profilecast.sources.catalog import Database
 from profilecast.sources.contact_csv import object_uri, write_contact_csv
-from profilecast.sources.csv_files import load_files
 from profilecast.sources.storage import Folder
 from profilecast.sources.tables import Tables
 
@@ -79,8 +78,7 @@ def upload(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def upload_files(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Upload every CSV below a folder, each by its own header."""
-    files = load_files(spark, args.folder)
-    summary = backfill_files(files, args.endpoint, _state(spark, args), args.policy)
+    summary = backfill_folder(args.folder, args.endpoint, _state(spark, args), args.policy)
     totals = ["count(*) AS files", "count_if(NOT ok) AS files_failed", "bool_and(ok) IS TRUE AS ok"]
     return _print_verdict(summary.selectExpr(*totals))
 

@@ -32,7 +32,7 @@ def start_or_resume(folder: Folder, first_table: str, **inputs: str | int) -> bo
     recorded = {}
     if folder.exists(f"{first_table}_inputs"):
         recorded = json.loads(read_bytes(folder.spark, record))
-    if changed := [name for name, value in inputs.items() if recorded.get(name) != value]:
+    if changed := [name for name in recorded | inputs if recorded.get(name) != inputs.get(name)]:
         raise OtherRun(
             f"{folder.root} holds a run with another {' and '.join(changed)}; use a new folder"
         )

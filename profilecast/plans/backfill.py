@@ -14,7 +14,7 @@ from profilecast.delivery.outbox import Outbox
 from profilecast.delivery.policy import DeliveryPolicy
 from profilecast.delivery.resuming import digest, rows_digest, start_or_resume
 from profilecast.operators.relational import union_all
-from profilecast.sources.csv_files import file_cells
+from profilecast.sources.csv_files import file_cells, folder_cells
 from profilecast.sources.storage import Folder, list_files
 from profilecast.uploads.records import convert
 from profilecast.uploads.reports import report_conversion, store_conversion
@@ -62,16 +62,17 @@ def backfill_files(
     source = rows_digest(files.select("file_key", "content"))
     start_or_resume(folder, "converted", source=source, batch_size=policy.batch_size)
     converted = folder.write_once("converted", convert(file_cells(files)))
-    per_file = report_conversion(converted, folder, count_by=["file_key", "problem"])
-    (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
+    return _deliver_by_file(converted, endpoint, folder, policy)
 
-    outbox = Outbox(folder)
-    wave_size = policy.wave_size(folder.spark.sparkContext.defaultParallelism)
-    n_waves = math.ceil((n_batches or 1) / wave_size)
-    outbox.fill(converted.where("is_valid"), policy, file_groups=n_waves)
-    outbox.send(endpoint, policy)
-    summary = per_file.join(outbox.counts("file_key"), "file_key", "left").fillna(0)
-    return folder.replace("summary", summary.selectExpr("*", _VERDICT))
+
+def backfill_folder(
+    uri: str, endpoint: Endpoint, folder: Folder, policy: DeliveryPolicy = DeliveryPolicy()
+) -> DataFrame:
+    """Like ``backfill_files``, for every object below a folder or bucket prefix, of any size."""
+    source = digest(list_files(folder.spark, uri))
+    if not start_or_resume(folder, "converted", source=source, batch_size=policy.batch_size):
+        folder.replace("converted", convert(folder_cells(folder.spark, uri)))
+    return _deliver_by_file(folder.read("converted"), endpoint, folder, policy)
 
 
 def backfill_records(
@@ -94,6 +95,21 @@ def backfill_records(
     return folder.replace("summary", outbox.counts())
 
 
+def _deliver_by_file(
+    converted: DataFrame, endpoint: Endpoint, folder: Folder, policy: DeliveryPolicy
+) -> DataFrame:
+    per_file = report_conversion(converted, folder, count_by=["file_key", "problem"])
+    (n_batches,) = per_file.selectExpr(f"sum(ceil(rows_valid / {policy.batch_size}))").first()
+
+    outbox = Outbox(folder)
+    wave_size = policy.wave_size(folder.spark.sparkContext.defaultParallelism)
+    n_waves = math.ceil((n_batches or 1) / wave_size)
+    outbox.fill(converted.where("is_valid"), policy, file_groups=n_waves)
+    outbox.send(endpoint, policy)
+    summary = per_file.join(outbox.counts("file_key"), "file_key", "left").fillna(0)
+    return folder.replace("summary", summary.selectExpr("*", _VERDICT))
+
+
 def _summary(*counts: DataFrame) -> DataFrame:
     """Put one-row tables of counts side by side, and add the verdict."""
     stacked = union_all(counts)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilecast.functions import csv_text
-from profilecast.sources.csv_ranges import UnreadableCsv, read_records
+from profilecast.sources.csv_ranges import NO_HEADER, CsvScan, UnreadableCsv
 from profilecast.sources.schemas import PROFILE_COLUMNS
 from profilecast.sources.storage import replacing_writer
 
@@ -98,7 +98,13 @@ def read_contact_csv(
     than its header raises, at the latest on the first action. So does a folder whose files have
     different headers.
     """
-    header_text, records = read_records(spark, uri)
+    scan = CsvScan.of(spark, uri)
+    for file, problem in scan.problems.items():
+        if problem not in (None, NO_HEADER):
+            raise UnreadableCsv(f"{file} cannot be read: {problem}")
+    if all(scan.problems.values()):
+        raise UnreadableCsv(f"{uri} has {NO_HEADER}")
+    header_text = scan.first_header()
     header = next(csv.reader([header_text]))
     if order_column is not None and order_column not in header:
         raise UnreadableCsv(f"{uri} has no column {order_column!r}")
@@ -106,14 +112,14 @@ def read_contact_csv(
     def fail(problem: str) -> Column:
         return F.raise_error(F.format_string(f"%s has {problem} at row %d", "file", "row_no"))
 
-    record, is_header = F.col("record"), F.col("is_header")
+    record, is_header = F.col("record"), F.col("record_no") == 0
     is_data = (
         F.when(~F.is_valid_utf8(record), fail("text that is not UTF-8"))
         .when(is_header & (record != header_text), fail("another header"))
         .when(~csv_text.fits_width(record, len(header)), fail("more cells than the header"))
         .otherwise(~is_header)
     )
-    rows = records.where(is_data).withColumn("cells", csv_text.raw_cells(record))
+    rows = scan.records().where(is_data).withColumn("cells", csv_text.raw_cells(record))
 
     def cell(name: str) -> Column:
         return csv_text.unquote(F.get("cells", header.index(name)))

@@ -1,21 +1,26 @@
-"""Many small contact CSVs, each with a header of its own, held as ``(file_key, content)`` rows."""
+"""Many contact CSVs, each with a header of its own: in a folder, or as ``(file_key, content)``."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from profilecast.functions import csv_text
+from profilecast.operators.relational import salted_lookup, union_all
 from profilecast.sources.contact_csv import known_cells
+from profilecast.sources.csv_ranges import HIDDEN, NO_HEADER, UNCLOSED, CsvScan
 from profilecast.sources.schemas import PROFILE_COLUMNS
-from profilecast.sources.storage import list_files, literal_path
+from profilecast.sources.storage import list_files, literal_path, materialize
 
 # Records of one file that stay together when files are spread over tasks.
 _RECORDS_PER_SLICE = 1024
 
+_NOT_UTF8 = "not UTF-8"
+_TOO_WIDE = "a record has more cells than the header"
+
 
 def load_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Load every file below a folder or bucket prefix as ``(file_key, content)``."""
+    """Load every file below a folder or bucket prefix as ``(file_key, content)``, each whole."""
     return _contents(spark.read, uri).union(passed_over_files(spark, uri))
 
 
@@ -47,11 +52,11 @@ def open_files(files: DataFrame) -> DataFrame:
     content, last = F.col("content"), F.expr("try_element_at(lines, -1)")
     last_cells = csv_text.split_cells(csv_text.first_record(last))
     problem = (
-        F.when(content.isNull(), "its name hides it from Spark")
-        .when(~F.is_valid_utf8(content), "not UTF-8")
-        .when(last.isNull(), "no header")
-        .when(~csv_text.starts_with_record(last), "a quoted cell never closes")
-        .when(F.size(last_cells) > F.size("header"), "a record has more cells than the header")
+        F.when(content.isNull(), HIDDEN)
+        .when(~F.is_valid_utf8(content), _NOT_UTF8)
+        .when(last.isNull(), NO_HEADER)
+        .when(~csv_text.starts_with_record(last), UNCLOSED)
+        .when(F.size(last_cells) > F.size("header"), _TOO_WIDE)
     )
     return (
         files.withColumn("header", csv_text.split_cells(csv_text.first_record(content)))
@@ -75,13 +80,55 @@ def file_cells(files: DataFrame) -> DataFrame:
     one big file does not hold up the rest of the work.
     """
     file = ["file_key", "problem"]
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in PROFILE_COLUMNS)
-    named = [f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(PROFILE_COLUMNS)]
-    return known_cells(
+    return _by_own_header(
         open_files(files)
-        .selectExpr(*file, f"array({places}) AS places", "records")
+        .select(*file, _places().alias("places"), "records")
         .selectExpr(*file, "places", "posexplode_outer(records) AS (position, record)")
         .repartition("file_key", F.expr(f"position div {_RECORDS_PER_SLICE}"))
         .withColumn("cells", csv_text.split_cells(F.col("record")))
-        .selectExpr(*file, "position + 1L AS row_no", *named)
+        .withColumn("row_no", F.expr("position + 1L"))
+    )
+
+
+def folder_cells(spark: SparkSession, uri: str) -> DataFrame:
+    """Return what ``file_cells`` would for the files below ``uri``, which may be of any size."""
+    scan = CsvScan.of(spark, uri)
+    records = scan.records().select(
+        F.col("file").alias("file_key"),
+        F.col("record_no").alias("row_no"),
+        F.is_valid_utf8("record").alias("is_utf8"),
+        csv_text.split_cells(F.col("record")).alias("cells"),
+    )
+    records = materialize(records, "records")
+    measured = records.groupBy("file_key").agg(
+        F.expr("max(if(row_no = 0, cells, NULL)) AS header"),
+        F.expr("bool_and(is_utf8) AS is_utf8"),
+        F.expr("max(size(cells)) AS width"),
+        F.expr("max(row_no) AS n_rows"),
+    )
+    listed = [list(scan.problems), list(scan.problems.values())]
+    schema = pa.schema({"file_key": pa.string(), "problem": pa.string()})
+    problem = F.coalesce(
+        F.when(~F.col("is_utf8"), _NOT_UTF8),
+        "problem",
+        F.when(F.col("width") > F.size("header"), _TOO_WIDE),
     )
+    files = materialize(
+        spark.createDataFrame(pa.table(listed, schema=schema))
+        .join(measured, "file_key", "left")
+        .select("file_key", problem.alias("problem"), _places().alias("places"), "n_rows"),
+        "files",
+    )
+    rows = salted_lookup(records.where("row_no > 0"), files, "file_key", spread_by="row_no")
+    without_rows = files.where("problem IS NOT NULL OR n_rows = 0")
+    return _by_own_header(union_all([rows.where("problem IS NULL"), without_rows]))
+
+
+def _places() -> Column:
+    """Return where ``header`` has each known column, or -1."""
+    return F.array([F.array_position("header", name).cast("int") - 1 for name in PROFILE_COLUMNS])
+
+
+def _by_own_header(rows: DataFrame) -> DataFrame:
+    named = [f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(PROFILE_COLUMNS)]
+    return known_cells(rows.selectExpr("file_key", "problem", "row_no", *named))

@@ -7,12 +7,16 @@ at its end. Chaining these summaries settles every range, and a second scan cuts
 records where they lie. Only the parts of records that cross a range are shuffled.
 """
 
+from __future__ import annotations
+
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,8 +33,8 @@ _PIECE = re.compile(rf"[\r\n]*+(?:({RECORD_PATTERN})[\r\n]|(.+)|\Z)".encode(), r
 _PIECES = pa.schema(
     {
         "file": pa.string(),
+        "record_no": pa.int64(),
         "row_no": pa.int64(),
-        "is_header": pa.bool_(),
         "text": pa.binary(),
         # The start of the range, for a part of a record that crosses ranges; else null.
         "part_at": pa.int64(),
@@ -38,6 +42,10 @@ _PIECES = pa.schema(
 )
 _SNIFFED_BYTES = 1 << 16
 
+HIDDEN = "its name hides it from Spark"
+NO_HEADER = "no header"
+UNCLOSED = "a quoted cell never closes"
+
 
 class UnreadableCsv(ValueError):
     """The source exists but is not a CSV that can be trusted."""
@@ -52,76 +60,85 @@ class _Range(NamedTuple):
     n_records: int
 
 
-def read_records(spark: SparkSession, uri: str) -> tuple[str, DataFrame]:
-    """Return the first header, and ``(file, row_no, is_header, record)`` of every record.
+@dataclass(frozen=True)
+class CsvScan:
+    """The files at or below an address, after the first scan.
 
-    ``row_no`` counts the data records from 1, through the files in name order. Empty lines are
-    skipped. Raises ``UnreadableCsv`` if there is no header, if a quoted cell never closes, or if
-    Spark would pass over a file.
+    ``problems`` names every file, with what makes it unreadable as far as that scan can tell.
     """
-    files = [file for file in list_files(spark, uri) if file.size]
-    head = read_bytes(spark, files[0].path, _SNIFFED_BYTES) if files else b""
-    # Any line end serves to divide a file, provided that the file has it.
-    separator = b"\r" if b"\r" in head and b"\n" not in head else b"\n"
-    lines = spark.read.text(literal_path(uri), lineSep=separator.decode(), recursiveFileLookup=True)
-    if hidden := [file.path for file in files if file.is_hidden]:
-        raise UnreadableCsv(f"Spark cannot open {hidden[0]}; rename it")
-    lines = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "binary(value) AS line",
-    )
-
-    summaries = lines.mapInArrow(
-        partial(_sum_up, separator),
-        "file STRING, start BIGINT, n_records ARRAY<BIGINT>, ends_open ARRAY<BOOLEAN>",
-    )
-    # One short row per input split, of which Spark's own plan holds as many.
-    ranges = _settle(sorted(summaries.collect()))
-    first_file = next((file for (file, _), known in ranges.items() if known.n_records), None)
-    if first_file is None:
-        raise UnreadableCsv(f"{uri} has no header")
-
-    cut = partial(_cut_ranges, separator, spark.sparkContext.broadcast(_as_tuples(ranges)))
-    pieces = lines.mapInArrow(cut, from_arrow_schema(_PIECES))
-    key = ["file", "row_no", "is_header"]
-    records = pieces.where("part_at IS NULL").selectExpr(*key, "string(text) AS record")
-    if any(known.is_open for known in ranges.values()):
+
+    problems: dict[str, str | None]
+    _lines: DataFrame
+    _separator: bytes
+    _ranges: dict[tuple[str, int], _Range]
+
+    @classmethod
+    def of(cls, spark: SparkSession, uri: str) -> CsvScan:
+        files = list_files(spark, uri)
+        largest = max(files, key=attrgetter("size"), default=None)
+        head = read_bytes(spark, largest.path, _SNIFFED_BYTES) if largest else b""
+        # Any line end serves to divide a file, provided that the file has it.
+        separator = "\r" if b"\r" in head and b"\n" not in head else "\n"
+        lines = spark.read.text(literal_path(uri), lineSep=separator, recursiveFileLookup=True)
+        lines = lines.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS start",
+            "binary(value) AS line",
+        )
+        summaries = lines.mapInArrow(
+            partial(_sum_up, separator.encode()),
+            "file STRING, start BIGINT, n_records ARRAY<BIGINT>, ends_open ARRAY<BOOLEAN>",
+        )
+        # One short row per input split, of which Spark's own plan holds as many.
+        ranges, found = _settle(sorted(summaries.collect()))
+        unread = {x.path: HIDDEN if x.is_hidden and x.size else NO_HEADER for x in files}
+        return cls(unread | found, lines, separator.encode(), ranges)
+
+    def records(self) -> DataFrame:
+        """Return ``(file, record_no, row_no, record)``, without empty lines.
+
+        ``record_no`` counts within the file, from 0 for its header. ``row_no`` counts the data
+        records from 1, through the files in name order.
+        """
+        # As plain tuples, since a broadcast value must not need this package to be unpickled.
+        ranges = {place: tuple(known) for place, known in self._ranges.items()}
+        shared = self._lines.sparkSession.sparkContext.broadcast(ranges)
+        cut = partial(_cut_ranges, self._separator, shared)
+        pieces = self._lines.mapInArrow(cut, from_arrow_schema(_PIECES))
+        key = ["file", "record_no", "row_no"]
+        whole = pieces.where("part_at IS NULL").selectExpr(*key, "string(text) AS record")
+        if not any(known.is_open for known in self._ranges.values()):
+            return whole
         parts = "sort_array(collect_list(struct(part_at, string(text) AS text))).text"
         crossing = pieces.where("part_at IS NOT NULL").groupBy(key)
-        records = records.union(crossing.agg(F.expr(f"array_join({parts}, '')")))
-    return _first_record(lines.where(F.col("file") == first_file), separator), records
-
-
-def _settle(summaries: list[Row]) -> dict[tuple[str, int], _Range]:
-    ranges, rows = {}, 0
+        return whole.union(crossing.agg(F.expr(f"array_join({parts}, '')")))
+
+    def first_header(self) -> str:
+        """Return the first record of the first file that has one."""
+        file = next(file for (file, _), known in self._ranges.items() if known.n_records)
+        count = 2
+        while True:
+            taken = self._lines.where(F.col("file") == file).take(count)
+            pieces, is_open = _cut(b"".join(row.line + self._separator for row in taken), False)
+            if len(pieces) > is_open:
+                return pieces[0].decode(errors="replace")
+            if len(taken) < count:
+                raise UnreadableCsv(f"{file} changed while it was being read")
+            count *= 4
+
+
+def _settle(summaries: list[Row]) -> tuple[dict[tuple[str, int], _Range], dict[str, str | None]]:
+    """Return how each range starts, and the problem of each file if it has one."""
+    ranges, problems, rows = {}, {}, 0
     for file, own in groupby(summaries, attrgetter("file")):
         is_open, records = False, 0
         for summary in own:
             n_records = summary.n_records[is_open]
             ranges[file, summary.start] = _Range(is_open, records, rows, n_records)
             is_open, records = summary.ends_open[is_open], records + n_records
-        if is_open:
-            raise UnreadableCsv(f"a quoted cell never closes in {file}")
+        problems[unquote(file)] = UNCLOSED if is_open else None if records else NO_HEADER
         rows += max(records - 1, 0)
-    return ranges
-
-
-def _as_tuples(ranges: dict) -> dict:
-    """A broadcast value must not need this package to be unpickled."""
-    return {place: tuple(known) for place, known in ranges.items()}
-
-
-def _first_record(lines: DataFrame, separator: bytes) -> str:
-    count = 2
-    while True:
-        taken = lines.take(count)
-        pieces, is_open = _cut(b"".join(row.line + separator for row in taken), is_open=False)
-        if len(pieces) > is_open:
-            return pieces[0].decode(errors="replace")
-        if len(taken) < count:
-            raise UnreadableCsv("the source changed while it was being read")
-        count *= 4
+    return ranges, problems
 
 
 def _cut(text: bytes, is_open: bool) -> tuple[list[bytes], bool]:
@@ -176,9 +193,9 @@ def _cut_ranges(
         for pieces, is_part in _whole_records(texts, known.is_open):
             numbers = range(number, number + len(pieces))
             columns = [
-                [file] * len(pieces),
+                [unquote(file)] * len(pieces),
+                list(numbers),
                 [known.rows_in_earlier_files + own for own in numbers],
-                [own == 0 for own in numbers],
                 pieces,
                 [start if is_part or own < known.records_before else None for own in numbers],
             ]

@@ -13,7 +13,12 @@ from profilecast import cli
 from profilecast.delivery import rehearsal
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
 from profilecast.delivery.resuming import OtherRun
-from profilecast.plans.backfill import backfill_csv, backfill_files, backfill_records
+from profilecast.plans.backfill import (
+    backfill_csv,
+    backfill_files,
+    backfill_folder,
+    backfill_records,
+)
 from profilecast.plans.dry_run import dry_run_csv, dry_run_rows
 from profilecast.plans.queries import csv_backfill_by_file, profile_refresh_and_delivery
 from profilecast.plans.refresh import refresh_and_deliver
@@ -81,10 +86,12 @@ def test_a_state_folder_is_refused_for_another_csv_or_batch_size(contacts, folde
     assert len(spy.requests) == 1
 
 
-def test_every_object_in_a_folder_gets_a_verdict_and_new_ones_a_new_run(spark, contacts, folder):
+@pytest.mark.parametrize("job", [backfill_folder, backfill_files])
+def test_every_object_in_a_folder_gets_a_verdict_or_a_new_run(spark, contacts, folder, job):
     def upload():
-        files = load_files(spark, str(contacts.parent))
-        return backfill_files(files, rehearsal.HEALTHY, folder, UNTHROTTLED).collect()
+        uri = str(contacts.parent)
+        source = uri if job is backfill_folder else load_files(spark, uri)
+        return job(source, rehearsal.HEALTHY, folder, UNTHROTTLED).collect()
 
     contacts.with_name("empty.csv").touch()
     contacts.with_name("_b.csv").write_text(CONTACTS)

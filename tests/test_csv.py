@@ -13,7 +13,7 @@ from profilecast.sources.contact_csv import (
     read_contact_csv,
     write_contact_csv,
 )
-from profilecast.sources.csv_files import file_cells, load_files, open_files
+from profilecast.sources.csv_files import file_cells, folder_cells, load_files, open_files
 from profilecast.sources.csv_ranges import UnreadableCsv
 from profilecast.sources.schemas import PROFILE_COLUMNS
 from profilecast.uploads.queries import read_csv_files
@@ -219,6 +219,19 @@ def test_unreadable_files_say_why(spark, tmp_path):
     assert [row.problem for row in opened] == list(problems.values())
 
 
+def test_a_folder_read_in_ranges_equals_its_files_read_whole(spark, tmp_path, any_ranges):
+    chance = random.Random(9)
+    heads = [b"", b"email,phone\n", b'\xef\xbb\xbf\r"phone",x,email\r\n', b"email,\xff\n"]
+    (tmp_path / "more").mkdir()
+    for number in range(40):
+        text = random_text(chance, [*'"",,\n\n\r a', "email"], 12)
+        name = ["{}.csv", "a b+%41[{}].csv", "more/{}", "_{}.csv", "한{}.csv"][number % 5]
+        (tmp_path / name.format(number)).write_bytes(heads[number % 4] + text.encode())
+    whole = file_cells(load_files(spark, str(tmp_path))).collect()
+    assert len({row.file_key for row in whole}) == 40
+    assert bag(folder_cells(spark, str(tmp_path)).collect()) == bag(whole)
+
+
 def test_waiting_files_are_read_into_one_table(spark, data_dir):
     expected = expected_cells(parsed_files(data_dir))
     assert bag(read_csv_files(spark, data_dir).collect()) == bag(expected)
