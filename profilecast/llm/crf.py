@@ -24,7 +24,7 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, features: pa.ListArray, labels: pa.ListArray, steps: int = 80, penalty: float = 0.05
+        cls, features: pa.ListArray, labels: pa.ListArray, steps: int = 80, penalty: float = 0.3
     ) -> ChainModel:
         """Maximise the likelihood of chains of labels, less an L2 ``penalty``, by Rprop.
 

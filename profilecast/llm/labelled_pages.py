@@ -31,7 +31,7 @@ _LABELLED = pa.schema({"html": pa.string(), "labels": pa.list_(pa.bool_())})
 _PAGES_PER_TASK = 32
 
 
-def label_pages(pages: DataFrame, max_pages: int = 256, layouts: int = 768) -> DataFrame:
+def label_pages(pages: DataFrame, max_pages: int = 256, layouts: int = 1536) -> DataFrame:
     """Return ``html`` and ``labels``, one per leaf block and true for the article.
 
     The pages are a repeatable sample of at most ``max_pages``, and about ``layouts`` more are set
