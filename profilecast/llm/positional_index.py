@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from profilecast.llm import arrays
 from profilecast.llm.arrays import Texts, Words
 from profilecast.llm.corpus import TERMS, id_and_text
+from profilecast.operators.relational import salted_lookup
 from profilecast.sources.storage import materialize
 
 _INDEX = pa.schema(
@@ -90,7 +91,7 @@ class PositionalIndex:
 
         frequencies = postings.groupBy("term").agg(F.sum("frequency").alias("frequency"))
         plans = (
-            terms.join(frequencies, "term", "left")
+            salted_lookup(terms, frequencies, "term", spread_by="phrase")
             .groupBy("phrase")
             .agg(F.expr("sort_array(collect_list(struct(frequency, offset, term))) AS steps"))
             .selectExpr(
