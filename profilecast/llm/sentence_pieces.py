@@ -26,7 +26,9 @@ from profilecast.sources.storage import materialize
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SLICE_BYTES = 3 << 20
-_MAX_CHUNK_BYTES = 48
+_TABLE_BYTES = 48 << 20
+# Longer words hardly repeat, and counting them would shuffle whole texts that have no spaces.
+_MAX_WORD_BYTES = 64
 
 # A protobuf fragment that, appended to a model, turns its normaliser off for text that has been
 # normalised already: an empty character map, no dummy prefix, no removal of extra white space.
@@ -49,14 +51,16 @@ class SentencePieces:
                 raise ValueError(f"the piece {piece!r} of {path} spans two words")
         return pieces
 
-    def encode(self, docs: DataFrame, decode: bool = False, max_chunks: int = 500_000) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, decode: bool = False, table_bytes: int = _TABLE_BYTES
+    ) -> DataFrame:
         """Return ``doc_id`` and the ``ids`` that the library gives each text, without begin or end.
 
         With ``decode``, the text that these ids decode to follows as ``decoded``. A null or empty
         text has no ids. Rows are encoded alone, so null ids and repeated rows pass through.
         """
         rows = id_and_text(docs)
-        table = docs.sparkSession.sparkContext.broadcast(self.chunk_table(rows, max_chunks))
+        table = docs.sparkSession.sparkContext.broadcast(self.chunk_table(rows, table_bytes))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             processor, segment = self._processor(), self._segmenter()
@@ -82,8 +86,8 @@ class SentencePieces:
         )
         return rows.mapInArrow(run, "doc_id BIGINT, text STRING")
 
-    def chunk_table(self, docs: DataFrame, max_chunks: int) -> pa.Table:
-        """Segment the short marked words that most slices of the corpus hold, ``max_chunks`` at most.
+    def chunk_table(self, docs: DataFrame, max_bytes: int) -> pa.Table:
+        """Segment the corpus's marked words, the most widespread first, into ``max_bytes`` at most.
 
         A word that only one slice holds is left out, since it is segmented once in any case.
         """
@@ -103,18 +107,19 @@ class SentencePieces:
         counts = materialize(
             docs.select("text")
             .mapInArrow(distinct_words, "chunk BINARY")
-            .where(F.length("chunk") <= _MAX_CHUNK_BYTES)
+            .where(F.length("chunk") <= _MAX_WORD_BYTES)
             .groupBy("chunk")
             .agg(F.count("*").alias("n_slices"))
             .where("n_slices > 1"),
             "chunks",
         )
-        # Words are ranked in a few thousand levels: by the logarithm of their count, then by a hash.
+        # Words are ranked in a few thousand levels: by the logarithm of their count, then by hash.
         level = "floor(8 * log2(n_slices)) * 32 + pmod(hash(chunk), 32)"
         counts = counts.withColumn("level", F.expr(level))
-        levels = counts.groupBy("level").count()
-        levels = levels.withColumn("size", F.sum("count").over(Window.orderBy(F.desc("level"))))
-        lowest = levels.where(F.col("size") <= max_chunks).agg(F.min("level")).first()[0]
+        # An entry has two offsets, its bytes, and at most one id of four bytes for each of them.
+        levels = counts.groupBy("level").agg(F.expr("sum(12 + 5 * length(chunk)) AS size"))
+        levels = levels.withColumn("size", F.sum("size").over(Window.orderBy(F.desc("level"))))
+        lowest = levels.where(F.col("size") <= max_bytes).agg(F.min("level")).first()[0]
         chosen = counts.where(F.col("level") >= F.lit(lowest)).select("chunk")
         table = chosen.mapInArrow(segment_words, "chunk BINARY, ids ARRAY<INT>").toArrow()
         return table.cast(chunk_table.SCHEMA).combine_chunks()

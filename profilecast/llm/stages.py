@@ -13,6 +13,7 @@ from profilecast.llm.maximal_repeats import remove_later_repeats
 from profilecast.llm.quality import judge_quality
 from profilecast.llm.sentence_pieces import SentencePieces
 from profilecast.llm.simhash import near_duplicate_groups
+from profilecast.sources.storage import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,14 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     keepers = (
         near_duplicate_groups(docs, shingle_words=3, max_distance=2)
         .where("doc_id <=> component_id")
-        .groupBy("group_key")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("identity"))
+        .groupBy("group_key", "doc_id")
+        .agg(F.concat_ws(" ", "doc_id", F.min("text_hash")).alias("identity"))
+        .select("identity")
     )
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     return (
         id_and_text(docs, docs.columns)
-        .select(identity.alias("identity"), "carried")
-        .join(keepers, "identity", "left_semi")
+        .select(F.concat_ws(" ", "doc_id", F.xxhash64("text")).alias("identity"), "carried")
+        .join(keepers, "identity")
         .dropDuplicates(["identity"])
         .select("carried.*")
     )
@@ -61,7 +62,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows with the same id, null included, are one document and go together.
     """
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), window=10)
-    leaked = found.where("n_hit > 0").select("doc_id").distinct()
+    # Stored, so that Spark knows its size and, if it is small, leaves the texts where they are.
+    leaked = materialize(found.where("n_hit > 0").select("doc_id").distinct(), "leaked")
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
