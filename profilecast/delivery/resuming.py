@@ -7,11 +7,12 @@ other input would report the old verdict, although nothing of the new input was
 import hashlib
 import json
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilecast.sources.storage import Folder, read_bytes, write_bytes
+from profilecast.sources.storage import Folder, literal_path, read_bytes, write_bytes
 
 
 class OtherRun(FileExistsError):
@@ -48,3 +49,12 @@ def rows_digest(rows: DataFrame) -> str:
     hashes = F.xxhash64(*rows.columns).cast("decimal(28, 0)")
     n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
     return f"{n_rows}:{total}"
+
+
+def table_digest(table: DataFrame) -> str:
+    """Sum up the names, sizes and times of a table's files, or its content if it has no files."""
+    paths = [literal_path(unquote(address)) for address in table.inputFiles()]
+    if not paths:
+        return rows_digest(table.select(F.to_json(F.struct("*")).alias("row")))
+    files = table.sparkSession.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return rows_digest(files.select("path", "length", "modificationTime"))

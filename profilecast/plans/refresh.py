@@ -1,14 +1,16 @@
 """The whole chain, from raw events to the records that the service receives."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from profilecast.delivery.endpoints import Endpoint
 from profilecast.delivery.policy import DeliveryPolicy
-from profilecast.delivery.resuming import digest, rows_digest, start_or_resume
+from profilecast.delivery.resuming import rows_digest, start_or_resume, table_digest
 from profilecast.plans.backfill import backfill_csv
 from profilecast.profiles.build import rebuild_profiles
+from profilecast.session import run_together
 from profilecast.sources.contact_csv import write_contact_csv
 from profilecast.sources.schemas import PROFILE_INPUTS
 from profilecast.sources.storage import Folder
@@ -26,13 +28,16 @@ def refresh_and_deliver(
     """Rebuild the tables in ``warehouse``, export the profiles as CSV and upload that export.
 
     The export and the state of the upload go to ``upload``. Once the export is complete, a
-    further call only resumes its delivery, and raises ``OtherRun`` if it names other input files,
-    overrides, date, warehouse or batch size. Returns the summary of the upload.
+    further call only resumes its delivery, and raises ``OtherRun`` if an input table has changed
+    or if it names other overrides, date, warehouse or batch size. Returns the upload's summary.
     """
+    sources = run_together(
+        upload.spark, [partial(table_digest, tables[name]) for name in PROFILE_INPUTS]
+    )
     resumes = start_or_resume(
         upload,
         "profile_csv",
-        source=digest(file for name in PROFILE_INPUTS for file in tables[name].inputFiles()),
+        **dict(zip(PROFILE_INPUTS, sources)),
         override_list=rows_digest(tables["override_users"]),
         as_of=as_of.isoformat(),
         warehouse=warehouse.root,

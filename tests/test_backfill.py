@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from profilecast import cli
 from profilecast.delivery import rehearsal
 from profilecast.delivery.policy import UNTHROTTLED, DeliveryPolicy
-from profilecast.delivery.resuming import OtherRun
+from profilecast.delivery.resuming import OtherRun, table_digest
 from profilecast.plans.backfill import (
     backfill_csv,
     backfill_files,
@@ -27,7 +27,7 @@ from profilecast.sources.csv_files import load_files
 from profilecast.sources.tables import Tables, upload_cells
 from profilecast.uploads.contacts import merge_load, stored_contacts
 from profilecast.uploads.queries import profile_attributes_direct, trial_upload_sample
-from tests.support.datasets import on_every_dataset
+from tests.support.datasets import awkward_rows, on_every_dataset, write_rows, write_tables
 from tests.support.expected import (
     assert_matches_sql,
     bag,
@@ -124,6 +124,35 @@ def test_a_state_folder_is_refused_for_another_date(spark, awkward_dir, folder,
     assert len(spy.requests) == 1
 
 
+def test_a_state_folder_is_refused_for_a_table_rewritten_in_place(spark, tmp_path, folder, spy):
+    raw, rows = tmp_path / "raw tables", awkward_rows(seed=7)
+    raw.mkdir()
+    write_tables(raw, rows)
+
+    def refresh():
+        tables, warehouse = Tables.from_parquet(spark, str(raw)), folder.child("warehouse")
+        refresh_and_deliver(tables, date(2025, 10, 1), warehouse, spy.on(), folder, UNTHROTTLED)
+
+    refresh()
+    write_rows(f"{raw}/users.parquet", "users", rows["users"][:5])
+    with pytest.raises(OtherRun, match="another users;"):
+        refresh()
+    assert len(spy.requests) == 1
+
+
+def test_a_table_without_files_is_known_by_its_content(spark):
+    first, same, other = (spark.sql(f"SELECT map('brand', '{x}') AS properties") for x in "aab")
+    assert table_digest(first) == table_digest(same) != table_digest(other)
+
+
+def test_a_partitioned_table_is_known_by_all_its_files(spark, tmp_path):
+    def append(day):
+        spark.sql(f"SELECT 1 AS id, '{day}' AS day").write.parquet(str(tmp_path), "append", "day")
+        return table_digest(spark.read.parquet(str(tmp_path)))
+
+    assert append("a:b [1]") != append("{2}") == table_digest(spark.read.parquet(str(tmp_path)))
+
+
 def test_a_dry_run_reports_on_a_csv_and_follows_its_changes(contacts, folder, capsys):
     assert dry_run_csv(str(contacts), folder, batch_size=1).collect() == [(3, 2, 1, 1)]
     rows = sorted(dry_run_rows(folder).drop("record").collect())
