@@ -5,9 +5,11 @@ import json
 import logging
 import os
 import time
+import tracemalloc
 import urllib.error
 import urllib.response
 from dataclasses import replace
+from http import HTTPStatus
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -236,6 +238,42 @@ def test_the_endpoint_sees_two_requests_a_second_from_all_senders(spark, awkward
     assert all(later - earlier >= 2 * 0.5 for earlier, later in zip(times, times[2:]))
 
 
+@pytest.mark.parametrize("policy", [UNTHROTTLED, IN_ORDER], ids=["every task", "one sender"])
+def test_a_sender_holds_few_bodies_however_many_its_task_has(spark, policy):
+    n_batches, body_bytes = 2000, 50_000
+
+    class Gauge:
+        """Answers the last request with the most memory that its task has held."""
+
+        def __init__(self):
+            self.last = n_batches
+
+        def __setstate__(self, state):
+            vars(self).update(state)
+            tracemalloc.start()
+
+        def __call__(self, request):
+            if request.batch_no < self.last:
+                return Response(201)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return Response(500, str(peak))
+
+    batches = spark.range(1, n_batches + 1, numPartitions=1).selectExpr(
+        "'f' AS file_key", "id AS batch_no", "50L AS n_records", f"lpad(id, {body_bytes}) AS body"
+    )
+    requests = sending.post_batches(batches, 1, Gauge(), policy).collect()
+    assert [row.batch_no for row in requests] == list(range(1, n_batches + 1))
+    assert int(requests[-1].error.removeprefix("HTTP 500: ")) < n_batches * body_bytes / 5
+
+
+def test_the_ledger_has_the_status_and_time_of_each_request(outbox):
+    began = time.time()
+    outbox.send(lambda request: Response(HTTPStatus.CREATED), IN_ORDER)
+    requests = outbox.ledger().selectExpr("status", "unix_micros(sent_at) / 1e6").collect()
+    assert [(status, began < at < time.time()) for status, at in requests] == [(201, True)] * 3
+
+
 def test_there_is_a_pause_after_a_response_but_not_after_a_timeout(monkeypatch, caplog):
     pauses = []
     monkeypatch.setattr(sending, "time", SimpleNamespace(time=time.time, sleep=pauses.append))
