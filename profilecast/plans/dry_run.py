@@ -17,17 +17,19 @@ def dry_run_csv(
     bucket: str | None = None,
     batch_size: int = DeliveryPolicy.batch_size,
     n_preview_rows: int = 5,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Convert the CSV at the path ``source``, or with that key in ``bucket``, and count its rows.
 
     Needs no endpoint and no token. Writes ``records`` with their batch numbers, ``rejects``,
     ``phone_warnings``, ``preview`` and ``row_counts``, in place of those of any earlier dry run in
-    ``folder``, and returns the last. An unreadable source raises.
+    ``folder``, and returns the last. An unreadable source raises. ``in_parts`` is that of
+    ``read_contact_csv``.
     """
     if folder.exists("batches"):
         raise FileExistsError(f"{folder.root} holds the state of an upload")
     uri = object_uri(bucket, source) if bucket else source
-    cells = folder.replace("cells", read_contact_csv(folder.spark, uri))
+    cells = folder.replace("cells", read_contact_csv(folder.spark, uri, in_parts=in_parts))
     converted = folder.replace("converted", convert(cells.withColumn("file_key", F.lit(uri))))
     records = converted.where("is_valid").select("file_key", "row_no", "record")
     folder.replace("records", number_batches(records, batch_size))

@@ -1,4 +1,4 @@
-"""Contact CSVs: one large file, or a folder of files that share a header.
+"""Contact CSVs: one large file, whole or in parts, or a folder of files that share a header.
 
 Readers return *cells*: ``row_no`` and the known columns, all text, with missing values as null.
 """
@@ -87,6 +87,7 @@ def read_contact_csv(
     uri: str,
     order_column: str | None = None,
     missing: Sequence[str] = MISSING_WORDS,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Read the cells of a CSV file or folder, finding columns by their exact header name.
 
@@ -94,11 +95,14 @@ def read_contact_csv(
     files in name order, or comes from ``order_column``, which must hold a different integer in
     every row. Every file is read by many tasks if it is large.
 
+    With ``in_parts`` the files, in name order, are one CSV with one header, as ``split -l`` leaves
+    it. They must be uncompressed and cut after the same line end, which may lie in a quoted cell.
+
     A source that is absent, has no header, is not UTF-8, leaves a quote open or has a record wider
     than its header raises, at the latest on the first action. So does a folder whose files have
     different headers.
     """
-    scan = CsvScan.of(spark, uri)
+    scan = CsvScan.of(spark, uri, in_parts)
     for file, problem in scan.problems.items():
         if problem not in (None, NO_HEADER):
             raise UnreadableCsv(f"{file} cannot be read: {problem}")

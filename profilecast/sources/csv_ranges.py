@@ -5,6 +5,8 @@ whether it is inside a quoted cell. Here the file is scanned as plain lines, in
 scan sums each range up for both cases: how many records start in it, and whether a quote is open
 at its end. Chaining these summaries settles every range, and a second scan cuts and numbers the
 records where they lie. Only the parts of records that cross a range are shuffled.
+
+A CSV that is stored as several consecutive files is read alike: the chain runs on through them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from profilecast.functions.csv_text import RECORD_PATTERN
-from profilecast.sources.storage import list_files, literal_path, read_bytes
+from profilecast.sources.storage import StoredFile, list_files, literal_path, read_bytes
 
 # A closed record, or else all that follows a record's start if one of its quotes stays open.
 _PIECE = re.compile(rf"[\r\n]*+(?:({RECORD_PATTERN})[\r\n]|(.+)|\Z)".encode(), re.DOTALL)
@@ -36,7 +38,7 @@ _PIECES = pa.schema(
         "record_no": pa.int64(),
         "row_no": pa.int64(),
         "text": pa.binary(),
-        # The start of the range, for a part of a record that crosses ranges; else null.
+        # The place of the range, for a part of a record that crosses ranges; else null.
         "part_at": pa.int64(),
     }
 )
@@ -52,8 +54,10 @@ class UnreadableCsv(ValueError):
 
 
 class _Range(NamedTuple):
-    """How a byte range starts, and what it must hold."""
+    """A byte range's CSV and its place among the ranges, how it starts, and what it must hold."""
 
+    source: str
+    place: int
     is_open: bool
     records_before: int
     rows_in_earlier_files: int
@@ -73,12 +77,10 @@ class CsvScan:
     _ranges: dict[tuple[str, int], _Range]
 
     @classmethod
-    def of(cls, spark: SparkSession, uri: str) -> CsvScan:
+    def of(cls, spark: SparkSession, uri: str, in_parts: bool = False) -> CsvScan:
+        """Scan the files. With ``in_parts`` they count as one file, whose name is ``uri``."""
         files = list_files(spark, uri)
-        largest = max(files, key=attrgetter("size"), default=None)
-        head = read_bytes(spark, largest.path, _SNIFFED_BYTES) if largest else b""
-        # Any line end serves to divide a file, provided that the file has it.
-        separator = "\r" if b"\r" in head and b"\n" not in head else "\n"
+        separator = (in_parts and _end_of_parts(spark, files)) or _any_line_end(spark, files)
         lines = spark.read.text(literal_path(uri), lineSep=separator, recursiveFileLookup=True)
         lines = lines.selectExpr(
             "_metadata.file_path AS file",
@@ -90,7 +92,7 @@ class CsvScan:
             "file STRING, start BIGINT, n_records ARRAY<BIGINT>, ends_open ARRAY<BOOLEAN>",
         )
         # One short row per input split, of which Spark's own plan holds as many.
-        ranges, found = _settle(sorted(summaries.collect()))
+        ranges, found = _settle(sorted(summaries.collect()), uri if in_parts else None)
         unread = {x.path: HIDDEN if x.is_hidden and x.size else NO_HEADER for x in files}
         return cls(unread | found, lines, separator.encode(), ranges)
 
@@ -115,28 +117,56 @@ class CsvScan:
 
     def first_header(self) -> str:
         """Return the first record of the first file that has one."""
-        file = next(file for (file, _), known in self._ranges.items() if known.n_records)
+        source = next(known.source for known in self._ranges.values() if known.n_records)
         count = 2
         while True:
-            taken = self._lines.where(F.col("file") == file).take(count)
+            taken = self._first_lines(source, count)
             pieces, is_open = _cut(b"".join(row.line + self._separator for row in taken), False)
             if len(pieces) > is_open:
                 return pieces[0].decode(errors="replace")
             if len(taken) < count:
-                raise UnreadableCsv(f"{file} changed while it was being read")
+                raise UnreadableCsv(f"{source} changed while it was being read")
             count *= 4
 
+    def _first_lines(self, source: str, count: int) -> list[Row]:
+        files = {file for (file, _), known in self._ranges.items() if known.source == source}
+        taken = []
+        for file in sorted(files):
+            taken += self._lines.where(F.col("file") == file).take(count - len(taken))
+            if len(taken) == count:
+                break
+        return taken
+
+
+def _any_line_end(spark: SparkSession, files: list[StoredFile]) -> str:
+    """Any line end serves to divide a file, provided that the file has it."""
+    largest = max(files, key=attrgetter("size"), default=None)
+    head = read_bytes(spark, largest.path, _SNIFFED_BYTES) if largest else b""
+    return "\r" if b"\r" in head and b"\n" not in head else "\n"
+
+
+def _end_of_parts(spark: SparkSession, files: list[StoredFile]) -> str | None:
+    """Return the line end after which a CSV was cut into these files, or None if it is whole."""
+    continued = [file for file in files if file.size and not file.is_hidden][:-1]
+    ends = {read_bytes(spark, file.path, start=file.size - 1) for file in continued}
+    if ends and ends not in ({b"\n"}, {b"\r"}):
+        raise UnreadableCsv(f"the parts from {continued[0].path} on are not cut at one line end")
+    return ends.pop().decode() if ends else None
+
 
-def _settle(summaries: list[Row]) -> tuple[dict[tuple[str, int], _Range], dict[str, str | None]]:
-    """Return how each range starts, and the problem of each file if it has one."""
+def _settle(
+    summaries: list[Row], parts_of: str | None
+) -> tuple[dict[tuple[str, int], _Range], dict[str, str | None]]:
+    """Return how each range starts, and the problem of each CSV if it has one."""
     ranges, problems, rows = {}, {}, 0
-    for file, own in groupby(summaries, attrgetter("file")):
+    for source, own in groupby(summaries, lambda summary: parts_of or unquote(summary.file)):
         is_open, records = False, 0
-        for summary in own:
+        for place, summary in enumerate(own):
             n_records = summary.n_records[is_open]
-            ranges[file, summary.start] = _Range(is_open, records, rows, n_records)
+            known = _Range(source, place, is_open, records, rows, n_records)
+            ranges[summary.file, summary.start] = known
             is_open, records = summary.ends_open[is_open], records + n_records
-        problems[unquote(file)] = UNCLOSED if is_open else None if records else NO_HEADER
+        problems[source] = UNCLOSED if is_open else None if records else NO_HEADER
         rows += max(records - 1, 0)
     return ranges, problems
 
@@ -188,16 +218,16 @@ def _cut_ranges(
     separator: bytes, ranges: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for (file, start), texts in _texts_by_range(separator, batches):
-        known = _Range(*ranges.value.get((file, start), (False, 0, 0, -1)))
+        known = _Range(*ranges.value.get((file, start), (unquote(file), 0, False, 0, 0, -1)))
         number = known.records_before - known.is_open
         for pieces, is_part in _whole_records(texts, known.is_open):
             numbers = range(number, number + len(pieces))
             columns = [
-                [unquote(file)] * len(pieces),
+                [known.source] * len(pieces),
                 list(numbers),
                 [known.rows_in_earlier_files + own for own in numbers],
                 pieces,
-                [start if is_part or own < known.records_before else None for own in numbers],
+                [known.place if is_part or own < known.records_before else None for own in numbers],
             ]
             yield pa.record_batch(columns, schema=_PIECES)
             number += len(pieces)

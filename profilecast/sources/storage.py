@@ -154,10 +154,11 @@ def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
     return sorted(files)
 
 
-def read_bytes(spark: SparkSession, path: str, at_most: int = 1 << 20) -> bytes:
-    """Return the first bytes of one file."""
+def read_bytes(spark: SparkSession, path: str, at_most: int = 1 << 20, start: int = 0) -> bytes:
+    """Return the first bytes of one file, from the offset ``start``."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
+        stream.seek(start)
         return bytes(stream.readNBytes(at_most))
 
 

@@ -102,6 +102,33 @@ def test_rows_are_numbered_through_the_files_in_name_order(spark, tmp_path):
     assert sorted(rows) == [(1, "two\nlines"), (2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_the_header_and_cells_may_span_the_parts_of_one_csv(spark, tmp_path, any_ranges, end):
+    cells = ["a", f'a longer first line{end}{end}"b",{end}email{end}c', "d\r\ne", "f"]
+    text = end.join([f'"a{end}{end}memo",email', *(f"x,{quoted(cell)}" for cell in cells)])
+    *lines, last = text.split(end)
+    for number, part in enumerate(["", *(line + end for line in lines), last, ""]):
+        (tmp_path / f"part-{number:02}").write_bytes(part.encode())
+    rows = read_contact_csv(spark, str(tmp_path), in_parts=True).select("row_no", "email")
+    assert sorted(rows.collect()) == list(enumerate(cells, start=1))
+
+
+@pytest.mark.parametrize(
+    ("parts", "problem"),
+    [
+        (["email\nhal", "f\n"], "not cut at one line end"),
+        (["email\n", '"a\r', 'b"\n'], "not cut at one line end"),
+        (['email\n"open\n', "b\n"], "never closes"),
+        (["\n", "\n"], "no header"),
+    ],
+)
+def test_unsound_parts_raise(spark, tmp_path, parts, problem):
+    for number, part in enumerate(parts):
+        (tmp_path / f"part-{number}").write_bytes(part.encode())
+    with pytest.raises(UnreadableCsv, match=problem):
+        read_contact_csv(spark, str(tmp_path), in_parts=True)
+
+
 def test_a_cell_may_span_the_arrow_batches_of_a_range(spark, tmp_path, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     cells = ["a", '\n\n"\n\n,\n\n', "b\n", "c\n\n\nd"]
