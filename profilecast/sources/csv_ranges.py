@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from profilecast.functions.csv_text import RECORD_PATTERN
+from profilecast.operators.spooling import spooled
 from profilecast.sources.storage import StoredFile, list_files, literal_path, read_bytes
 
 # A closed record, or else all that follows a record's start if one of its quotes stays open.
@@ -43,6 +44,7 @@ _PIECES = pa.schema(
     }
 )
 _SNIFFED_BYTES = 1 << 16
+_SNIFFED_PLACES = 16
 
 HIDDEN = "its name hides it from Spark"
 NO_HEADER = "no header"
@@ -139,10 +141,18 @@ class CsvScan:
 
 
 def _any_line_end(spark: SparkSession, files: list[StoredFile]) -> str:
-    """Any line end serves to divide a file, provided that the file has it."""
-    largest = max(files, key=attrgetter("size"), default=None)
-    head = read_bytes(spark, largest.path, _SNIFFED_BYTES) if largest else b""
-    return "\r" if b"\r" in head and b"\n" not in head else "\n"
+    """Either line end gives the same records, but a stretch without it is read by one task.
+
+    So take the one that is found in more places throughout the largest file.
+    """
+    if not files:
+        return "\n"
+    largest = max(files, key=attrgetter("size"))
+    step = max(largest.size // _SNIFFED_PLACES, _SNIFFED_BYTES)
+    starts = range(0, max(largest.size - _SNIFFED_BYTES, 1), step)
+    texts = [read_bytes(spark, largest.path, _SNIFFED_BYTES, start) for start in starts]
+    with_cr, with_lf = (sum(end in text for text in texts) for end in (b"\r", b"\n"))
+    return "\r" if with_cr > with_lf else "\n"
 
 
 def _end_of_parts(spark: SparkSession, files: list[StoredFile]) -> str | None:
@@ -217,7 +227,7 @@ def _sum_up(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 def _cut_ranges(
     separator: bytes, ranges: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for (file, start), texts in _texts_by_range(separator, batches):
+    for (file, start), texts in _texts_by_range(separator, spooled(batches)):
         known = _Range(*ranges.value.get((file, start), (unquote(file), 0, False, 0, 0, -1)))
         number = known.records_before - known.is_open
         for pieces, is_part in _whole_records(texts, known.is_open):

@@ -41,6 +41,25 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def input_first(spark, settings, monkeypatch):
+    """Fail every ``mapInArrow`` task that returns a batch while input is still waiting for it."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(frame, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError("output began before the input ended")
+                yield batch
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))

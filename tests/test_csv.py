@@ -137,6 +137,27 @@ def test_a_cell_may_span_the_arrow_batches_of_a_range(spark, tmp_path, settings)
     assert sorted(rows) == list(enumerate(cells, start=1))
 
 
+def test_a_task_takes_all_its_lines_before_it_returns_a_record(spark, tmp_path, input_first):
+    cells = ["a", "b\nc", "한" * 1_000_000, "d\n\n\ne", "f"]
+    (tmp_path / "a.csv").write_bytes("\n".join(["email", *map(quoted, cells)]).encode())
+    rows = read_contact_csv(spark, str(tmp_path)).select("row_no", "email").collect()
+    assert sorted(rows) == list(enumerate(cells, start=1))
+
+
+@pytest.mark.parametrize(("first_end", "end"), [("\n", "\r"), ("\r", "\n")])
+def test_tasks_share_a_file_whose_header_has_other_line_ends(
+    spark, tmp_path, settings, first_end, end
+):
+    settings({"spark.sql.files.maxPartitionBytes": "50k"})
+    header = "email," + quoted(f"memo{first_end}" * 14_000)
+    cells = [f"{number:099}" for number in range(5000)]
+    (tmp_path / "a.csv").write_bytes(end.join([header, *cells]).encode())
+    rows = read_contact_csv(spark, str(tmp_path)).select("row_no", "email")
+    by_task = rows.rdd.glom().collect()
+    assert sorted(row for own in by_task for row in own) == list(enumerate(cells, start=1))
+    assert max(map(len, by_task)) < len(cells) / 8
+
+
 def test_a_larger_later_part_of_an_export_stays_later(spark, tmp_path, any_ranges):
     (tmp_path / "_SUCCESS").touch()
     (tmp_path / "part-0.csv").write_text("email\nold\n")
